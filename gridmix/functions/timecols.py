@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gridmix.schemas import GRID_UTC_OFFSET_HOURS
 
-_EPOCH_NTZ = _dt.datetime(1970, 1, 1)
+_EPOCH_NTZ = "1970-01-01 00:00:00"
 MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -52,6 +52,15 @@ def add_hours(c: Column, hours: Column | int) -> Column:
     return F.timestamp_add("HOUR", n, c)
 
 
+def instant_literal(value: _dt.datetime | str) -> Column:
+    """An instant literal; text or naive values are read as UTC, whatever the session zone."""
+    if isinstance(value, str):
+        value = _dt.datetime.fromisoformat(value)
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=_dt.timezone.utc)
+    return F.lit(value.astimezone(_dt.timezone.utc))
+
+
 def render_timestamp(c: Column, suffix: str = "+00:00") -> Column:
     """Text such as ``2020-11-01 00:00:00+00:00``: the wall-clock digits and a fixed offset."""
     return F.concat(F.date_format(c, "yyyy-MM-dd HH:mm:ss"), F.lit(suffix))

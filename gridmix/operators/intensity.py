@@ -91,7 +91,9 @@ def between_days(df: DataFrame, column: str, start_date: str, end_date: str | No
     """
     lo, hi = day_range(start_date, end_date)
     c = F.col(column)
-    return df.filter((c >= F.lit(lo).cast("timestamp_ntz")) & (c < F.lit(hi).cast("timestamp_ntz")))
+    lo_lit = F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz")
+    hi_lit = F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz")
+    return df.filter((c >= lo_lit) & (c < hi_lit))
 
 
 def historic_intensity(supply: DataFrame, grid_areas: DataFrame,

@@ -10,9 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridmix.operators import analytics as _analytics
+from gridmix.operators import documents as _documents
 from gridmix.operators import factors as _factors
 from gridmix.operators import intensity as _intensity
 from gridmix.operators import profiles as _profiles
+from gridmix.operators import supply as _supply
+from gridmix.operators import vintages as _vintages
+from gridmix.session import job_folder
 from gridmix.sources.tables import read_table
 
 # Defaults: a date range spanning all stored supply history, and a future year.
@@ -23,6 +28,9 @@ FORECAST_END = "2024-12-31"
 PREDICTION_YEAR = 2030
 CURRENT_YEAR = 2026
 GRID_YEAR = 2030
+AS_OF = "2024-03-01 00:00:00"
+GREENEST_K = 3
+IMPORT_WINDOW_HOURS = 24
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -125,3 +133,176 @@ def holiday_vs_workday_profile(spark: SparkSession, root: str) -> DataFrame:
 def legacy_clock_average_day(spark: SparkSession, root: str) -> DataFrame:
     """Average day with zoned-report areas bucketed by UTC hour."""
     return _profiles.legacy_clock_average_day(_t(spark, root, "supply_hourly"), _t(spark, root, "grid_areas"))
+
+
+# ---- documents --------------------------------------------------------------
+
+def _document(spark: SparkSession, root: str, breakdown: str) -> DataFrame:
+    rows = _intensity.intensity_rows(_t(spark, root, "supply_hourly"), _t(spark, root, "grid_areas"))
+    return _documents.average_document(rows, breakdown)
+
+
+def average_day_document(spark: SparkSession, root: str) -> DataFrame:
+    """Average day per area as a document of hourly records."""
+    return _document(spark, root, "hour")
+
+
+def average_by_year_document(spark: SparkSession, root: str) -> DataFrame:
+    """Average day per year as a document grouped by year."""
+    return _document(spark, root, "year")
+
+
+def average_by_month_document(spark: SparkSession, root: str) -> DataFrame:
+    """Average day per month as a document grouped by month."""
+    return _document(spark, root, "month")
+
+
+def average_by_month_and_weekday_document(spark: SparkSession, root: str) -> DataFrame:
+    """Average day as nested maps month -> weekday -> records."""
+    return _document(spark, root, "month_and_weekday")
+
+
+def average_by_month_and_year_document(spark: SparkSession, root: str) -> DataFrame:
+    """Average day as nested maps year -> month -> records."""
+    return _document(spark, root, "month_and_year")
+
+
+def average_by_year_month_and_weekday_document(spark: SparkSession, root: str) -> DataFrame:
+    """Average day as nested maps year -> month -> weekday -> records."""
+    return _document(spark, root, "year_month_and_weekday")
+
+
+def historic_document(spark: SparkSession, root: str, start_date: str = HISTORY_START,
+                      end_date: str | None = HISTORY_END) -> DataFrame:
+    """Hourly intensity of a date range as one ordered record list per area."""
+    return _documents.historic_document(
+        _t(spark, root, "supply_hourly"), _t(spark, root, "grid_areas"), start_date, end_date
+    )
+
+
+# ---- supply history ----------------------------------------------------------
+
+def _supply_and_areas(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    return _t(spark, root, "supply_hourly"), _t(spark, root, "grid_areas")
+
+
+def current_supply(spark: SparkSession, root: str) -> DataFrame:
+    """One current row per area and hour, written as a table and read back."""
+    resolved = _supply.current_supply(_t(spark, root, "supply_hourly"))
+    path = job_folder(spark, "current_supply")
+    resolved.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def complete_hourly_series(spark: SparkSession, root: str) -> DataFrame:
+    """Gap-free hourly intensity per area, gaps interpolated."""
+    return _supply.complete_hourly_series(*_supply_and_areas(spark, root))
+
+
+def hourly_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of missing hours per area."""
+    return _supply.hourly_gap_report(_t(spark, root, "supply_hourly"))
+
+
+def supply_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Data-quality profile of the stored history per area."""
+    return _supply.supply_quality_report(_t(spark, root, "supply_hourly"))
+
+
+def late_correction_report(spark: SparkSession, root: str) -> DataFrame:
+    """Late re-reports per area and month."""
+    return _supply.late_correction_report(_t(spark, root, "supply_hourly"))
+
+
+def export_supply_json(spark: SparkSession, root: str) -> DataFrame:
+    """Stored history as numbered JSON records, written as JSON lines per area and read back."""
+    records = _supply.export_records(_t(spark, root, "supply_hourly"))
+    path = job_folder(spark, "supply_json")
+    _supply.write_supply_json(records, path)
+    return _supply.read_supply_json(spark, path)
+
+
+def distinct_hours_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Row count and approximate distinct hours per area."""
+    return _supply.distinct_hours_approx(_t(spark, root, "supply_hourly"))
+
+
+# ---- analytics -------------------------------------------------------------
+
+def daily_intensity_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mean, minimum and maximum intensity per area."""
+    return _analytics.daily_intensity_summary(*_supply_and_areas(spark, root))
+
+
+def greenest_hours(spark: SparkSession, root: str, k: int = GREENEST_K) -> DataFrame:
+    """The k cleanest hours of each area and day."""
+    return _analytics.greenest_hours(*_supply_and_areas(spark, root), k=k)
+
+
+def generation_mix_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly energy and source shares per area."""
+    return _analytics.generation_mix_monthly(*_supply_and_areas(spark, root))
+
+
+def curtailment_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly solar and wind curtailment per area."""
+    return _analytics.curtailment_monthly(*_supply_and_areas(spark, root))
+
+
+def national_hourly_intensity(spark: SparkSession, root: str) -> DataFrame:
+    """All-area generation-weighted intensity per hour."""
+    return _analytics.national_hourly_intensity(*_supply_and_areas(spark, root))
+
+
+def storage_charging_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Hours of storage charging beyond renewable output, per area and hour of day."""
+    return _analytics.storage_charging_hours(*_supply_and_areas(spark, root))
+
+
+def import_factor_from_neighbours(spark: SparkSession, root: str,
+                                  window_hours: int = IMPORT_WINDOW_HOURS) -> DataFrame:
+    """Import factor per area and hour from the other areas' recent intensity."""
+    return _analytics.import_factor_from_neighbours(*_supply_and_areas(spark, root), window_hours=window_hours)
+
+
+def intensity_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate intensity percentiles per area and hour of day."""
+    return _analytics.intensity_quantiles_approx(*_supply_and_areas(spark, root))
+
+
+# ---- forecast log ----------------------------------------------------------
+
+def latest_forecast(spark: SparkSession, root: str, start_date: str = FORECAST_START,
+                    end_date: str | None = FORECAST_END) -> DataFrame:
+    """Newest stored forecast per area and hour in a day range."""
+    return _vintages.latest_forecast(_t(spark, root, "forecast_log"), start_date, end_date)
+
+
+def forecast_as_of(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """The forecast that was newest at a past instant."""
+    return _vintages.forecast_as_of(_t(spark, root, "forecast_log"), as_of)
+
+
+def newest_vintage(spark: SparkSession, root: str) -> DataFrame:
+    """Newest vintage per area and forecast hour."""
+    return _vintages.newest_vintage(_t(spark, root, "forecast_log"))
+
+
+def forecast_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Inventory of forecast runs."""
+    return _vintages.forecast_runs(_t(spark, root, "forecast_log"))
+
+
+def forecast_vintage_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Disagreement between vintages per area and forecast hour."""
+    return _vintages.forecast_vintage_spread(_t(spark, root, "forecast_log"))
+
+
+def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast error against realised intensity per area and lead day."""
+    return _vintages.forecast_accuracy(_t(spark, root, "forecast_log"), *_supply_and_areas(spark, root))
+
+
+def forecast_interval_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of realised hours inside the stored prediction intervals, per area."""
+    return _vintages.forecast_interval_coverage(_t(spark, root, "forecast_log"), *_supply_and_areas(spark, root))
