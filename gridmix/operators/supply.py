@@ -206,6 +206,21 @@ def distinct_hours_approx(supply: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def landed_vs_stored_hours(loaded: DataFrame, supply: DataFrame) -> DataFrame:
+    """Per area, loaded report hours that are new to the stored history or overlap it."""
+    loaded_hours = loaded.select("utility", "datetime").distinct()
+    stored_hours = supply.select("utility", "datetime").distinct().withColumn("_stored", F.lit(True))
+    flagged = loaded_hours.join(stored_hours, ["utility", "datetime"], "left")
+    new = F.col("_stored").isNull()
+    return flagged.groupBy("utility").agg(
+        F.count(F.lit(1)).alias("loaded_hours"),
+        F.count(F.when(~new, True)).alias("overlap_hours"),
+        F.count(F.when(new, True)).alias("new_hours"),
+        F.min(F.when(new, F.col("datetime"))).alias("first_new_hour"),
+        F.max(F.when(new, F.col("datetime"))).alias("last_new_hour"),
+    )
+
+
 # ---- DuckDB statements ------------------------------------------------------
 
 CURRENT_SUPPLY_SQL = """

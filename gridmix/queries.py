@@ -17,7 +17,13 @@ from gridmix.operators import intensity as _intensity
 from gridmix.operators import profiles as _profiles
 from gridmix.operators import supply as _supply
 from gridmix.operators import vintages as _vintages
+from gridmix.plans import refresh as _refresh
+from gridmix.plans import store as _store
 from gridmix.session import job_folder
+from gridmix.sources import landed as _landed
+from gridmix.sources import links as _links
+from gridmix.sources import quarantine as _quarantine
+from gridmix.sources.layouts import load_area_reports
 from gridmix.sources.tables import read_table
 
 # Defaults: a date range spanning all stored supply history, and a future year.
@@ -31,6 +37,8 @@ GRID_YEAR = 2030
 AS_OF = "2024-03-01 00:00:00"
 GREENEST_K = 3
 IMPORT_WINDOW_HOURS = 24
+RUN_TIME = "2024-07-02 00:00:00"
+RUN_DATE = "2024-07-02"
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -306,3 +314,114 @@ def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
 def forecast_interval_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Share of realised hours inside the stored prediction intervals, per area."""
     return _vintages.forecast_interval_coverage(_t(spark, root, "forecast_log"), *_supply_and_areas(spark, root))
+
+
+# ---- landed files and loaders ------------------------------------------------
+
+def decode_report_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of every landed CSV fetch, split into cells."""
+    return _landed.decode_report_lines(_t(spark, root, "landed_files"))
+
+
+def read_workbook_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every first-sheet row of every landed workbook."""
+    return _landed.read_workbook_rows(_t(spark, root, "landed_files"))
+
+
+def duplicate_file_fetches(spark: SparkSession, root: str) -> DataFrame:
+    """Paths fetched more than once and whether their content changed."""
+    return _landed.duplicate_file_fetches(_t(spark, root, "landed_files"))
+
+
+def quarantine_bad_files(spark: SparkSession, root: str) -> DataFrame:
+    """Current landed files a load must reject, with the reason."""
+    return _quarantine.quarantine_bad_files(_t(spark, root, "landed_files"), _t(spark, root, "grid_areas"))
+
+
+def extract_file_links(spark: SparkSession, root: str, pattern: str = _links.DEFAULT_LINK_PATTERN) -> DataFrame:
+    """Report-file links in landed index pages."""
+    return _links.extract_file_links(_t(spark, root, "index_pages"), pattern)
+
+
+def file_manifest(spark: SparkSession, root: str, sort_links: bool = False) -> DataFrame:
+    """Each area's report files from its newest index page, marking landed ones."""
+    return _links.file_manifest(_t(spark, root, "index_pages"), _t(spark, root, "landed_files"), sort_links)
+
+
+def _load(spark: SparkSession, root: str, layout: str) -> DataFrame:
+    return load_area_reports(_t(spark, root, "landed_files"), _t(spark, root, "grid_areas"), layout)
+
+
+def load_twocol_ascii(spark: SparkSession, root: str) -> DataFrame:
+    """Supply rows from twocol_ascii reports."""
+    return _load(spark, root, "twocol_ascii")
+
+
+def load_twocol_strict(spark: SparkSession, root: str) -> DataFrame:
+    """Supply rows from twocol_strict reports (areas with a non-integer cell fail)."""
+    return _load(spark, root, "twocol_strict")
+
+
+def load_dayfill_total(spark: SparkSession, root: str) -> DataFrame:
+    """Supply rows from dayfill_total reports."""
+    return _load(spark, root, "dayfill_total")
+
+
+def load_onecol_zoned(spark: SparkSession, root: str) -> DataFrame:
+    """Supply rows from onecol_zoned reports."""
+    return _load(spark, root, "onecol_zoned")
+
+
+def load_positional_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Supply rows from positional_wide reports."""
+    return _load(spark, root, "positional_wide")
+
+
+def load_yearless(spark: SparkSession, root: str) -> DataFrame:
+    """Supply rows from yearless reports."""
+    return _load(spark, root, "yearless")
+
+
+def load_positional_sparse(spark: SparkSession, root: str) -> DataFrame:
+    """Supply rows from positional_sparse reports."""
+    return _load(spark, root, "positional_sparse")
+
+
+def load_blankhead_da(spark: SparkSession, root: str) -> DataFrame:
+    """Supply rows from blankhead_da reports."""
+    return _load(spark, root, "blankhead_da")
+
+
+def load_onecol_reordered(spark: SparkSession, root: str) -> DataFrame:
+    """Supply rows from onecol_reordered reports."""
+    return _load(spark, root, "onecol_reordered")
+
+
+def load_workbook_da(spark: SparkSession, root: str) -> DataFrame:
+    """Supply rows from workbook_da reports."""
+    return _load(spark, root, "workbook_da")
+
+
+def landed_vs_stored_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Per area, loaded report hours new to the stored history or overlapping it."""
+    rows, _ = _refresh.loaded_rows(_t(spark, root, "landed_files"), _t(spark, root, "grid_areas"))
+    return _supply.landed_vs_stored_hours(rows, _t(spark, root, "supply_hourly"))
+
+
+def merge_loaded_supply(spark: SparkSession, root: str, run_time: str = RUN_TIME) -> DataFrame:
+    """Upserts the loaded report rows into a copy of the stored history and returns it."""
+    folder = job_folder(spark, "merge_loaded_supply")
+    _store.init_store(_t(spark, root, "supply_hourly"), f"{folder}/store")
+    rows, _ = _refresh.loaded_rows(_t(spark, root, "landed_files"), _t(spark, root, "grid_areas"))
+    return _refresh.merge_into_store(spark, f"{folder}/store", rows, run_time)
+
+
+def refresh_supply_history(spark: SparkSession, root: str, run_date: str = RUN_DATE) -> DataFrame:
+    """Load job over all areas on a copy of the stored history; returns the load summary."""
+    folder = job_folder(spark, "refresh_supply_history")
+    _store.init_store(_t(spark, root, "supply_hourly"), f"{folder}/store")
+    result = _refresh.refresh_supply_history(
+        _t(spark, root, "landed_files"), _t(spark, root, "grid_areas"), f"{folder}/store",
+        f"{folder}/snapshots", f"{folder}/rejects", run_date,
+    )
+    return result.summary
