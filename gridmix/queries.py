@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmix.operators import analytics as _analytics
+from gridmix.operators import calendar_model as _calendar
 from gridmix.operators import documents as _documents
 from gridmix.operators import factors as _factors
 from gridmix.operators import intensity as _intensity
 from gridmix.operators import profiles as _profiles
+from gridmix.operators import seasonal as _seasonal
 from gridmix.operators import supply as _supply
 from gridmix.operators import vintages as _vintages
 from gridmix.plans import refresh as _refresh
@@ -425,3 +427,37 @@ def refresh_supply_history(spark: SparkSession, root: str, run_date: str = RUN_D
         f"{folder}/snapshots", f"{folder}/rejects", run_date,
     )
     return result.summary
+
+
+# ---- models ----------------------------------------------------------------
+
+def seasonal_effects(spark: SparkSession, root: str) -> DataFrame:
+    """Mean, month, hour-of-week and holiday effects of each area's intensity."""
+    return _seasonal.seasonal_effects(*_supply_and_areas(spark, root), _t(spark, root, "holidays"))
+
+
+def ar1_fit(spark: SparkSession, root: str) -> DataFrame:
+    """First-order autoregression of each area's deseasonalised intensity."""
+    return _seasonal.ar1_fit(*_supply_and_areas(spark, root), _t(spark, root, "holidays"))
+
+
+def fit_calendar_model(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar regression coefficients per area, stored and read back."""
+    coefficients = _calendar.fit_calendar_model(*_supply_and_areas(spark, root))
+    path = job_folder(spark, "calendar_model")
+    _calendar.store_coefficients(coefficients, path)
+    return spark.read.parquet(path).select("utility", "term", "coefficient")
+
+
+def year_prediction(spark: SparkSession, root: str, year: int = PREDICTION_YEAR,
+                    current_year: int = CURRENT_YEAR) -> DataFrame:
+    """Predicted average day of a future year for each observed month, weekday and hour."""
+    _calendar.check_prediction_year(year, current_year)
+    supply, areas = _supply_and_areas(spark, root)
+    return _calendar.year_prediction(supply, _calendar.fit_calendar_model(supply, areas), year, current_year)
+
+
+def prediction_document(spark: SparkSession, root: str, year: int = PREDICTION_YEAR,
+                        current_year: int = CURRENT_YEAR) -> DataFrame:
+    """A future year's predicted average day as month -> weekday -> records per area."""
+    return _documents.prediction_document(year_prediction(spark, root, year, current_year), year)
