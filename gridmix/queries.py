@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from gridmix.operators import analytics as _analytics
 from gridmix.operators import calendar_model as _calendar
 from gridmix.operators import documents as _documents
+from gridmix.operators import forecasting as _forecasting
 from gridmix.operators import factors as _factors
 from gridmix.operators import intensity as _intensity
 from gridmix.operators import profiles as _profiles
 from gridmix.operators import seasonal as _seasonal
 from gridmix.operators import supply as _supply
 from gridmix.operators import vintages as _vintages
+from gridmix.plans import forecasts as _forecast_jobs
 from gridmix.plans import refresh as _refresh
 from gridmix.plans import store as _store
 from gridmix.session import job_folder
@@ -41,6 +43,7 @@ GREENEST_K = 3
 IMPORT_WINDOW_HOURS = 24
 RUN_TIME = "2024-07-02 00:00:00"
 RUN_DATE = "2024-07-02"
+FORECAST_RUN_TIME = "2024-04-01 00:00:00"
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -461,3 +464,33 @@ def prediction_document(spark: SparkSession, root: str, year: int = PREDICTION_Y
                         current_year: int = CURRENT_YEAR) -> DataFrame:
     """A future year's predicted average day as month -> weekday -> records per area."""
     return _documents.prediction_document(year_prediction(spark, root, year, current_year), year)
+
+
+def fit_forecaster(spark: SparkSession, root: str) -> DataFrame:
+    """One hourly ARIMA model per area (order chosen automatically), stored and read back."""
+    supply, areas = _supply_and_areas(spark, root)
+    folder = job_folder(spark, "forecaster")
+    lagged, _ = _forecasting.residual_series(supply, areas, _t(spark, root, "holidays"))
+    models = _forecasting.fit_residual_model(lagged.checkpoint(eager=True))
+    models.write.parquet(f"{folder}/models")
+    return spark.read.parquet(f"{folder}/models")
+
+
+def refresh_forecasts(spark: SparkSession, root: str, run_time: str = FORECAST_RUN_TIME) -> DataFrame:
+    """Refits every area and appends a 2,500-hour vintage to a copy of the forecast log."""
+    folder = job_folder(spark, "refresh_forecasts")
+    _store.init_forecast_log(_t(spark, root, "forecast_log"), f"{folder}/log")
+    supply, areas = _supply_and_areas(spark, root)
+    return _forecast_jobs.refresh_forecasts(
+        supply, areas, _t(spark, root, "holidays"), f"{folder}/log", run_time, f"{folder}/models"
+    )
+
+
+def refresh_all_areas(spark: SparkSession, root: str, run_time: str = RUN_TIME) -> DataFrame:
+    """Full refresh of every area on copies of the stored history and forecast log."""
+    folder = job_folder(spark, "refresh_all_areas")
+    _store.init_store(_t(spark, root, "supply_hourly"), f"{folder}/store")
+    _store.init_forecast_log(_t(spark, root, "forecast_log"), f"{folder}/log")
+    return _forecast_jobs.refresh_all_areas(
+        _t(spark, root, "landed_files"), _t(spark, root, "grid_areas"), _t(spark, root, "holidays"), folder, run_time
+    )
