@@ -28,6 +28,9 @@ from gridmix.sources import landed as _landed
 from gridmix.sources import links as _links
 from gridmix.sources import quarantine as _quarantine
 from gridmix.sources.layouts import load_area_reports
+from gridmix.streaming import files as _stream_files
+from gridmix.streaming import forecasts as _stream_forecasts
+from gridmix.streaming import supply as _stream_supply
 from gridmix.sources.tables import read_table
 
 # Defaults: a date range spanning all stored supply history, and a future year.
@@ -494,3 +497,33 @@ def refresh_all_areas(spark: SparkSession, root: str, run_time: str = RUN_TIME)
     return _forecast_jobs.refresh_all_areas(
         _t(spark, root, "landed_files"), _t(spark, root, "grid_areas"), _t(spark, root, "holidays"), folder, run_time
     )
+
+
+# ---- streaming ---------------------------------------------------------------
+
+def stream_hourly_intensity(spark: SparkSession, root: str) -> DataFrame:
+    """Current intensity per area and hour, maintained by a stream over the supply table."""
+    return _stream_supply.stream_hourly_intensity(
+        spark, root, "supply_hourly.parquet", _t(spark, root, "grid_areas"), job_folder(spark, "stream_intensity")
+    )
+
+
+def stream_average_day(spark: SparkSession, root: str) -> DataFrame:
+    """Average day per area, maintained by a stream over the supply table."""
+    return _stream_supply.stream_average_day(
+        spark, root, "supply_hourly.parquet", _t(spark, root, "grid_areas"), job_folder(spark, "stream_average_day")
+    )
+
+
+def stream_latest_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Newest forecast per area and hour, maintained by a stream over the forecast log."""
+    return _stream_forecasts.stream_latest_forecast(
+        spark, root, "forecast_log.parquet", job_folder(spark, "stream_latest_forecast")
+    )
+
+
+def stream_file_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded rows of each path's newest fetch, maintained by a stream over landed files."""
+    return _stream_files.stream_file_ingest(
+        spark, root, "landed_files.parquet", _t(spark, root, "grid_areas"), job_folder(spark, "stream_file_ingest")
+    )

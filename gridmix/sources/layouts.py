@@ -350,7 +350,8 @@ def _used_fields(layout: Layout) -> set[str]:
     return {c for c in layout.positions if c is not None}
 
 
-def load_layout(lines: DataFrame, layout: Layout, files_bounded: bool = True) -> DataFrame:
+def load_layout(lines: DataFrame, layout: Layout, files_bounded: bool = True,
+                keep_file_id: bool = False) -> DataFrame:
     """Supply rows from the decoded lines of one layout's files (error rows are ignored).
 
     Returns ``utility, path, datetime``, the twelve readings and ``total_supply``
@@ -401,8 +402,9 @@ def load_layout(lines: DataFrame, layout: Layout, files_bounded: bool = True) ->
         if c in layout.truncate:
             number = C.truncate_reading(number)
         values[c] = number
+    lead = ["file_id"] if keep_file_id else []
     return named.select(
-        "utility", "path", _datetime(layout).alias("datetime"), *[values[c].alias(c) for c in SUPPLY_VALUES]
+        *lead, "utility", "path", _datetime(layout).alias("datetime"), *[values[c].alias(c) for c in SUPPLY_VALUES]
     )
 
 
