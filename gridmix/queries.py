@@ -18,6 +18,7 @@ from gridmix.operators import factors as _factors
 from gridmix.operators import intensity as _intensity
 from gridmix.operators import profiles as _profiles
 from gridmix.operators import seasonal as _seasonal
+from gridmix.operators import storage as _storage
 from gridmix.operators import supply as _supply
 from gridmix.operators import vintages as _vintages
 from gridmix.plans import forecasts as _forecast_jobs
@@ -281,6 +282,11 @@ def import_factor_from_neighbours(spark: SparkSession, root: str,
     return _analytics.import_factor_from_neighbours(*_supply_and_areas(spark, root), window_hours=window_hours)
 
 
+def pumped_storage_carbon_carry(spark: SparkSession, root: str) -> DataFrame:
+    """Reservoir balance per area and hour and the intensity of discharged storage energy."""
+    return _storage.pumped_storage_carbon_carry(*_supply_and_areas(spark, root))
+
+
 def intensity_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate intensity percentiles per area and hour of day."""
     return _analytics.intensity_quantiles_approx(*_supply_and_areas(spark, root))
