@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmix.functions import carbon
-from gridmix.functions.joins import small_dimension
 from gridmix.schemas import SOURCES
 
 FACTOR_COLUMNS = ["utility"] + SOURCES
@@ -40,19 +39,31 @@ def area_factors(grid_areas: DataFrame) -> DataFrame:
     ``five_source`` marks areas without nuclear, geothermal, storage and
     interconnectors; ``zero_guard`` areas report 0 instead of NULL for hours
     without positive generation; ``unit_scale`` converts readings to MWh.
-    The result has one row per area and is broadcast after a size check.
+    The result has one row per area, read in one scan of ``grid_areas``. Joins
+    against it are planned by Spark: the table's on-disk size is below the
+    broadcast threshold, so it is broadcast and fact rows never shuffle; were it
+    ever larger, the planner falls back to a shuffled join.
     """
-    factors = emission_factors(grid_areas).select(
-        "utility", *[F.col(s).alias(carbon.factor_col(s)) for s in SOURCES]
-    )
-    flags = grid_areas.select(
+    ff = carbon.fossil_factor(F.col("lng_weight"), F.col("oil_weight"), F.col("coal_weight"))
+    factor = {
+        "nuclear": F.lit(carbon.NUCLEAR_FACTOR),
+        "fossil": ff,
+        "hydro": F.lit(carbon.HYDRO_FACTOR),
+        "geothermal": F.lit(carbon.GEOTHERMAL_FACTOR),
+        "biomass": F.lit(carbon.BIOMASS_FACTOR),
+        "solar_output": F.lit(carbon.SOLAR_FACTOR),
+        "wind_output": F.lit(carbon.WIND_FACTOR),
+        "pumped_storage": F.col("pumped_storage_factor"),
+        "interconnectors": F.lit(carbon.IMPORT_FACTOR),
+    }
+    return grid_areas.select(
         "utility",
+        *[factor[s].cast("double").alias(carbon.factor_col(s)) for s in SOURCES],
         (F.col("source_count") == 5).alias("five_source"),
         F.coalesce(F.col("zero_guard"), F.lit(False)).alias("zero_guard"),
         F.when(F.col("unit") == "daMWh", F.lit(10.0)).otherwise(F.lit(1.0)).alias("unit_scale"),
         F.coalesce(F.col("zoned_clock"), F.lit(False)).alias("zoned_clock"),
     )
-    return small_dimension(factors.join(flags, "utility"))
 
 
 # Keys of a lifecycle factor document and the source each stands for.
@@ -83,7 +94,7 @@ def factors_from_json(factor_docs: DataFrame, grid_areas: DataFrame) -> DataFram
     exactly. Open-cycle gas stands for LNG in the fossil mix, geothermal is 0 and
     imports are 850. Documents that are not valid JSON, or whose ``data`` is empty,
     give no rows. Every valid document is paired with every area: both sides are
-    small dimension tables, and the document side is broadcast after a size check.
+    small fixed-size tables, so the pairing is a broadcast nested-loop join.
     """
     parsed = factor_docs.select(
         "doc_id", F.from_json("body", _DOC_SCHEMA).alias("doc")
@@ -93,7 +104,7 @@ def factors_from_json(factor_docs: DataFrame, grid_areas: DataFrame) -> DataFram
         "doc_id", *[F.col("d").getField(k).alias(v) for k, v in DOC_KEYS.items()]
     )
     areas = grid_areas.select("utility", "lng_weight", "oil_weight", "coal_weight")
-    both = areas.crossJoin(small_dimension(docs))
+    both = areas.crossJoin(docs)
     fossil = carbon.fossil_factor(
         F.col("lng_weight"), F.col("oil_weight"), F.col("coal_weight"),
         lng_f=F.col("gas"), oil_f=F.col("oil"), coal_f=F.col("coal"),

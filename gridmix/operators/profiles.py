@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmix.functions.joins import small_dimension
 from gridmix.functions.timecols import add_hours, with_calendar
 from gridmix.operators.intensity import INTENSITY_ROWS_SQL, intensity_rows
 from gridmix.schemas import GRID_UTC_OFFSET_HOURS, SUPPLY_VALUES
@@ -80,9 +79,7 @@ def hour_month_matrix(supply: DataFrame, grid_areas: DataFrame) -> DataFrame:
 
 def holiday_vs_workday_profile(supply: DataFrame, grid_areas: DataFrame, holidays: DataFrame) -> DataFrame:
     """Average day split into holidays, weekends and workdays."""
-    days = small_dimension(
-        holidays.select(F.col("holiday_date").alias("date")).distinct().withColumn("is_holiday", F.lit(True))
-    )
+    days = holidays.select(F.col("holiday_date").alias("date")).distinct().withColumn("is_holiday", F.lit(True))
     cal = with_calendar(intensity_rows(supply, grid_areas).select("utility", "datetime", "carbon_intensity"))
     typed = cal.join(days, "date", "left").withColumn(
         "day_type",

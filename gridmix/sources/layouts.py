@@ -224,7 +224,7 @@ def layout_files(landed: DataFrame, grid_areas: DataFrame, layout: Layout) -> tu
 
     Also returns whether the file count passed the broadcast size check.
     """
-    areas = small_dimension(grid_areas.filter(F.col("layout") == layout.name).select("utility", "layout"))
+    areas = grid_areas.filter(F.col("layout") == layout.name).select("utility", "layout")
     ids, bounded = newest_fetch_ids(landed)
     return landed.join(ids, "file_id", "left_semi").join(areas, "utility"), bounded
 
@@ -421,7 +421,7 @@ def layout_lines(landed: DataFrame, grid_areas: DataFrame) -> tuple[DataFrame, b
     Decoded once for all layouts and checkpointed; also returns whether the file
     count allows broadcasting per-file tables.
     """
-    areas = small_dimension(grid_areas.select("utility", "layout"))
+    areas = grid_areas.select("utility", "layout")
     ids, bounded = newest_fetch_ids(landed)
     files = landed.join(ids, "file_id", "left_semi").join(areas, "utility")
     return decode_checkpointed(files), bounded

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmix.functions.joins import small_dimension
 
 # Links ending in .csv or .xlsx inside an href attribute.
 DEFAULT_LINK_PATTERN = r'(?<=href=")[^"]+\.(?:csv|xlsx)(?=")'
@@ -34,7 +33,7 @@ def newest_pages(pages: DataFrame) -> DataFrame:
         .agg(F.max("_k").alias("_k"))
         .select(F.col("_k.page_id").alias("page_id"))
     )
-    return pages.join(small_dimension(winners), "page_id", "left_semi")
+    return pages.join(winners, "page_id", "left_semi")
 
 
 def file_manifest(pages: DataFrame, landed: DataFrame, sort_links: bool = False) -> DataFrame:

@@ -9,15 +9,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = (
-    "grid_areas",
-    "supply_hourly",
-    "forecast_log",
-    "landed_files",
-    "index_pages",
-    "holidays",
-    "factor_docs",
-)
+from gridmix.schemas import FORECAST_SCHEMA, SUPPLY_SCHEMA
+
+# Declared schemas of the stored tables: no inference pass over file footers,
+# and a table written with other types fails on read instead of flowing on.
+SCHEMAS = {
+    "grid_areas": (
+        "utility STRING, display_name STRING, layout STRING, unit STRING, lng_weight DOUBLE, oil_weight DOUBLE, "
+        "coal_weight DOUBLE, pumped_storage_factor DOUBLE, zero_guard BOOLEAN, source_count INT, "
+        "zoned_clock BOOLEAN, index_url STRING"
+    ),
+    "supply_hourly": SUPPLY_SCHEMA,
+    "forecast_log": FORECAST_SCHEMA,
+    "landed_files": (
+        "file_id BIGINT, utility STRING, path STRING, fetched_at TIMESTAMP, length BIGINT, content BINARY"
+    ),
+    "index_pages": "page_id BIGINT, utility STRING, url STRING, fetched_at TIMESTAMP, html STRING",
+    "holidays": "holiday_date DATE, name STRING",
+    "factor_docs": "doc_id BIGINT, fetched_at TIMESTAMP, source STRING, body STRING",
+}
+
+TABLES = tuple(SCHEMAS)
 
 
 def table_path(root: str, name: str) -> str:
@@ -29,7 +41,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one stored table; unknown table names are an error."""
     if name not in TABLES:
         raise ValueError(f"unknown table {name!r}; expected one of {', '.join(TABLES)}")
-    return spark.read.parquet(table_path(root, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
 def read_generation(spark: SparkSession, root: str, utilities: list[str] | None = None) -> DataFrame:
