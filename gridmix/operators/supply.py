@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gridmix.functions.timecols import MICROS_PER_HOUR, add_hours, instant_micros, ntz_micros, with_calendar
 from gridmix.operators.intensity import INTENSITY_ROWS_SQL, intensity_rows
 from gridmix.schemas import READINGS, SUPPLY_VALUES
+from gridmix.session import checkpoint_root
 
 CURRENT_COLUMNS = ["utility", "datetime"] + SUPPLY_VALUES + ["loaded_at", "versions", "sources"]
 
@@ -151,17 +152,25 @@ def number_rows(df: DataFrame, group: str, order: list[str], name: str = "index"
     The rows are range-partitioned on (group, order, tiebreak) so even one huge
     group spreads over many partitions; each row's position inside its partition
     comes from ``monotonically_increasing_id`` and a small per-(partition, group)
-    summary supplies the running offsets.
+    summary supplies the running offsets. Range bounds are sampled anew each
+    time a plan runs, so the tagged rows are checkpointed (to the shared
+    checkpoint folder): both passes then read the same partitions, also after
+    an executor is lost.
     """
     tiebreak = F.xxhash64(*[F.col(c) for c in df.columns])
     keyed = df.withColumn("_tb", tiebreak)
     parts = max(keyed.sparkSession.sparkContext.defaultParallelism, 1)
     ranged = keyed.repartitionByRange(parts, group, *order, "_tb").sortWithinPartitions(group, *order, "_tb")
-    tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.persist()
+    checkpoint_root(df.sparkSession)
+    tagged = (
+        ranged.withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
     summary = tagged.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_start"))
     w = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = summary.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+    # At most one row per (partition, group): bounded by partitions plus groups.
     out = tagged.join(F.broadcast(offsets.select("_pid", group, "_off", "_start")), ["_pid", group])
     return out.withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_start")).cast("long")).drop(
         "_tb", "_pid", "_mid", "_off", "_start"
