@@ -26,17 +26,31 @@ def current_supply(supply: DataFrame) -> DataFrame:
 
     Candidates are the hour's rows with the largest ``loaded_at``; each value is
     the mean of the candidates' non-NULL values. ``versions`` counts all stored
-    rows of the hour and ``sources`` their distinct source files. The window and
-    the aggregation share the (utility, datetime) partitioning: one shuffle.
+    rows of the hour and ``sources`` their distinct source files.
+
+    Two aggregations, both combining partial results map-side: first per
+    (area, hour, load time) — so any number of identical copies collapses before
+    the shuffle — then per (area, hour), where ``max_by`` picks the latest
+    version's sums. No task ever holds an hour's raw copies.
     """
-    w = Window.partitionBy("utility", "datetime")
-    marked = supply.withColumn("_latest", F.max("loaded_at").over(w))
-    cur = F.col("loaded_at") == F.col("_latest")
-    return marked.groupBy("utility", "datetime").agg(
-        *[F.avg(F.when(cur, F.col(c))).alias(c) for c in SUPPLY_VALUES],
+    versions = supply.groupBy("utility", "datetime", "loaded_at").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.collect_set("source_file").alias("_files"),
+        *[F.sum(c).alias(f"_s_{c}") for c in SUPPLY_VALUES],
+        *[F.count(c).alias(f"_c_{c}") for c in SUPPLY_VALUES],
+    )
+    sums = F.struct(*[F.col(f"_s_{c}") for c in SUPPLY_VALUES], *[F.col(f"_c_{c}") for c in SUPPLY_VALUES])
+    hours = versions.groupBy("utility", "datetime").agg(
+        F.max_by(sums, "loaded_at").alias("_latest"),
         F.max("loaded_at").alias("loaded_at"),
-        F.count(F.lit(1)).alias("versions"),
-        F.count_distinct("source_file").alias("sources"),
+        F.sum("_n").alias("versions"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("_files")))).cast("long").alias("sources"),
+    )
+    latest = F.col("_latest")
+    return hours.select(
+        "utility", "datetime",
+        *[F.try_divide(latest[f"_s_{c}"], latest[f"_c_{c}"].cast("double")).alias(c) for c in SUPPLY_VALUES],
+        "loaded_at", "versions", "sources",
     )
 
 
@@ -74,31 +88,41 @@ def hourly_gap_report(supply: DataFrame) -> DataFrame:
     )
 
 
-def complete_hourly_series(supply: DataFrame, grid_areas: DataFrame) -> DataFrame:
-    """Gap-free hourly intensity per area: repeats averaged, gaps linearly interpolated.
+def fill_gaps(series: DataFrame, value: str, flag: str | None = None) -> DataFrame:
+    """Gap-free hourly series: missing hours between an area's first and last get
+    the linear interpolation ``a + (b - a) * k / span`` of their neighbours.
 
-    Only the gaps are expanded (``sequence`` over each gap), so present hours pass
-    through unchanged and the work is proportional to the output.
+    ``series`` has one row per (utility, datetime); the lead window runs over
+    those distinct hours only, and only the gaps are expanded (``sequence``), so
+    the work is proportional to the output. ``flag`` names an optional boolean
+    column marking filled hours.
     """
-    y = hourly_means(supply, grid_areas)
-    nxt = _next_present(y.withColumnRenamed("carbon_intensity", "_a")).withColumn(
-        "_b", F.lead("_a").over(Window.partitionBy("utility").orderBy("datetime"))
+    w = Window.partitionBy("utility").orderBy("datetime")
+    nxt = series.select(
+        "utility", "datetime", F.col(value).alias("_a"),
+        F.lead("datetime").over(w).alias("_next"), F.lead(value).over(w).alias("_b"),
     )
     span = (ntz_micros(F.col("_next")) - ntz_micros(F.col("datetime"))) / F.lit(MICROS_PER_HOUR)
     gaps = nxt.filter(F.col("_next").isNotNull()).withColumn("_span", span).filter(F.col("_span") > 1)
+    extra = [F.lit(True).alias(flag)] if flag else []
     filled = gaps.select(
         "utility", "datetime", "_a", "_b", "_span",
         F.explode(F.sequence(F.lit(1), (F.col("_span") - 1).cast("int"))).alias("_k"),
     ).select(
         "utility",
         add_hours(F.col("datetime"), F.col("_k")).alias("datetime"),
-        (F.col("_a") + (F.col("_b") - F.col("_a")) * F.col("_k") / F.col("_span")).alias("carbon_intensity"),
-        F.lit(True).alias("filled"),
+        (F.col("_a") + (F.col("_b") - F.col("_a")) * F.col("_k") / F.col("_span")).alias(value),
+        *extra,
     )
-    present = y.select("utility", "datetime", "carbon_intensity", F.lit(False).alias("filled"))
+    present = series.select("utility", "datetime", value, *([F.lit(False).alias(flag)] if flag else []))
     return present.unionByName(filled)
 
 
+def complete_hourly_series(supply: DataFrame, grid_areas: DataFrame) -> DataFrame:
+    """Gap-free hourly intensity per area: repeats averaged, gaps linearly interpolated."""
+    return fill_gaps(hourly_means(supply, grid_areas), "carbon_intensity", flag="filled")
+
+
 def supply_quality_report(supply: DataFrame) -> DataFrame:
     """Per-area profile of rows, hours, repeats, missing and zero readings.
 
@@ -132,17 +156,29 @@ def supply_quality_report(supply: DataFrame) -> DataFrame:
 
 
 def late_correction_report(supply: DataFrame) -> DataFrame:
-    """Rows re-reported after an hour's first load, and how late, per area and month."""
-    w = Window.partitionBy("utility", "datetime")
-    first = supply.select("utility", "datetime", "loaded_at").withColumn("_first", F.min("loaded_at").over(w))
-    late = first.filter(F.col("loaded_at") > F.col("_first"))
-    delay = (instant_micros(F.col("loaded_at")) - instant_micros(F.col("_first"))) / F.lit(MICROS_PER_HOUR)
-    return late.groupBy(
+    """Rows re-reported after an hour's first load, and how late, per area and month.
+
+    Copies collapse first (count per area, hour and load time, map-side), then
+    each hour's few versions are compared with its first load.
+    """
+    versions = supply.groupBy("utility", "datetime", "loaded_at").agg(F.count(F.lit(1)).alias("_n"))
+    per_hour = versions.groupBy("utility", "datetime").agg(
+        F.min("loaded_at").alias("_first"),
+        F.collect_list(F.struct("loaded_at", "_n")).alias("_v"),
+    )
+    late = F.filter("_v", lambda v: v["loaded_at"] > F.col("_first"))
+    hours = per_hour.select(
+        "utility", "datetime",
+        F.aggregate(late, F.lit(0).cast("long"), lambda acc, v: acc + v["_n"]).alias("_late"),
+        ((instant_micros(F.array_max(late)["loaded_at"]) - instant_micros(F.col("_first")))
+         / F.lit(MICROS_PER_HOUR)).alias("_delay"),
+    ).filter(F.col("_late") > 0)
+    return hours.groupBy(
         "utility", F.year("datetime").alias("year"), F.month("datetime").alias("month")
     ).agg(
-        F.count(F.lit(1)).alias("late_rows"),
-        F.count_distinct("datetime").alias("corrected_hours"),
-        F.max(delay).alias("max_delay_hours"),
+        F.sum("_late").cast("long").alias("late_rows"),
+        F.count(F.lit(1)).alias("corrected_hours"),
+        F.max("_delay").alias("max_delay_hours"),
     )
 
 

@@ -2,16 +2,18 @@
 
 Every forecast run ("vintage") appends 2,500 hourly rows stamped with its
 ``date_created``. Reads pick the newest vintage per area and forecast hour; ties
-on the newest creation time all survive. The newest-row selection is a ``rank``
-over (utility, forecast_timestamp) filtered to 1, which Spark plans with a
-partial group limit before the shuffle, so only candidate rows move.
+on the newest creation time all survive. The newest creation time per
+(utility, forecast hour) is an aggregate (partial results combined map-side)
+and the rows are selected by an equi-join on it, so a forecast hour with very
+many stored copies is split across tasks by adaptive skew-join handling rather
+than gathered into one window partition.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmix.functions.timecols import MICROS_PER_HOUR, instant_as_grid_micros, instant_literal, ntz_micros
@@ -23,8 +25,8 @@ from gridmix.schemas import FORECAST_COLUMNS
 def newest_rows(log: DataFrame) -> DataFrame:
     """Rows of each (utility, forecast_timestamp) whose date_created is the newest; ties kept."""
     stamped = log.filter(F.col("date_created").isNotNull())
-    w = Window.partitionBy("utility", "forecast_timestamp").orderBy(F.col("date_created").desc())
-    return stamped.withColumn("_r", F.rank().over(w)).filter(F.col("_r") == 1).select(*FORECAST_COLUMNS)
+    newest = stamped.groupBy("utility", "forecast_timestamp").agg(F.max("date_created").alias("date_created"))
+    return stamped.join(newest, ["utility", "forecast_timestamp", "date_created"]).select(*FORECAST_COLUMNS)
 
 
 def latest_forecast(log: DataFrame, start_date: str, end_date: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridmix.operators import forecasting
+from gridmix.operators.supply import fill_gaps
 from tests.compare import spark_rows
 
 
@@ -28,7 +29,7 @@ def test_with_lags_crosses_bucket_edges_and_gaps(spark):
 
 def test_fill_gaps_interpolates(spark):
     df = _series(spark, [0.0, 10.0, 20.0]).filter(F.col("r") != 10.0)
-    got = sorted(spark_rows(forecasting.fill_gaps(df, "r")), key=lambda r: r["datetime"])
+    got = sorted(spark_rows(fill_gaps(df, "r")), key=lambda r: r["datetime"])
     assert [r["r"] for r in got] == [0.0, 10.0, 20.0]
 
 
