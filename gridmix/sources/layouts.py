@@ -234,12 +234,14 @@ def decoded(files: DataFrame, layout: Layout) -> DataFrame:
     return workbook_rows(files) if layout.kind == "xlsx" else csv_lines(files)
 
 
-def decode_checkpointed(files: DataFrame, kinds: tuple[str, ...] = ("csv", "xlsx")) -> DataFrame:
-    """Decoded lines of all given files, checkpointed to the shared checkpoint folder.
+def decode_checkpointed(files: DataFrame, kinds: tuple[str, ...] = ("csv", "xlsx"),
+                        files_bounded: bool = True, layouts: tuple[Layout, ...] | None = None) -> DataFrame:
+    """Decoded lines of all given files with their column maps, checkpointed.
 
     Every loader reads the decoded lines several times (header, data, checks);
-    the reliable checkpoint runs the Python decoding once and cuts the lineage,
-    so a lost executor re-reads the checkpoint instead of re-decoding.
+    the reliable checkpoint (in the shared checkpoint folder) runs the Python
+    decoding and the header resolution once and cuts the lineage, so a lost
+    executor re-reads the checkpoint instead of re-decoding.
     """
     checkpoint_root(files.sparkSession)
     parts = []
@@ -251,7 +253,7 @@ def decode_checkpointed(files: DataFrame, kinds: tuple[str, ...] = ("csv", "xlsx
     # Persisting first lets the checkpoint write reuse the decoded rows instead of
     # decoding a second time; the cache is dropped once the checkpoint exists.
     lines = lines.persist()
-    saved = lines.checkpoint(eager=True)
+    saved = attach_column_maps(lines, files_bounded, layouts).checkpoint(eager=True)
     lines.unpersist()
     return saved
 
@@ -273,43 +275,62 @@ def _cell_equals(text: str):
     return lambda i: F.get(F.col("_header"), i) == F.lit(text)
 
 
-def _column_map(lines: DataFrame, layout: Layout, files_bounded: bool) -> DataFrame:
-    """Per file, the cell index of every named column, resolved from its header line.
+INDEX_FIELDS = list(TIME_FIELDS) + list(SUPPLY_VALUES)
 
-    Pure array expressions on the header rows (one per file): the k-th cell equal
-    to a header text gives its column. The small result is broadcast back to the
-    data lines, so the lines are never shuffled.
-    """
-    header = lines.filter(F.col("line_no") == _skip(layout) + 1).select(
-        "file_id", F.col("cells").alias("_header")
-    )
+
+def _header_indexes(layout: Layout) -> list[Column]:
+    """Cell index of every field in a header row ``_header`` of ``layout`` (NULL when unused)."""
     cells_idx = F.sequence(F.lit(0), F.greatest(F.size("_header") - 1, F.lit(0)))
     index: dict[str, Column] = {}
     for text, occurrence, column in layout.header:
         index[column] = F.get(F.filter(cells_idx, _cell_equals(text)), occurrence - 1)
     for pos, column in layout.header_positions:
         index[column] = F.lit(pos)
-    cmap = header.select("file_id", *[index[c].alias(f"_i_{c}") for c in index])
-    return _per_file(cmap, files_bounded)
+    return [index.get(f, F.lit(None)).cast("int").alias(f"_i_{f}") for f in INDEX_FIELDS]
+
+
+def column_maps(lines: DataFrame, files_bounded: bool, layouts: tuple[Layout, ...] | None = None) -> DataFrame:
+    """Per file of every header layout, the cell index of each field, from its header line.
+
+    Pure array expressions on the header rows (one per file): the k-th cell equal
+    to a header text gives its column. All layouts share one small table, which is
+    broadcast back to the data lines once, so lines are never shuffled.
+    """
+    maps = None
+    for lay in layouts or tuple(LAYOUTS.values()):
+        if not lay.has_header:
+            continue
+        header = lines.filter((F.col("layout") == lay.name) & (F.col("line_no") == _skip(lay) + 1))
+        part = header.select("file_id", F.col("cells").alias("_header")).select("file_id", *_header_indexes(lay))
+        maps = part if maps is None else maps.unionByName(part)
+    if maps is None:
+        return lines
+    return lines.join(_per_file(maps, files_bounded), "file_id", "left")
+
+
+def attach_column_maps(lines: DataFrame, files_bounded: bool,
+                       layouts: tuple[Layout, ...] | None = None) -> DataFrame:
+    """Decoded lines with their file's field indexes (``_i_<field>``) for header layouts."""
+    return column_maps(lines, files_bounded, layouts)
 
 
 def _named_cells(lines: DataFrame, layout: Layout, files_bounded: bool) -> DataFrame:
     """Data lines with one text column per named field (NULL when the cell is absent)."""
-    fields = list(TIME_FIELDS) + list(SUPPLY_VALUES)
     if layout.has_header:
+        if "_i_demand" not in lines.columns:
+            lines = attach_column_maps(lines, files_bounded, (layout,))
         data = lines.filter(F.col("line_no") > _skip(layout) + 1)
-        data = data.join(_column_map(lines, layout, files_bounded), "file_id")
         found = {c for _, _, c in layout.header} | {c for _, c in layout.header_positions}
         cols = [
             (F.get(F.col("cells"), F.col(f"_i_{f}")) if f in found else F.lit(None).cast("string")).alias(f)
-            for f in fields
+            for f in INDEX_FIELDS
         ]
     else:
         data = lines.filter(F.col("line_no") > _skip(layout))
         index = {name: i for i, name in enumerate(layout.positions) if name is not None}
         cols = [
             (F.get(F.col("cells"), F.lit(index[f])) if f in index else F.lit(None).cast("string")).alias(f)
-            for f in fields
+            for f in INDEX_FIELDS
         ]
     return data.select("file_id", "utility", "path", "line_no", "last_line_no", "cells", *cols)
 
@@ -412,7 +433,7 @@ def load_area_reports(landed: DataFrame, grid_areas: DataFrame, layout: Layout |
     """Load the newest fetch of every report of the areas using ``layout``."""
     lay = LAYOUTS[layout] if isinstance(layout, str) else layout
     files, bounded = layout_files(landed, grid_areas, lay)
-    return load_layout(decode_checkpointed(files, (lay.kind,)), lay, bounded)
+    return load_layout(decode_checkpointed(files, (lay.kind,), bounded, (lay,)), lay, bounded)
 
 
 def layout_lines(landed: DataFrame, grid_areas: DataFrame) -> tuple[DataFrame, bool]:
@@ -424,7 +445,7 @@ def layout_lines(landed: DataFrame, grid_areas: DataFrame) -> tuple[DataFrame, b
     areas = grid_areas.select("utility", "layout")
     ids, bounded = newest_fetch_ids(landed)
     files = landed.join(ids, "file_id", "left_semi").join(areas, "utility")
-    return decode_checkpointed(files), bounded
+    return decode_checkpointed(files, files_bounded=bounded), bounded
 
 
 def load_all_reports(landed: DataFrame, grid_areas: DataFrame, with_file_id: bool = False) -> DataFrame:

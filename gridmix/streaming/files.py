@@ -21,7 +21,7 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 from gridmix.functions.joins import small_dimension
 from gridmix.schemas import SUPPLY_VALUES
 from gridmix.sources.landed import csv_lines, workbook_rows
-from gridmix.sources.layouts import LAYOUTS, load_layout, strict_violations
+from gridmix.sources.layouts import LAYOUTS, attach_column_maps, load_layout, strict_violations
 from gridmix.streaming.common import StreamPaths, file_stream
 
 LANDED_SCHEMA = StructType([
@@ -36,7 +36,7 @@ OUTPUT_COLUMNS = ["file_id", "utility", "path", "datetime"] + SUPPLY_VALUES
 def _ingest_batch(areas: DataFrame, paths: StreamPaths):
     def ingest(batch: DataFrame, batch_id: int) -> None:
         files = batch.join(areas, "utility")
-        lines = csv_lines(files).unionByName(workbook_rows(files)).persist()
+        lines = attach_column_maps(csv_lines(files).unionByName(workbook_rows(files)), True).persist()
         try:
             status = lines.filter(F.col("error").isNotNull()).select(
                 "file_id", F.lit("undecodable").alias("status")
