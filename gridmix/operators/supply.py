@@ -195,8 +195,9 @@ def number_rows(df: DataFrame, group: str, order: list[str], name: str = "index"
     """
     tiebreak = F.xxhash64(*[F.col(c) for c in df.columns])
     keyed = df.withColumn("_tb", tiebreak)
-    parts = max(keyed.sparkSession.sparkContext.defaultParallelism, 1)
-    ranged = keyed.repartitionByRange(parts, group, *order, "_tb").sortWithinPartitions(group, *order, "_tb")
+    # The partition count follows spark.sql.shuffle.partitions (sized for the data by
+    # whoever runs the job); the offsets are computed from whatever partitions result.
+    ranged = keyed.repartitionByRange(group, *order, "_tb").sortWithinPartitions(group, *order, "_tb")
     checkpoint_root(df.sparkSession)
     tagged = (
         ranged.withColumn("_pid", F.spark_partition_id())
