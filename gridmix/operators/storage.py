@@ -8,14 +8,16 @@ discharge beyond what is stored removes all of it. Charging in an hour without
 a known intensity adds energy at the reservoir's current intensity, so it does
 not change the mix.
 
-The balance is sequential, but both recurrences compose associatively:
-energy follows ``E -> max(E + x, 0)`` maps (closed under composition as
-``E -> max(E + P, Q)``) and carbon, given energy, follows affine maps
-``C -> A C + B``. So the work is a two-level scan: every (area, four-week
-bucket) is summarised in parallel, the small per-area list of bucket summaries
-is composed in order to get each bucket's starting state, and the buckets are
-replayed in parallel from those states. No task holds more than one bucket of
-hours or one area's bucket summaries.
+The balance is sequential, but it splits into two scans that parallelise.
+Stored energy is a running sum clamped at zero, which equals the running sum
+minus its running minimum (floored at 0): prefix sums and minima are computed
+within each (area, four-week bucket) and over the small per-area list of
+bucket totals, all as window expressions. Given the energy, stored carbon
+follows affine maps ``C -> A C + B`` per hour, which compose associatively: each
+bucket's map is found in parallel (NumPy in ``applyInPandas``), the per-area
+list of bucket maps is composed in order to get each bucket's starting carbon,
+and the buckets are replayed in parallel. No task holds more than one bucket
+of hours or one area's bucket summaries.
 """
 
 from __future__ import annotations
@@ -24,15 +26,15 @@ import sys
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmix.functions.shipping import ship_with_tasks
 from gridmix.functions.timecols import MICROS_PER_HOUR, ntz_micros
 from gridmix.operators.analytics import current_intensity_rows
+from gridmix.session import checkpoint_root
 
 BUCKET_HOURS = 24 * 28
-_NEG_INF = -1e300
 
 CARRY_SCHEMA = (
     "utility STRING, datetime TIMESTAMP_NTZ, charge_mwh DOUBLE, discharge_mwh DOUBLE, stored_mwh DOUBLE, "
@@ -40,72 +42,42 @@ CARRY_SCHEMA = (
 )
 
 
-def _flows(g: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _flows(g: pd.DataFrame) -> tuple[np.ndarray, ...]:
     g = g.sort_values("datetime")
     ps = g["storage_mwh"].fillna(0.0).to_numpy(dtype=float)
-    return np.where(ps < 0, -ps, 0.0), np.where(ps > 0, ps, 0.0), g["carbon_intensity"].to_numpy(dtype=float)
+    return (np.where(ps < 0, -ps, 0.0), np.where(ps > 0, ps, 0.0), g["carbon_intensity"].to_numpy(dtype=float),
+            g["e_prev"].to_numpy(dtype=float), g["stored_mwh"].to_numpy(dtype=float))
 
 
-def _energy(charge: np.ndarray, discharge: np.ndarray, e0: float) -> np.ndarray:
-    """Stored energy after each hour, starting from ``e0``."""
-    out = np.empty(len(charge))
-    e = e0
-    for t in range(len(charge)):
-        e = max(e + charge[t] - discharge[t], 0.0)
-        out[t] = e
-    return out
-
-
-def _carbon(charge, discharge, ci, energy_after, e0: float, c0: float):
-    """Stored carbon after each hour and discharged intensity, starting from (e0, c0)."""
+def _carbon(charge, discharge, ci, e_prev, c0: float):
+    """Stored carbon after each hour and discharged intensity, from starting carbon ``c0``."""
     carbon = np.empty(len(charge))
     carried = np.full(len(charge), np.nan)
-    e_prev, c = e0, c0
+    c = c0
     for t in range(len(charge)):
         if discharge[t] > 0:
-            if e_prev > 0:
-                carried[t] = c / e_prev
-                c = c * max(0.0, 1.0 - discharge[t] / e_prev)
+            if e_prev[t] > 0:
+                carried[t] = c / e_prev[t]
+                c = c * max(0.0, 1.0 - discharge[t] / e_prev[t])
         elif charge[t] > 0:
             if np.isnan(ci[t]):
-                c = c + charge[t] * (c / e_prev) if e_prev > 0 else c
+                c = c + charge[t] * (c / e_prev[t]) if e_prev[t] > 0 else c
             else:
                 c = c + charge[t] * ci[t]
         carbon[t] = c
-        e_prev = energy_after[t]
     return carbon, carried
 
 
-def energy_map(g: pd.DataFrame) -> pd.DataFrame:
-    """A bucket's energy map ``E -> max(E + P, Q)``."""
-    charge, discharge, _ = _flows(g)
-    p = float(np.sum(charge - discharge))
-    q = float(_energy(charge, discharge, _NEG_INF)[-1]) if len(charge) else _NEG_INF
-    return pd.DataFrame({"utility": [g.utility.iloc[0]], "bucket": [int(g.bucket.iloc[0])], "p": [p], "q": [q]})
-
-
-def energy_starts(g: pd.DataFrame) -> pd.DataFrame:
-    """Energy at the start of each of an area's buckets, composing the maps in order."""
-    g = g.sort_values("bucket")
-    starts, e = [], 0.0
-    for p, q in zip(g.p, g.q):
-        starts.append(e)
-        e = max(e + p, q)
-    return pd.DataFrame({"utility": g.utility.iloc[0], "bucket": g.bucket.to_numpy(), "e0": starts})
-
-
 def carbon_map(g: pd.DataFrame) -> pd.DataFrame:
-    """A bucket's carbon map ``C -> A C + B`` given its starting energy."""
-    charge, discharge, ci = _flows(g)
-    e0 = float(g.e0.iloc[0])
-    energy = _energy(charge, discharge, e0)
-    b = _carbon(charge, discharge, ci, energy, e0, 0.0)[0][-1]
-    a = _carbon(charge, discharge, ci, energy, e0, 1.0)[0][-1] - b
+    """A bucket's carbon map ``C -> A C + B`` (the energy of every hour is known)."""
+    charge, discharge, ci, e_prev, _ = _flows(g)
+    b = _carbon(charge, discharge, ci, e_prev, 0.0)[0][-1]
+    a = _carbon(charge, discharge, ci, e_prev, 1.0)[0][-1] - b
     return pd.DataFrame({"utility": [g.utility.iloc[0]], "bucket": [int(g.bucket.iloc[0])], "a": [a], "b": [b]})
 
 
 def carbon_starts(g: pd.DataFrame) -> pd.DataFrame:
-    """Carbon at the start of each of an area's buckets."""
+    """Carbon at the start of each of an area's buckets, composing the bucket maps in order."""
     g = g.sort_values("bucket")
     starts, c = [], 0.0
     for a, b in zip(g.a, g.b):
@@ -115,12 +87,10 @@ def carbon_starts(g: pd.DataFrame) -> pd.DataFrame:
 
 
 def replay(g: pd.DataFrame) -> pd.DataFrame:
-    """Per-hour balance of one bucket from its starting energy and carbon."""
+    """Per-hour balance of one bucket from its starting carbon."""
     g = g.sort_values("datetime")
-    charge, discharge, ci = _flows(g)
-    e0, c0 = float(g.e0.iloc[0]), float(g.c0.iloc[0])
-    energy = _energy(charge, discharge, e0)
-    carbon, carried = _carbon(charge, discharge, ci, energy, e0, c0)
+    charge, discharge, ci, e_prev, energy = _flows(g)
+    carbon, carried = _carbon(charge, discharge, ci, e_prev, float(g.c0.iloc[0]))
     with np.errstate(divide="ignore", invalid="ignore"):
         stored_ci = np.where(energy > 0, carbon / np.where(energy > 0, energy, 1.0), np.nan)
     return pd.DataFrame({
@@ -130,6 +100,30 @@ def replay(g: pd.DataFrame) -> pd.DataFrame:
     })
 
 
+def with_stored_energy(rows: DataFrame) -> DataFrame:
+    """Adds ``stored_mwh`` (after the hour) and ``e_prev`` (before it) to (utility, bucket, datetime, _x) rows.
+
+    E_t = S_t - min(0, min_{k<=t} S_k) for the running sum S of _x = charge - discharge,
+    the reservoir starting empty before an area's first hour.
+    """
+    in_bucket = Window.partitionBy("utility", "bucket").orderBy("datetime")
+    upto = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
+    local = rows.withColumn("_s", F.sum("_x").over(upto)).withColumn("_m", F.min("_s").over(upto))
+    buckets = local.groupBy("utility", "bucket").agg(F.sum("_x").alias("_t"), F.min("_s").alias("_bm"))
+    before = Window.partitionBy("utility").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.withColumn("_o", F.coalesce(F.sum("_t").over(before), F.lit(0.0))).withColumn(
+        "_g", F.least(F.lit(0.0), F.coalesce(F.min(F.col("_o") + F.col("_bm")).over(before), F.lit(0.0)))
+    )
+    joined = local.join(buckets.select("utility", "bucket", "_o", "_g"), ["utility", "bucket"])
+    running = F.col("_o") + F.col("_s")
+    stored = running - F.least(F.col("_g"), F.col("_o") + F.col("_m"))
+    out = joined.withColumn("stored_mwh", stored)
+    # Energy before the hour: the previous hour's, or what the bucket starts with.
+    carried_in = F.col("_o") - F.col("_g")
+    out = out.withColumn("e_prev", F.coalesce(F.lag("stored_mwh").over(in_bucket), carried_in))
+    return out.drop("_s", "_m", "_o", "_g")
+
+
 def pumped_storage_carbon_carry(supply: DataFrame, grid_areas: DataFrame,
                                 bucket_hours: int = BUCKET_HOURS) -> DataFrame:
     """Per area and hour: storage flows, reservoir state and the intensity of discharged energy."""
@@ -137,17 +131,15 @@ def pumped_storage_carbon_carry(supply: DataFrame, grid_areas: DataFrame,
         "utility", "datetime", (F.col("pumped_storage") * F.col("unit_scale")).alias("storage_mwh"),
         "carbon_intensity",
         F.floor(ntz_micros(F.col("datetime")) / F.lit(MICROS_PER_HOUR * bucket_hours)).cast("long").alias("bucket"),
-    )
-    e_maps = rows.groupBy("utility", "bucket").applyInPandas(
-        energy_map, "utility STRING, bucket BIGINT, p DOUBLE, q DOUBLE"
-    )
-    e0 = e_maps.groupBy("utility").applyInPandas(energy_starts, "utility STRING, bucket BIGINT, e0 DOUBLE")
-    with_e = rows.join(e0, ["utility", "bucket"])
-    c_maps = with_e.groupBy("utility", "bucket").applyInPandas(
+    ).withColumn("_x", -F.coalesce(F.col("storage_mwh"), F.lit(0.0)))
+    checkpoint_root(supply.sparkSession)
+    # Read twice (bucket maps, then the replay): computed once.
+    hours = with_stored_energy(rows).checkpoint(eager=True)
+    c_maps = hours.groupBy("utility", "bucket").applyInPandas(
         carbon_map, "utility STRING, bucket BIGINT, a DOUBLE, b DOUBLE"
     )
     c0 = c_maps.groupBy("utility").applyInPandas(carbon_starts, "utility STRING, bucket BIGINT, c0 DOUBLE")
-    full = with_e.join(c0, ["utility", "bucket"])
+    full = hours.join(c0, ["utility", "bucket"])
     return full.groupBy("utility", "bucket").applyInPandas(replay, CARRY_SCHEMA)
 
 

@@ -54,9 +54,9 @@ def test_carry_hand_example(spark):
     rows = [("a", dt.datetime(2024, 1, 1, h), ps, ci) for h, (ps, ci) in enumerate(
         [(-100.0, 400.0), (-100.0, 600.0), (50.0, 300.0), (200.0, 300.0), (10.0, 300.0)])]
     df = spark.createDataFrame(rows, "utility string, datetime timestamp_ntz, storage_mwh double, carbon_intensity double")
-    df = df.selectExpr("*", "CAST(0 AS BIGINT) AS bucket")
-    e0 = df.select("utility", "bucket").distinct().selectExpr("*", "0.0 AS e0", "0.0 AS c0")
-    out = df.join(e0, ["utility", "bucket"]).groupBy("utility", "bucket").applyInPandas(
+    df = df.selectExpr("*", "CAST(0 AS BIGINT) AS bucket", "-storage_mwh AS _x")
+    hours = storage.with_stored_energy(df).selectExpr("*", "0.0 AS c0")
+    out = hours.groupBy("utility", "bucket").applyInPandas(
         storage.replay, storage.CARRY_SCHEMA).orderBy("datetime").collect()
     assert [r.stored_mwh for r in out] == [100.0, 200.0, 150.0, 0.0, 0.0]
     assert out[2].discharged_intensity == pytest.approx(500.0)
