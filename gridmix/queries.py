@@ -485,6 +485,12 @@ def fit_forecaster(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/models")
 
 
+def forecast_backtest(spark: SparkSession, root: str, holdout_hours: int = 336) -> DataFrame:
+    """Held-out accuracy of the forecaster against a seasonal-naive baseline, per area."""
+    supply, areas = _supply_and_areas(spark, root)
+    return _forecasting.forecast_backtest(supply, areas, _t(spark, root, "holidays"), holdout_hours)
+
+
 def refresh_forecasts(spark: SparkSession, root: str, run_time: str = FORECAST_RUN_TIME) -> DataFrame:
     """Refits every area and appends a 2,500-hour vintage to a copy of the forecast log."""
     folder = job_folder(spark, "refresh_forecasts")

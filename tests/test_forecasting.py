@@ -145,3 +145,31 @@ def test_forecast_run_on_tables(spark, sf001):
     assert len(rows) == 10 * 48
     assert all(r["prediction_interval_lower_bound"] <= r["forecast_value"] <= r["prediction_interval_upper_bound"]
                for r in rows)
+
+
+def test_backtest_baseline_matches_plain_computation(spark, sf001):
+    from gridmix import queries as q
+    from gridmix.operators.intensity import INTENSITY_ROWS_SQL
+    from tests.compare import duck
+
+    holdout = 120
+    got = {r["utility"]: r for r in spark_rows(q.forecast_backtest(spark, sf001, holdout))}
+    rows = duck(sf001).execute(
+        f"SELECT utility, datetime, avg(carbon_intensity) FROM ({INTENSITY_ROWS_SQL}) hi GROUP BY ALL "
+        "HAVING avg(carbon_intensity) IS NOT NULL").fetchall()
+    series = {}
+    for u, t, v in rows:
+        series.setdefault(u, {})[t] = v
+    assert got.keys() == series.keys()
+    for u, ys in series.items():
+        split = max(ys) - dt.timedelta(hours=holdout)
+        errors = []
+        for t, v in ys.items():
+            if t <= split:
+                continue
+            k = int((t - split).total_seconds() // 3600)
+            src = split + dt.timedelta(hours=(k - 1) % 168 + 1 - 168)
+            if src in ys:
+                errors.append(abs(ys[src] - v))
+        assert got[u]["naive_mae"] == pytest.approx(np.mean(errors), rel=1e-9)
+        assert 0.0 <= got[u]["coverage"] <= 1.0 and got[u]["n"] > 0
