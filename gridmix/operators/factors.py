@@ -124,6 +124,15 @@ def factors_from_json(factor_docs: DataFrame, grid_areas: DataFrame) -> DataFram
     )
 
 
+def document_area_factors(factor_docs: DataFrame, grid_areas: DataFrame) -> DataFrame:
+    """Factor table in the shape of :func:`area_factors`, one row per (document, area)."""
+    switches = area_factors(grid_areas).select("utility", "five_source", "zero_guard", "unit_scale", "zoned_clock")
+    docs = factors_from_json(factor_docs, grid_areas)
+    return docs.select(
+        "doc_id", "utility", *[F.col(s).alias(carbon.factor_col(s)) for s in SOURCES]
+    ).join(switches, "utility")
+
+
 EMISSION_FACTORS_SQL = """
 SELECT utility,
        19.0::DOUBLE AS nuclear,

@@ -16,14 +16,17 @@ from gridmix.functions import carbon
 from gridmix.operators.factors import area_factors
 
 
-def intensity_rows(supply: DataFrame, grid_areas: DataFrame, signed: bool = False) -> DataFrame:
+def intensity_rows(supply: DataFrame, grid_areas: DataFrame, signed: bool = False,
+                   factors: DataFrame | None = None) -> DataFrame:
     """Supply rows of known areas with ``total_generation`` and ``carbon_intensity`` added.
 
     Repeated rows stay repeated. ``total_generation`` is in the area's unit;
     ``unit_scale`` (10 for daMWh areas) and the area switches are kept for callers
     that convert to MWh. With ``signed`` the older ``signed_intensity`` is added too.
+    ``factors`` replaces the national factor table (same columns as
+    :func:`area_factors`, possibly several rows per area, e.g. one per document).
     """
-    joined = supply.join(area_factors(grid_areas), "utility")
+    joined = supply.join(area_factors(grid_areas) if factors is None else factors, "utility")
     total = carbon.total_generation(F.col("five_source"))
     emitted = carbon.emissions(F.col("five_source"))
     with_total = joined.withColumn("total_generation", total).withColumn("_emitted", emitted)

@@ -282,6 +282,11 @@ def import_factor_from_neighbours(spark: SparkSession, root: str,
     return _analytics.import_factor_from_neighbours(*_supply_and_areas(spark, root), window_hours=window_hours)
 
 
+def emission_factor_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """Mean intensity per area under each stored factor document versus the national factors."""
+    return _analytics.emission_factor_sensitivity(*_supply_and_areas(spark, root), _t(spark, root, "factor_docs"))
+
+
 def pumped_storage_carbon_carry(spark: SparkSession, root: str) -> DataFrame:
     """Reservoir balance per area and hour and the intensity of discharged storage energy."""
     return _storage.pumped_storage_carbon_carry(*_supply_and_areas(spark, root))
