@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmix.functions.timecols import MICROS_PER_HOUR, add_hours, instant_micros, ntz_micros, with_calendar
+from gridmix.functions.timecols import MICROS_PER_HOUR, add_hours, instant_micros, ntz_micros
 from gridmix.operators.intensity import INTENSITY_ROWS_SQL, intensity_rows
 from gridmix.schemas import READINGS, SUPPLY_VALUES
 from gridmix.session import checkpoint_root

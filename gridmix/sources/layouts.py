@@ -14,12 +14,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmix.functions import cleaning as C
-from gridmix.functions.joins import small_dimension
-from gridmix.schemas import LOADED_SCHEMA, READINGS, SUPPLY_VALUES
+from gridmix.schemas import READINGS, SUPPLY_VALUES
 from gridmix.session import checkpoint_root
 from gridmix.sources.landed import csv_lines, newest_fetch_ids, workbook_rows
 
@@ -448,7 +447,7 @@ def layout_lines(landed: DataFrame, grid_areas: DataFrame) -> tuple[DataFrame, b
     return decode_checkpointed(files, files_bounded=bounded), bounded
 
 
-def load_all_reports(landed: DataFrame, grid_areas: DataFrame, with_file_id: bool = False) -> DataFrame:
+def load_all_reports(landed: DataFrame, grid_areas: DataFrame) -> DataFrame:
     """Union of every layout's loaded rows, over the newest fetch of every path."""
     lines, bounded = layout_lines(landed, grid_areas)
     out = None
@@ -456,8 +455,3 @@ def load_all_reports(landed: DataFrame, grid_areas: DataFrame, with_file_id: boo
         rows = load_layout(lines.filter(F.col("layout") == lay.name), lay, bounded)
         out = rows if out is None else out.unionByName(rows)
     return out
-
-
-def empty_loaded(spark: SparkSession) -> DataFrame:
-    """An empty frame of loaded rows."""
-    return spark.createDataFrame([], LOADED_SCHEMA)
