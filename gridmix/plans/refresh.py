@@ -51,11 +51,15 @@ def merge_into_store(spark: SparkSession, store_root: str, loaded: DataFrame,
                      run_time: _dt.datetime | str) -> DataFrame:
     """Upserts loaded rows into the stored history at ``store_root`` and returns the new history.
 
-    The merged rows are checkpointed first, which cuts their lineage from the
-    files being replaced, then written over the store.
+    Only the partitions of areas that received loaded rows are rewritten (dynamic
+    partition overwrite); other areas' files stay as they are. The merged rows
+    are checkpointed first, which cuts their lineage from the files being
+    replaced.
     """
-    merged = merge_loaded(store.read_store(spark, store_root), loaded, run_time).checkpoint(eager=True)
-    merged.write.mode("overwrite").partitionBy("utility").parquet(store_root)
+    areas = loaded.select("utility").distinct()
+    merged = merge_loaded(store.read_store(spark, store_root), loaded, run_time)
+    changed = merged.join(areas, "utility", "left_semi").checkpoint(eager=True)
+    store.replace_generation(changed, store_root)
     return store.read_store(spark, store_root)
 
 

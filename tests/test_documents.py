@@ -1,4 +1,4 @@
-"""Served documents against DuckDB statements, and the reference result shapes."""
+"""Served documents against DuckDB statements, and their record shapes on hand-made profiles."""
 
 import os
 
