@@ -85,10 +85,17 @@ def emissions(five_source: Column) -> Column:
     return F.when(five_source, five).otherwise(nine)
 
 
-def intensity(emitted: Column, total: Column, zero_guard: Column) -> Column:
-    """emitted / total, NULL for a NULL or zero total; 0 unless total > 0 in guarded areas."""
+def intensity(emitted: Column, total: Column, zero_guard: Column, strict: bool = False) -> Column:
+    """emitted / total, NULL for a NULL or zero total; 0 unless total > 0 in guarded areas.
+
+    With ``strict``, a zero total outside guarded areas fails the query instead.
+    """
     ratio = F.try_divide(emitted, total)
-    return F.when(zero_guard, F.when(total > 0, ratio).otherwise(F.lit(0.0))).otherwise(ratio)
+    if strict:
+        ratio = F.when(total == 0, F.raise_error(F.lit("hour with zero total generation"))).otherwise(ratio)
+    return F.when(zero_guard, F.when(total > 0, F.try_divide(emitted, total)).otherwise(F.lit(0.0))).otherwise(
+        ratio
+    )
 
 
 def signed_emissions(five_source: Column) -> Column:

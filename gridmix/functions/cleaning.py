@@ -56,11 +56,19 @@ def excel_serial_date(c: Column) -> Column:
     return F.date_add(F.lit(EXCEL_EPOCH).cast("date"), days)
 
 
-def repair_yearless_date(c: Column, path: Column, date_format: str = "y/M/d") -> Column:
-    """Dates written ``M月D日`` take their year from the four characters before ``.csv``."""
+def repair_yearless_date(c: Column, path: Column, date_format: str = "y/M/d",
+                         fiscal_start_month: int | None = None) -> Column:
+    """Dates written ``M月D日`` take their year from the four characters before ``.csv``.
+
+    With ``fiscal_start_month`` (for files covering a fiscal year, e.g. 4 for
+    April to March), months before it belong to the following calendar year.
+    """
     year = F.regexp_extract(path, r"(.{4})\.csv$", 1)
     month = F.regexp_extract(c, r"^(\d{1,2})月", 1)
     day = F.regexp_extract(c, r"月(\d{1,2})日$", 1)
+    if fiscal_start_month is not None:
+        later = month.cast("int") < F.lit(int(fiscal_start_month))
+        year = F.when(later, (year.cast("int") + 1).cast("string")).otherwise(year)
     rebuilt = F.try_to_date(F.concat_ws("/", year, month, day), "y/M/d")
     return F.when(c.contains("日"), rebuilt).otherwise(F.try_to_date(c, date_format))
 

@@ -17,7 +17,7 @@ from gridmix.operators.factors import area_factors
 
 
 def intensity_rows(supply: DataFrame, grid_areas: DataFrame, signed: bool = False,
-                   factors: DataFrame | None = None) -> DataFrame:
+                   factors: DataFrame | None = None, strict: bool = False) -> DataFrame:
     """Supply rows of known areas with ``total_generation`` and ``carbon_intensity`` added.
 
     Repeated rows stay repeated. ``total_generation`` is in the area's unit;
@@ -25,6 +25,8 @@ def intensity_rows(supply: DataFrame, grid_areas: DataFrame, signed: bool = Fals
     that convert to MWh. With ``signed`` the older ``signed_intensity`` is added too.
     ``factors`` replaces the national factor table (same columns as
     :func:`area_factors`, possibly several rows per area, e.g. one per document).
+    ``strict`` makes an hour with zero total generation (outside zero-guard
+    areas) an error instead of a NULL intensity.
     """
     joined = supply.join(area_factors(grid_areas) if factors is None else factors, "utility")
     total = carbon.total_generation(F.col("five_source"))
@@ -32,7 +34,7 @@ def intensity_rows(supply: DataFrame, grid_areas: DataFrame, signed: bool = Fals
     with_total = joined.withColumn("total_generation", total).withColumn("_emitted", emitted)
     out = with_total.withColumn(
         "carbon_intensity",
-        carbon.intensity(F.col("_emitted"), F.col("total_generation"), F.col("zero_guard")),
+        carbon.intensity(F.col("_emitted"), F.col("total_generation"), F.col("zero_guard"), strict),
     ).drop("_emitted")
     if signed:
         num = carbon.signed_emissions(F.col("five_source"))
@@ -40,9 +42,9 @@ def intensity_rows(supply: DataFrame, grid_areas: DataFrame, signed: bool = Fals
     return out
 
 
-def hourly_intensity(supply: DataFrame, grid_areas: DataFrame) -> DataFrame:
+def hourly_intensity(supply: DataFrame, grid_areas: DataFrame, strict: bool = False) -> DataFrame:
     """Carbon intensity (gCO2/kWh) of every stored supply row of a known area."""
-    return intensity_rows(supply, grid_areas).select(
+    return intensity_rows(supply, grid_areas, strict=strict).select(
         "utility", "datetime", "total_generation", "carbon_intensity"
     )
 

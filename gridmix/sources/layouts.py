@@ -48,6 +48,7 @@ class Layout:
     hour_suffix: bool = False
     excel_serial_date: bool = False
     yearless_dates: bool = False
+    fiscal_start_month: int | None = None
     drop_blank_lines: bool = False
     fill_date_down: bool = False
     drop_any_empty: bool = False
@@ -349,7 +350,7 @@ def _datetime(layout: Layout) -> Column:
     if layout.excel_serial_date:
         day = C.excel_serial_date(date_text)
     elif layout.yearless_dates:
-        day = C.repair_yearless_date(date_text, F.col("path"), layout.date_format)
+        day = C.repair_yearless_date(date_text, F.col("path"), layout.date_format, layout.fiscal_start_month)
     else:
         day = F.try_to_date(date_text, layout.date_format)
     return C.grid_timestamp(day, time_text)

@@ -44,17 +44,36 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def check_utilities(spark: SparkSession, root: str, utilities: list[str]) -> None:
+    """Raises ``ValueError`` for area ids that ``grid_areas`` does not know.
+
+    Only the requested ids are looked up (a filter on the small area table), so
+    the check reads at most one row per requested area.
+    """
+    wanted = sorted(set(utilities))
+    areas = read_table(spark, root, "grid_areas")
+    known = {r.utility for r in areas.filter(areas.utility.isin(wanted)).select("utility").collect()}
+    unknown = [u for u in wanted if u not in known]
+    if unknown:
+        raise ValueError(f"unknown area(s): {', '.join(unknown)}")
+
+
 def read_generation(spark: SparkSession, root: str, utilities: list[str] | None = None) -> DataFrame:
-    """Stored hourly supply, optionally limited to some areas (a pushed-down filter)."""
+    """Stored hourly supply, optionally limited to some areas (a pushed-down filter).
+
+    Naming an area that ``grid_areas`` does not know is an error.
+    """
     df = read_table(spark, root, "supply_hourly")
     if utilities is not None:
+        check_utilities(spark, root, list(utilities))
         df = df.filter(df.utility.isin(list(utilities)))
     return df
 
 
 def read_forecasts(spark: SparkSession, root: str, utilities: list[str] | None = None) -> DataFrame:
-    """The forecast log, optionally limited to some areas."""
+    """The forecast log, optionally limited to some areas; unknown areas are an error."""
     df = read_table(spark, root, "forecast_log")
     if utilities is not None:
+        check_utilities(spark, root, list(utilities))
         df = df.filter(df.utility.isin(list(utilities)))
     return df

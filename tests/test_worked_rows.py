@@ -88,3 +88,33 @@ def test_rejected_arguments(spark):
     for bad in [("fish", None), ("2020-01-02", "2020-01-01"), ("2020-1-1", None), ("2020-01-01", "fish")]:
         with pytest.raises(ValueError):
             intensity.historic_intensity(supply, _areas(spark), *bad)
+
+
+def test_strict_mode_fails_on_zero_total(spark):
+    from pyspark.errors import PySparkException
+    zero = (0.0,) * 7 + (0.0, 0.0, None)
+    supply = _supply(spark, [BASE + (0.0, 0.0, None), zero])
+    assert intensity.hourly_intensity(supply, _areas(spark)).count() == 2
+    with pytest.raises(PySparkException):
+        intensity.hourly_intensity(supply, _areas(spark), strict=True).collect()
+    guarded = intensity.hourly_intensity(supply, _areas(spark, guard=True), strict=True).collect()
+    assert guarded[1]["carbon_intensity"] == 0.0
+
+
+def test_unknown_area_is_an_error(spark, sf001):
+    from gridmix.sources.tables import read_forecasts, read_generation
+    assert read_generation(spark, sf001, ["kita"]).select("utility").distinct().count() == 1
+    with pytest.raises(ValueError):
+        read_generation(spark, sf001, ["kita", "fish"])
+    with pytest.raises(ValueError):
+        read_forecasts(spark, sf001, ["fish"])
+
+
+def test_yearless_dates_with_fiscal_year(spark):
+    from gridmix.functions.cleaning import repair_yearless_date
+    df = spark.createDataFrame([("1月5日", "x/2023.csv"), ("4月1日", "x/2023.csv"), ("2023/6/2", "x/2023.csv")],
+                               "d string, path string")
+    plain = [r[0] for r in df.select(repair_yearless_date(F.col("d"), F.col("path"))).collect()]
+    fiscal = [r[0] for r in df.select(repair_yearless_date(F.col("d"), F.col("path"), "y/M/d", 4)).collect()]
+    assert plain == [dt.date(2023, 1, 5), dt.date(2023, 4, 1), dt.date(2023, 6, 2)]
+    assert fiscal == [dt.date(2024, 1, 5), dt.date(2023, 4, 1), dt.date(2023, 6, 2)]
