@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables (one row per area, per holiday, per file) are broadcast only
-# when they are proven to be at most this many rows; beyond it the planner's own
-# choice (a shuffled join) stands.
+# Derived tables whose size the planner cannot bound in advance (one row per
+# landed file, say) are broadcast only when proven to hold at most this many
+# rows; beyond it the planner's own choice (normally a shuffled join) stands.
+# Raw dimension tables such as grid_areas are left to the planner, which
+# broadcasts them by their on-disk size.
 BROADCAST_ROW_LIMIT = 200_000
 
 
 def small_dimension(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Return ``df`` with a broadcast hint when it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when the
-    table is large; in that case the unhinted DataFrame is returned and Spark
-    plans a shuffled join.
+    The check stops after ``max_rows + 1`` rows; when the table is larger the
+    unhinted DataFrame is returned and Spark plans the join by its own estimate.
     """
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
