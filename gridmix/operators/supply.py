@@ -2,10 +2,10 @@
 
 Stored history is not unique per hour: exact repeats, overlapping files and late
 corrections all add rows. These operators resolve, profile and number the rows.
-Sequence-style work (gaps, interpolation) runs on one row per area and hour, so
-its size is bounded by the length of the calendar, not by the number of stored
-copies; numbering all rows uses a range-partitioned sort and per-partition
-offsets, so no area's rows have to meet in one task.
+Sequence-style work (gaps, interpolation) runs on one row per area and hour and
+finds each hour's successor in two levels (within four-week buckets, then across
+a small list of bucket summaries); numbering all rows uses a range-partitioned
+sort and per-partition offsets. So no area's rows have to meet in one task.
 """
 
 from __future__ import annotations
@@ -64,20 +64,42 @@ def hourly_means(supply: DataFrame, grid_areas: DataFrame) -> DataFrame:
     )
 
 
-def _next_present(hours: DataFrame) -> DataFrame:
-    """Each present hour with the next present hour of its area (NULL for the last).
+BUCKET_HOURS = 24 * 28
 
-    ``hours`` holds one row per (utility, datetime); the window runs over those
-    distinct hours only, whose count per area is bounded by the calendar span.
+
+def next_present(hours: DataFrame, value: str | None = None, bucket_hours: int = BUCKET_HOURS) -> DataFrame:
+    """Each (utility, datetime) row with its area's next present hour ``_next`` (and ``_b``, its value).
+
+    ``hours`` holds one row per (utility, datetime). Two levels, so no window
+    holds more than one bucket of hours: ``lead`` within (area, four-week
+    bucket), and for a bucket's last hour the first hour of the area's next
+    non-empty bucket, taken from a per-area list of bucket summaries.
     """
-    w = Window.partitionBy("utility").orderBy("datetime")
-    return hours.withColumn("_next", F.lead("datetime").over(w))
+    b = F.floor(ntz_micros(F.col("datetime")) / F.lit(MICROS_PER_HOUR * bucket_hours)).cast("long")
+    x = hours.withColumn("_bk", b)
+    w = Window.partitionBy("utility", "_bk").orderBy("datetime")
+    x = x.withColumn("_next", F.lead("datetime").over(w))
+    firsts = [F.min("datetime").alias("_fdt")]
+    if value is not None:
+        x = x.withColumn("_b", F.lead(value).over(w))
+        firsts.append(F.min_by(value, "datetime").alias("_fv"))
+    summary = x.groupBy("utility", "_bk").agg(*firsts)
+    wb = Window.partitionBy("utility").orderBy("_bk")
+    following = summary.select(
+        "utility", "_bk", F.lead("_fdt").over(wb).alias("_ndt"),
+        *([F.lead("_fv").over(wb).alias("_nv")] if value is not None else []),
+    )
+    joined = x.join(following, ["utility", "_bk"]).withColumn("_last", F.col("_next").isNull())
+    out = joined.withColumn("_next", F.when(F.col("_last"), F.col("_ndt")).otherwise(F.col("_next")))
+    if value is not None:
+        out = out.withColumn("_b", F.when(F.col("_last"), F.col("_nv")).otherwise(F.col("_b"))).drop("_nv")
+    return out.drop("_ndt", "_bk", "_last")
 
 
 def hourly_gap_report(supply: DataFrame) -> DataFrame:
     """Runs of missing hours between each area's first and last stored hour."""
     present = supply.select("utility", "datetime").distinct()
-    nxt = _next_present(present)
+    nxt = next_present(present)
     step = (ntz_micros(F.col("_next")) - ntz_micros(F.col("datetime"))) / F.lit(MICROS_PER_HOUR)
     gaps = nxt.filter(F.col("_next").isNotNull()).withColumn("_step", step).filter(F.col("_step") > 1)
     return gaps.select(
@@ -92,16 +114,12 @@ def fill_gaps(series: DataFrame, value: str, flag: str | None = None) -> DataFra
     """Gap-free hourly series: missing hours between an area's first and last get
     the linear interpolation ``a + (b - a) * k / span`` of their neighbours.
 
-    ``series`` has one row per (utility, datetime); the lead window runs over
-    those distinct hours only, and only the gaps are expanded (``sequence``), so
-    the work is proportional to the output. ``flag`` names an optional boolean
-    column marking filled hours.
+    ``series`` has one row per (utility, datetime); the next present hour comes
+    from :func:`next_present` (bounded windows), and only the gaps are expanded
+    (``sequence``), so the work is proportional to the output. ``flag`` names an
+    optional boolean column marking filled hours.
     """
-    w = Window.partitionBy("utility").orderBy("datetime")
-    nxt = series.select(
-        "utility", "datetime", F.col(value).alias("_a"),
-        F.lead("datetime").over(w).alias("_next"), F.lead(value).over(w).alias("_b"),
-    )
+    nxt = next_present(series.select("utility", "datetime", value), value).withColumnRenamed(value, "_a")
     span = (ntz_micros(F.col("_next")) - ntz_micros(F.col("datetime"))) / F.lit(MICROS_PER_HOUR)
     gaps = nxt.filter(F.col("_next").isNotNull()).withColumn("_span", span).filter(F.col("_span") > 1)
     extra = [F.lit(True).alias(flag)] if flag else []

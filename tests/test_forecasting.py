@@ -173,3 +173,15 @@ def test_backtest_baseline_matches_plain_computation(spark, sf001):
                 errors.append(abs(ys[src] - v))
         assert got[u]["naive_mae"] == pytest.approx(np.mean(errors), rel=1e-9)
         assert 0.0 <= got[u]["coverage"] <= 1.0 and got[u]["n"] > 0
+
+
+def test_next_present_crosses_empty_buckets(spark):
+    from gridmix.operators.supply import next_present
+    hours = [0, 1, 2, 5, 6, 20, 21, 40]
+    df = _series(spark, [float(h) for h in range(41)]).filter(F.col("r").isin([float(h) for h in hours]))
+    got = {r["r"]: r for r in spark_rows(next_present(df, "r", bucket_hours=3))}
+    start = dt.datetime(2023, 1, 1)
+    for h, nxt in zip(hours, hours[1:] + [None]):
+        want = None if nxt is None else start + dt.timedelta(hours=nxt)
+        assert got[float(h)]["_next"] == want
+        assert got[float(h)]["_b"] == (None if nxt is None else float(nxt))
