@@ -33,8 +33,10 @@ SIMILAR, OF = 75, 100
 FREQUENT_SHARE = 0.001
 # Documents of one frequent shingle that are compared with the same pivot.
 PIVOT_GROUP = 5000
-# Parts of the hash range whose counts the suffix filter compares.
-PARTS = 32
+# Parts of the hash range whose counts the suffix filter compares, one for each first byte.
+PARTS = 256
+# Up to so many ids of documents (16 MB) are sent to every task to pick texts; more are joined by shuffle.
+ID_LIMIT = 2_000_000
 
 
 def _sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -54,27 +56,28 @@ def _profile(frame: DataFrame, words: int, share: float) -> DataFrame:
             for _, own in _sets(batch.column(1), words):
                 sizes.append(len(own))
                 keys.append(int(set_hash(own)) if len(own) else 0)
-                parts.append(np.bincount((own >> np.uint64(59)).astype(np.int64), minlength=PARTS).astype(np.int32))
+                parts.append(np.minimum(np.bincount((own >> np.uint64(56)).astype(np.int64), minlength=PARTS), 255).astype(np.uint8).tobytes())
                 sets.append(own)
             n = len(sizes)
             if not n:
                 continue
-            flat = pa.array(np.concatenate(parts))
-            yield pa.record_batch([ids, pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-                                   pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * PARTS), flat)],
+            yield pa.record_batch([ids, pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(parts, pa.binary())],
                                   ["id", "size", "key", "parts"])
             shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
             often = counts >= max(2, share * n)
             if often.any():
                 yield pa.record_batch([pa.nulls(int(often.sum()), pa.int64()), pa.array(counts[often].astype(np.int64)),
-                                       pa.array(shingles[often].view(np.int64)), pa.nulls(int(often.sum()), pa.list_(pa.int32()))],
+                                       pa.array(shingles[often].view(np.int64)), pa.nulls(int(often.sum()), pa.binary())],
                                       ["id", "size", "key", "parts"])
 
-    return frame.mapInArrow(run, "id long, size long, key long, parts array<int>")
+    return frame.mapInArrow(run, "id long, size long, key long, parts binary")
 
 
 def _postings(frame: DataFrame, words: int, frequent: np.ndarray, counts: np.ndarray, similar: int, of: int) -> DataFrame:
-    """One row for each shingle of each document's prefix, frequent shingles last in order."""
+    """One row for each shingle of each document's prefix, frequent shingles last in order.
+
+    ``place`` counts the shingles before it in the document's order, ``rest`` those after it.
+    """
     salts = np.maximum(1, counts // PIVOT_GROUP)
 
     def run(batches):
@@ -89,15 +92,38 @@ def _postings(frame: DataFrame, words: int, frequent: np.ndarray, counts: np.nda
                 rank = np.where(known, counts[at] if len(frequent) else 0, 0)
                 keep = np.argsort(rank, kind="stable")[:len(own) - -(-similar * len(own) // of) + 1]
                 salt = np.where(known[keep], (int(ids[row]) * 2654435761 >> 7) % salts[at[keep]] if len(frequent) else 0, 0)
-                out.append((own[keep].view(np.int64), np.full(len(keep), ids[row]), salt))
+                place = np.arange(len(keep))
+                out.append((own[keep].view(np.int64), np.full(len(keep), ids[row]), salt, place, len(own) - 1 - place))
             if out:
-                yield pa.record_batch([pa.array(np.concatenate([x[i] for x in out]).astype(np.int64)) for i in range(3)],
-                                      ["shingle", "id", "salt"])
+                yield pa.record_batch([pa.array(np.concatenate([x[i] for x in out]).astype(np.int64)) for i in range(5)],
+                                      ["shingle", "id", "salt", "place", "rest"])
+
+    return frame.mapInArrow(run, "shingle long, id long, salt long, place long, rest long")
+
+
+def _may_match(a: str, b: str, similar: int, of: int) -> Column:
+    """Length and positional filter for two sets that share a shingle at a known place of each."""
+    size_a, size_b = (F.col(f"{x}.place") + F.col(f"{x}.rest") + 1 for x in (a, b))
+    common = F.least(f"{a}.place", f"{b}.place") + 1 + F.least(f"{a}.rest", f"{b}.rest")
+    return (of * F.least(size_a, size_b) >= similar * F.greatest(size_a, size_b)) & ((of + similar) * common >= similar * (size_a + size_b))
+
 
-    return frame.mapInArrow(run, "shingle long, id long, salt long")
+def _suffix_filter(pairs: DataFrame, sets: DataFrame, similar: int, of: int) -> DataFrame:
+    """Drop pairs whose shingle counts over the parts of the hash range differ too much."""
 
+    def run(batches):
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, PARTS).astype(np.int64) for i in (3, 5))
+            sizes = batch.column(2).to_numpy() + batch.column(4).to_numpy()
+            near = np.abs(a - b).sum(axis=1) * (of + similar) <= (of - similar) * sizes
+            yield pa.record_batch([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    for x in "ab":
+        pairs = pairs.join(sets.select(F.col("node").alias(x), F.col("size").alias(f"size_{x}"), F.col("parts").alias(f"parts_{x}")), x)
+    return pairs.select("a", "b", "size_a", "parts_a", "size_b", "parts_b").mapInArrow(run, "a long, b long")
 
-def _verified(pairs: DataFrame, texts: DataFrame, words: int, similar: int, of: int) -> DataFrame:
+
+def _verified(pairs: DataFrame, frame: DataFrame, words: int, similar: int, of: int) -> DataFrame:
     """Those of the pairs ``a``, ``b`` whose texts are similar, compared on their whole sets."""
 
     def run(batches):
@@ -110,17 +136,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, similar: int, of:
                 same.append(common > 0 and of * common >= similar * (len(x) + len(y) - common))
             yield pa.record_batch([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(same, pa.bool_()))
 
-    both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b"))
-    return both.mapInArrow(run, "a long, b long")
-
-
-def _can_match(similar: int, of: int) -> Column:
-    """Length filter, and suffix filter on the shingle counts in each part of the hash range."""
-    smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
-    apart = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
-    return (of * smaller >= similar * larger) & (apart * (of + similar) <= (of - similar) * (F.col("size_a") + F.col("size_b")))
+    wanted = small_dimension(stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "paired"), ID_LIMIT)
+    texts = stored(frame.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "paired-texts")
+    for x in "ab":
+        pairs = pairs.join(texts.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")), x)
+    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS,
@@ -136,7 +156,6 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     frame = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     profile = stored(_profile(frame, words, FREQUENT_SHARE), "shingle-sets")
     every = profile.where("parts is not null")
-    sets = every.where("size > 0 and id is not null")
 
     least = FREQUENT_SHARE * every.count()
     often = (profile.where("parts is null").groupBy("key").agg(F.sum("size").alias("n")).where(F.col("n") >= least)
@@ -145,42 +164,39 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     frequent, counts = often["key"].to_numpy(np.int64).view(np.uint64)[order], often["n"].to_numpy(np.int64)[order]
 
     # Texts with the same set are one node: the smallest of their ids.
-    lowest = sets.groupBy("key", "size").agg(F.min("id").alias("node"), F.first("parts").alias("parts"))
-    nodes = stored(sets.select("id", "key", "size").join(lowest, ["key", "size"]).select("id", "node", "size", "parts"), "set-nodes")
+    sets = every.where("size > 0 and id is not null").select("id", "key", "size")
+    nodes = stored(sets.join(sets.groupBy("key", "size").agg(F.min("id").alias("node")), ["key", "size"]).select("id", "node"), "set-nodes")
+    about = every.select(F.col("id").alias("node"), "size", "parts").dropDuplicates(["node"])
 
     bucket = Window.partitionBy("shingle", "salt")
-    postings = _postings(frame.where("id is not null"), words, frequent, counts, similar, of)
-    shared = stored(postings.select("shingle", "id", "salt", F.min("id").over(bucket).alias("pivot"), F.max("id").over(bucket).alias("last"))
-                    .where("pivot < last or salt > 0").drop("last"), "shared-shingles")
-    node = nodes.select("id", "node")
-    members = stored(shared.join(node, "id").groupBy("shingle", "salt", "node").agg(F.min("pivot").alias("pivot"))
-                     .join(node.select(F.col("id").alias("pivot"), F.col("node").alias("pivot_node")), "pivot")
-                     .select("shingle", "node", F.col("pivot_node").alias("pivot")), "shingle-members")
-
-    wanted = small_dimension(members.select(F.col("node").alias("id")).distinct(), 2_000_000)
-    texts = stored(frame.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "shingle-texts")
-    about = nodes.where("id = node").select("node", "size", "parts")
-
-    def filtered(pairs: DataFrame) -> DataFrame:
-        ends = [about.select(F.col("node").alias(x), F.col("size").alias(f"size_{x}"), F.col("parts").alias(f"parts_{x}")) for x in "ab"]
-        return pairs.join(ends[0], "a").join(ends[1], "b").where(_can_match(similar, of)).select("a", "b")
+    posting = F.struct("id", "place", "rest")
+    shared = (_postings(frame.where("id is not null"), words, frequent, counts, similar, of)
+              .select("shingle", "salt", posting.alias("own"), F.min(posting).over(bucket).alias("pivot"), F.max("id").over(bucket).alias("last"))
+              .where("pivot.id < last or salt > 0").select("shingle", "own", "pivot"))
+    own = nodes.select(F.col("id").alias("own_id"), F.col("node").alias("a"))
+    pivot = nodes.select(F.col("id").alias("pivot_id"), F.col("node").alias("b"))
+    members = stored(shared.withColumn("own_id", F.col("own.id")).withColumn("pivot_id", F.col("pivot.id")).join(own, "own_id").join(pivot, "pivot_id")
+                     .select("shingle", "a", "b", F.struct("own.place", "own.rest").alias("own"), F.struct("pivot.place", "pivot.rest").alias("pivot"))
+                     .distinct(), "shared-shingles")
 
     # Members of a bucket against its pivot, and a frequent shingle's pivots against the lowest.
-    tops = members.groupBy("shingle").agg(F.min("pivot").alias("top"))
-    star = members.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
-    star = star.union(members.join(tops, "shingle").where("pivot <> top").select("pivot", "top")).distinct()
-    star = stored(filtered(star), "pivot-pairs")
-    links = stored(_verified(star, texts, words, similar, of), "pivot-links")
+    star = members.where("a <> b").where(_may_match("own", "pivot", similar, of)).select("a", "b")
+    tops = members.groupBy("shingle").agg(F.min("b").alias("top"))
+    star = star.union(members.select("shingle", "b").distinct().join(tops, "shingle").where("b <> top").select("b", "top")).distinct()
+    star = stored(_suffix_filter(star, about, similar, of), "pivot-pairs")
+    links = stored(_verified(star, frame, words, similar, of), "pivot-links")
 
     # What still lies in different components is compared pair by pair.
     found = connected_components(links)
-    apart = members.join(found, "node", "left").select("shingle", "node", F.coalesce("component", "node").alias("component"))
+    apart = members.select("shingle", "a", "own").distinct().join(found.withColumnRenamed("node", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
     split = apart.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     apart = stored(apart.join(split, "shingle", "left_semi"), "split-shingles")
-    rest = (apart.select("shingle", F.col("node").alias("a"), F.col("component").alias("x"))
-            .join(apart.select("shingle", F.col("node").alias("b"), F.col("component").alias("y")), "shingle")
-            .where("a > b and x <> y").select("a", "b").distinct().join(star, ["a", "b"], "left_anti"))
-    links = links.union(_verified(stored(filtered(rest), "single-pairs"), texts, words, similar, of))
+    rest = (apart.select("shingle", "a", F.col("own").alias("x"), F.col("component").alias("group_a"))
+            .join(apart.select("shingle", F.col("a").alias("b"), F.col("own").alias("y"), F.col("component").alias("group_b")), "shingle")
+            .where("a > b and group_a <> group_b").where(_may_match("x", "y", similar, of)).select("a", "b").distinct()
+            .join(star, ["a", "b"], "left_anti"))
+    rest = stored(_suffix_filter(rest, about, similar, of), "single-pairs")
+    links = links.union(_verified(rest, frame, words, similar, of))
 
     groups = connected_components(links)
     group = nodes.join(groups, "node", "left").select("id", F.coalesce("component", "node").alias("component")).distinct()
