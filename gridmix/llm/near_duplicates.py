@@ -33,8 +33,8 @@ SIMILAR, OF = 75, 100
 FREQUENT_SHARE = 0.001
 # Documents of one frequent shingle that are compared with the same pivot.
 PIVOT_GROUP = 5000
-# Parts of the hash range whose counts the suffix filter compares, one for each first byte.
-PARTS = 256
+# Shingles for each part of the hash range whose counts the suffix filter compares.
+PART_SHINGLES = 4
 # Up to so many ids of documents (16 MB) are sent to every task to pick texts; more are joined by shuffle.
 ID_LIMIT = 2_000_000
 
@@ -47,6 +47,23 @@ def _sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
             yield first + i, np.unique(shingle_hashes(hashes[bounds[i]:bounds[i + 1]], words))
 
 
+def _part_counts(own: np.ndarray) -> bytes:
+    """Shingles in each of equal parts of the hash range, at most 255 each; more parts for larger sets."""
+    bits = (len(own) // PART_SHINGLES).bit_length()
+    counts = np.bincount((own >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits) if bits else np.array([len(own)])
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def _apart(a: bytes, b: bytes) -> int:
+    """A lower bound for the number of shingles that only one of two sets has."""
+    x, y = np.frombuffer(a, np.uint8).astype(np.int64), np.frombuffer(b, np.uint8).astype(np.int64)
+    if len(x) != len(y):
+        x, y = (z.reshape(min(len(x), len(y)), -1).sum(axis=1) for z in (x, y))
+        if max(x.max(), y.max()) >= 255:
+            return 0
+    return int(np.abs(x - y).sum())
+
+
 def _profile(frame: DataFrame, words: int, share: float) -> DataFrame:
     """Rows of two kinds: a document's set (id, size, identity, part counts), and shingles frequent in a batch."""
 
@@ -56,7 +73,7 @@ def _profile(frame: DataFrame, words: int, share: float) -> DataFrame:
             for _, own in _sets(batch.column(1), words):
                 sizes.append(len(own))
                 keys.append(int(set_hash(own)) if len(own) else 0)
-                parts.append(np.minimum(np.bincount((own >> np.uint64(56)).astype(np.int64), minlength=PARTS), 255).astype(np.uint8).tobytes())
+                parts.append(_part_counts(own))
                 sets.append(own)
             n = len(sizes)
             if not n:
@@ -76,7 +93,8 @@ def _profile(frame: DataFrame, words: int, share: float) -> DataFrame:
 def _postings(frame: DataFrame, words: int, frequent: np.ndarray, counts: np.ndarray, similar: int, of: int) -> DataFrame:
     """One row for each shingle of each document's prefix, frequent shingles last in order.
 
-    ``place`` counts the shingles before it in the document's order, ``rest`` those after it.
+    ``at`` holds the number of shingles before it in the document's order (upper half)
+    and after it (lower half).
     """
     salts = np.maximum(1, counts // PIVOT_GROUP)
 
@@ -93,18 +111,19 @@ def _postings(frame: DataFrame, words: int, frequent: np.ndarray, counts: np.nda
                 keep = np.argsort(rank, kind="stable")[:len(own) - -(-similar * len(own) // of) + 1]
                 salt = np.where(known[keep], (int(ids[row]) * 2654435761 >> 7) % salts[at[keep]] if len(frequent) else 0, 0)
                 place = np.arange(len(keep))
-                out.append((own[keep].view(np.int64), np.full(len(keep), ids[row]), salt, place, len(own) - 1 - place))
+                out.append((own[keep].view(np.int64), np.full(len(keep), ids[row]), salt, place << 32 | len(own) - 1 - place))
             if out:
-                yield pa.record_batch([pa.array(np.concatenate([x[i] for x in out]).astype(np.int64)) for i in range(5)],
-                                      ["shingle", "id", "salt", "place", "rest"])
+                yield pa.record_batch([pa.array(np.concatenate([x[i] for x in out]).astype(np.int64)) for i in range(4)],
+                                      ["shingle", "id", "salt", "at"])
 
-    return frame.mapInArrow(run, "shingle long, id long, salt long, place long, rest long")
+    return frame.mapInArrow(run, "shingle long, id long, salt long, at long")
 
 
 def _may_match(a: str, b: str, similar: int, of: int) -> Column:
     """Length and positional filter for two sets that share a shingle at a known place of each."""
-    size_a, size_b = (F.col(f"{x}.place") + F.col(f"{x}.rest") + 1 for x in (a, b))
-    common = F.least(f"{a}.place", f"{b}.place") + 1 + F.least(f"{a}.rest", f"{b}.rest")
+    (place_a, rest_a), (place_b, rest_b) = ((F.shiftright(x, 32), F.col(x).bitwiseAND(0xFFFFFFFF)) for x in (a, b))
+    size_a, size_b = place_a + rest_a + 1, place_b + rest_b + 1
+    common = F.least(place_a, place_b) + 1 + F.least(rest_a, rest_b)
     return (of * F.least(size_a, size_b) >= similar * F.greatest(size_a, size_b)) & ((of + similar) * common >= similar * (size_a + size_b))
 
 
@@ -113,9 +132,8 @@ def _suffix_filter(pairs: DataFrame, sets: DataFrame, similar: int, of: int) ->
 
     def run(batches):
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, PARTS).astype(np.int64) for i in (3, 5))
-            sizes = batch.column(2).to_numpy() + batch.column(4).to_numpy()
-            near = np.abs(a - b).sum(axis=1) * (of + similar) <= (of - similar) * sizes
+            apart = np.array([_apart(a, b) for a, b in zip(batch.column(3).to_pylist(), batch.column(5).to_pylist())], np.int64)
+            near = apart * (of + similar) <= (of - similar) * (batch.column(2).to_numpy() + batch.column(4).to_numpy())
             yield pa.record_batch([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     for x in "ab":
@@ -168,19 +186,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     nodes = stored(sets.join(sets.groupBy("key", "size").agg(F.min("id").alias("node")), ["key", "size"]).select("id", "node"), "set-nodes")
     about = every.select(F.col("id").alias("node"), "size", "parts").dropDuplicates(["node"])
 
-    bucket = Window.partitionBy("shingle", "salt")
-    posting = F.struct("id", "place", "rest")
+    bucket = Window.partitionBy("shingle", "salt").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     shared = (_postings(frame.where("id is not null"), words, frequent, counts, similar, of)
-              .select("shingle", "salt", posting.alias("own"), F.min(posting).over(bucket).alias("pivot"), F.max("id").over(bucket).alias("last"))
-              .where("pivot.id < last or salt > 0").select("shingle", "own", "pivot"))
-    own = nodes.select(F.col("id").alias("own_id"), F.col("node").alias("a"))
-    pivot = nodes.select(F.col("id").alias("pivot_id"), F.col("node").alias("b"))
-    members = stored(shared.withColumn("own_id", F.col("own.id")).withColumn("pivot_id", F.col("pivot.id")).join(own, "own_id").join(pivot, "pivot_id")
-                     .select("shingle", "a", "b", F.struct("own.place", "own.rest").alias("own"), F.struct("pivot.place", "pivot.rest").alias("pivot"))
-                     .distinct(), "shared-shingles")
+              .select("shingle", "id", "salt", "at", F.first("id").over(bucket).alias("pivot"), F.first("at").over(bucket).alias("pivot_at"),
+                      F.last("id").over(bucket).alias("last"))
+              .where("pivot < last or salt > 0").drop("salt", "last"))
+    members = stored(shared.join(nodes.withColumnRenamed("node", "a"), "id")
+                     .join(nodes.select(F.col("id").alias("pivot"), F.col("node").alias("b")), "pivot")
+                     .select("shingle", "a", "at", "b", "pivot_at").distinct(), "shared-shingles")
 
     # Members of a bucket against its pivot, and a frequent shingle's pivots against the lowest.
-    star = members.where("a <> b").where(_may_match("own", "pivot", similar, of)).select("a", "b")
+    star = members.where("a <> b").where(_may_match("at", "pivot_at", similar, of)).select("a", "b")
     tops = members.groupBy("shingle").agg(F.min("b").alias("top"))
     star = star.union(members.select("shingle", "b").distinct().join(tops, "shingle").where("b <> top").select("b", "top")).distinct()
     star = stored(_suffix_filter(star, about, similar, of), "pivot-pairs")
@@ -188,11 +204,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     # What still lies in different components is compared pair by pair.
     found = connected_components(links)
-    apart = members.select("shingle", "a", "own").distinct().join(found.withColumnRenamed("node", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
+    apart = members.select("shingle", "a", "at").distinct().join(found.withColumnRenamed("node", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
     split = apart.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     apart = stored(apart.join(split, "shingle", "left_semi"), "split-shingles")
-    rest = (apart.select("shingle", "a", F.col("own").alias("x"), F.col("component").alias("group_a"))
-            .join(apart.select("shingle", F.col("a").alias("b"), F.col("own").alias("y"), F.col("component").alias("group_b")), "shingle")
+    rest = (apart.select("shingle", "a", F.col("at").alias("x"), F.col("component").alias("group_a"))
+            .join(apart.select("shingle", F.col("a").alias("b"), F.col("at").alias("y"), F.col("component").alias("group_b")), "shingle")
             .where("a > b and group_a <> group_b").where(_may_match("x", "y", similar, of)).select("a", "b").distinct()
             .join(star, ["a", "b"], "left_anti"))
     rest = stored(_suffix_filter(rest, about, similar, of), "single-pairs")
