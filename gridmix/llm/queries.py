@@ -7,10 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridmix.llm.credentials import credential_report
 from gridmix.llm.decontamination import contamination
+from gridmix.llm.fingerprints import edited_fingerprints
+from gridmix.llm.hidden_markov import count_words, score_texts, train_markov
 from gridmix.llm.languages import predict_languages, train_languages
+from gridmix.llm.licences import licence_labels
 from gridmix.llm.mixing import mix_sources
 from gridmix.llm.near_duplicates import near_duplicate_groups
+from gridmix.llm.stored import stored
 from gridmix.llm.token_files import read_token_files, write_token_files
 from gridmix.session import job_folder
 
@@ -33,6 +38,31 @@ def token_file_round_trip(spark: SparkSession, folder: str, tokenizers: str | No
     return read_token_files(spark, out)
 
 
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probability of every document under a hidden Markov model learned from six of seven folds."""
+    docs = _table(spark, folder, "documents")
+    training = docs.where(_fold(7) != 2).select(F.coalesce("text", F.lit("")).alias("text"))
+    counts = stored(count_words(training), "word-counts")
+    scores = score_texts(docs, train_markov(training, counts), counts)
+    return scores.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_credentials(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document, and a digest of the strong ones."""
+    found = credential_report(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return licence_labels(_table(spark, folder, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document, next to those of an edited copy and of its neighbour."""
+    return edited_fingerprints(_table(spark, folder, "documents"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document, learned from three of four folds."""
     docs = _table(spark, folder, "documents")

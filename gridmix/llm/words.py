@@ -55,14 +55,18 @@ def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int
         first = last
 
 
+def run_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of every run, and the byte after its last."""
+    inside = np.append(~_SPACE[data], False)
+    breaks = ~inside
+    breaks[offsets[:-1]] = True
+    begins = inside[:-1] & np.append(True, ~inside[:-2] | breaks[1:-1]) if len(data) else inside[:-1]
+    return np.flatnonzero(begins), np.flatnonzero(inside[:-1] & breaks[1:]) + 1
+
+
 def run_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all runs in order, and each row's offsets into them."""
-    inside = ~_SPACE[data]
-    begins = inside.copy()
-    begins[1:] &= ~inside[:-1]
-    rows = offsets[:-1][offsets[:-1] < len(data)]
-    begins[rows] |= inside[rows]
-    starts = np.flatnonzero(begins)
+    starts, _ = run_bounds(data, offsets)
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     gaps = np.diff(np.append(starts, len(data)))
