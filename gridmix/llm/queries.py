@@ -13,6 +13,7 @@ from gridmix.llm.fingerprints import edited_fingerprints
 from gridmix.llm.hidden_markov import count_words, score_texts, train_markov
 from gridmix.llm.languages import predict_languages, train_languages
 from gridmix.llm.licences import licence_labels
+from gridmix.llm.main_text import extract_main_text, train_main_text
 from gridmix.llm.mixing import mix_sources
 from gridmix.llm.near_duplicates import near_duplicate_groups
 from gridmix.llm.stored import stored
@@ -87,3 +88,9 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a weighted mix of sources takes from every document."""
     return mix_sources(_table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = _table(spark, folder, "pages")
+    return extract_main_text(pages, train_main_text(pages))
