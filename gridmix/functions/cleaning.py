@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # The full-width hyphen-minus (U+FF0D) that reports write for a zero reading.
 FULLWIDTH_DASH = "－"
 
+# Spark also casts "12d", "1f" and "Infinity" to numbers, which no report means.
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 # Day 0 of Excel's serial date numbering.
 EXCEL_EPOCH = "1899-12-30"
 
@@ -29,9 +32,8 @@ def strip_thousands(c: Column) -> Column:
 
 
 def to_number(c: Column) -> Column:
-    """Text to DOUBLE; junk, blanks and NaN become NULL."""
-    d = c.try_cast("double")
-    return F.when(F.isnan(d), F.lit(None).cast("double")).otherwise(d)
+    """Text to DOUBLE; blanks and anything but a plain decimal number become NULL."""
+    return F.when(c.rlike(NUMBER), c.try_cast("double"))
 
 
 def truncate_reading(c: Column) -> Column:

@@ -76,7 +76,7 @@ def average_document(intensity: DataFrame, breakdown: str) -> DataFrame:
 
 
 def historic_document(supply: DataFrame, grid_areas: DataFrame,
-                      start_date: str, end_date: str | None = None) -> DataFrame:
+                      start_date: str | None = None, end_date: str | None = None) -> DataFrame:
     """Hourly intensity of a date range as one ordered record list per area.
 
     Records are sorted by time, then intensity (NULL first), first within each
@@ -167,7 +167,7 @@ AVERAGE_BY_YEAR_MONTH_AND_WEEKDAY_DOCUMENT_SQL = _nested_sql(
     ["year", "month", "dayofweek"], "carbon_intensity_by_year_month_and_weekday")
 
 
-def historic_document_sql(start_date: str, end_date: str | None = None) -> str:
+def historic_document_sql(start_date: str | None = None, end_date: str | None = None) -> str:
     """DuckDB statement of the historic document for given bounds."""
     lo, hi = day_range(start_date, end_date)
     return f"""

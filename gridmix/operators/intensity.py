@@ -74,11 +74,14 @@ def parse_day(text: str, name: str) -> _dt.date:
         raise ValueError(f"{name} must be a date YYYY-MM-DD, got {text!r}") from None
 
 
-def day_range(start_date: str, end_date: str | None = None) -> tuple[_dt.datetime, _dt.datetime]:
+def day_range(start_date: str | None = None, end_date: str | None = None) -> tuple[_dt.datetime, _dt.datetime]:
     """Half-open wall-clock range ``[start 00:00, end + 1 day 00:00)`` of whole days.
 
     ``end_date`` defaults to ``start_date``; an end before the start is an error.
+    Without either the range holds all time.
     """
+    if start_date is None and end_date is None:
+        return _dt.datetime.min, _dt.datetime.max
     start = parse_day(start_date, "start_date")
     end = start if end_date is None else parse_day(end_date, "end_date")
     if end < start:
@@ -88,12 +91,14 @@ def day_range(start_date: str, end_date: str | None = None) -> tuple[_dt.datetim
     return lo, hi
 
 
-def between_days(df: DataFrame, column: str, start_date: str, end_date: str | None = None) -> DataFrame:
+def between_days(df: DataFrame, column: str, start_date: str | None = None, end_date: str | None = None) -> DataFrame:
     """Rows whose wall-clock ``column`` falls on a day from start to end, inclusive.
 
     Written as a range on the raw column so that it reaches the Parquet scan as
     pushed filters (row-group skipping on time-sorted files).
     """
+    if start_date is None and end_date is None:
+        return df
     lo, hi = day_range(start_date, end_date)
     c = F.col(column)
     lo_lit = F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz")
@@ -102,7 +107,7 @@ def between_days(df: DataFrame, column: str, start_date: str, end_date: str | No
 
 
 def historic_intensity(supply: DataFrame, grid_areas: DataFrame,
-                       start_date: str, end_date: str | None = None) -> DataFrame:
+                       start_date: str | None = None, end_date: str | None = None) -> DataFrame:
     """Hourly intensity of every area over whole days, in time order per area."""
     rows = hourly_intensity(between_days(supply, "datetime", start_date, end_date), grid_areas)
     return rows.select("utility", "datetime", "carbon_intensity").orderBy("utility", "datetime")
@@ -164,7 +169,7 @@ JOIN (SELECT utility,
 """
 
 
-def historic_intensity_sql(start_date: str, end_date: str | None = None) -> str:
+def historic_intensity_sql(start_date: str | None = None, end_date: str | None = None) -> str:
     """DuckDB statement of the historic range query for given bounds."""
     lo, hi = day_range(start_date, end_date)
     return f"""

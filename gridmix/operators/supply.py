@@ -252,8 +252,8 @@ def export_records(supply: DataFrame) -> DataFrame:
 
 
 def write_supply_json(records: DataFrame, path: str) -> None:
-    """Writes export records as JSON lines, one folder per area."""
-    records.write.mode("overwrite").partitionBy("utility").json(path)
+    """Writes export records as JSON lines, one folder per area; other areas' folders stay."""
+    records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("utility").json(path)
 
 
 def read_supply_json(spark, path: str) -> DataFrame:

@@ -29,7 +29,7 @@ def newest_rows(log: DataFrame) -> DataFrame:
     return stamped.join(newest, ["utility", "forecast_timestamp", "date_created"]).select(*FORECAST_COLUMNS)
 
 
-def latest_forecast(log: DataFrame, start_date: str, end_date: str | None = None) -> DataFrame:
+def latest_forecast(log: DataFrame, start_date: str | None = None, end_date: str | None = None) -> DataFrame:
     """Newest stored forecast for every area and hour of an inclusive day range."""
     return newest_rows(between_days(log, "forecast_timestamp", start_date, end_date))
 
@@ -113,7 +113,7 @@ def forecast_interval_coverage(log: DataFrame, supply: DataFrame, grid_areas: Da
 _COLS = ", ".join(FORECAST_COLUMNS)
 
 
-def latest_forecast_sql(start_date: str, end_date: str | None = None) -> str:
+def latest_forecast_sql(start_date: str | None = None, end_date: str | None = None) -> str:
     """DuckDB statement of the newest forecasts in a day range (self-join form)."""
     lo, hi = day_range(start_date, end_date)
     return f"""

@@ -34,11 +34,7 @@ from gridmix.streaming import forecasts as _stream_forecasts
 from gridmix.streaming import supply as _stream_supply
 from gridmix.sources.tables import read_table
 
-# Defaults: a date range spanning all stored supply history, and a future year.
-HISTORY_START = "2016-01-01"
-HISTORY_END = "2024-12-31"
-FORECAST_START = "2024-01-01"
-FORECAST_END = "2024-12-31"
+# Date ranges have no default ends: a start alone means that day, neither means all stored rows.
 PREDICTION_YEAR = 2030
 CURRENT_YEAR = 2026
 GRID_YEAR = 2030
@@ -76,8 +72,8 @@ def signed_intensity(spark: SparkSession, root: str) -> DataFrame:
     return _intensity.signed_intensity(_t(spark, root, "supply_hourly"), _t(spark, root, "grid_areas"))
 
 
-def historic_intensity(spark: SparkSession, root: str, start_date: str = HISTORY_START,
-                       end_date: str | None = HISTORY_END) -> DataFrame:
+def historic_intensity(spark: SparkSession, root: str, start_date: str | None = None,
+                       end_date: str | None = None) -> DataFrame:
     """Hourly intensity over an inclusive range of days."""
     return _intensity.historic_intensity(
         _t(spark, root, "supply_hourly"), _t(spark, root, "grid_areas"), start_date, end_date
@@ -189,8 +185,8 @@ def average_by_year_month_and_weekday_document(spark: SparkSession, root: str) -
     return _document(spark, root, "year_month_and_weekday")
 
 
-def historic_document(spark: SparkSession, root: str, start_date: str = HISTORY_START,
-                      end_date: str | None = HISTORY_END) -> DataFrame:
+def historic_document(spark: SparkSession, root: str, start_date: str | None = None,
+                      end_date: str | None = None) -> DataFrame:
     """Hourly intensity of a date range as one ordered record list per area."""
     return _documents.historic_document(
         _t(spark, root, "supply_hourly"), _t(spark, root, "grid_areas"), start_date, end_date
@@ -299,8 +295,8 @@ def intensity_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- forecast log ----------------------------------------------------------
 
-def latest_forecast(spark: SparkSession, root: str, start_date: str = FORECAST_START,
-                    end_date: str | None = FORECAST_END) -> DataFrame:
+def latest_forecast(spark: SparkSession, root: str, start_date: str | None = None,
+                    end_date: str | None = None) -> DataFrame:
     """Newest stored forecast per area and hour in a day range."""
     return _vintages.latest_forecast(_t(spark, root, "forecast_log"), start_date, end_date)
 
@@ -362,9 +358,9 @@ def extract_file_links(spark: SparkSession, root: str, pattern: str = _links.DEF
     return _links.extract_file_links(_t(spark, root, "index_pages"), pattern)
 
 
-def file_manifest(spark: SparkSession, root: str, sort_links: bool = False) -> DataFrame:
+def file_manifest(spark: SparkSession, root: str, sorted: bool = False) -> DataFrame:
     """Each area's report files from its newest index page, marking landed ones."""
-    return _links.file_manifest(_t(spark, root, "index_pages"), _t(spark, root, "landed_files"), sort_links)
+    return _links.file_manifest(_t(spark, root, "index_pages"), _t(spark, root, "landed_files"), sorted)
 
 
 def _load(spark: SparkSession, root: str, layout: str) -> DataFrame:

@@ -10,7 +10,6 @@ semi-join against that small result.
 
 from __future__ import annotations
 
-import csv
 import re
 import sys
 from collections.abc import Iterator
@@ -62,9 +61,17 @@ def newest_fetches(landed: DataFrame) -> DataFrame:
 def split_cells(line: str) -> list[str]:
     """Cells of one physical CSV line: commas inside double quotes do not split,
     surrounding quotes are removed and a doubled quote stands for one quote."""
-    if line == "":
-        return [""]
-    return next(csv.reader([line]))
+    cells = line.split(",")
+    if '"' not in line:
+        return cells
+    joined, quoted = [], False
+    for cell in cells:
+        if quoted:
+            joined[-1] += "," + cell
+        else:
+            joined.append(cell)
+        quoted = joined[-1].startswith('"') and joined[-1].count('"') % 2 == 1
+    return [c[1:-1].replace('""', '"') if len(c) > 1 and c[0] == c[-1] == '"' else c for c in joined]
 
 
 def decode_lines(content: bytes) -> list[list[str]]:
@@ -137,6 +144,15 @@ def workbook_rows(files: DataFrame) -> DataFrame:
     return _source(files, ".xlsx").mapInPandas(_workbook_batches, LINES_SCHEMA)
 
 
+def unsupported_files(files: DataFrame) -> DataFrame:
+    """One error row for each file that is neither CSV nor xlsx, in the shape of decoded lines."""
+    layout = F.col("layout") if "layout" in files.columns else F.lit(None).cast("string")
+    none = {"line_no": "int", "last_line_no": "int", "cells": "array<string>"}
+    return files.filter(~F.col("path").endswith(".csv") & ~F.col("path").endswith(".xlsx")).select(
+        "file_id", "utility", "path", layout.alias("layout"), *[F.lit(None).cast(t).alias(c) for c, t in none.items()],
+        F.lit("unsupported file type").alias("error"))
+
+
 def decode_report_lines(landed: DataFrame) -> DataFrame:
     """Every line of every landed CSV fetch as cells; undecodable files give no rows."""
     lines = csv_lines(landed)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from gridmix.functions import cleaning as C
 from gridmix.schemas import READINGS, SUPPLY_VALUES
 from gridmix.session import checkpoint_root
-from gridmix.sources.landed import csv_lines, newest_fetch_ids, workbook_rows
+from gridmix.sources.landed import csv_lines, newest_fetch_ids, unsupported_files, workbook_rows
 
 # Columns a loader fills from the cells of a line, besides the readings.
 TIME_FIELDS = ("date", "time", "datetime")
@@ -249,7 +249,7 @@ def decode_checkpointed(files: DataFrame, kinds: tuple[str, ...] = ("csv", "xlsx
         parts.append(csv_lines(files))
     if "xlsx" in kinds:
         parts.append(workbook_rows(files))
-    lines = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    lines = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]).unionByName(unsupported_files(files))
     # Persisting first lets the checkpoint write reuse the decoded rows instead of
     # decoding a second time; the cache is dropped once the checkpoint exists.
     lines = lines.persist()
@@ -416,7 +416,7 @@ def load_layout(lines: DataFrame, layout: Layout, files_bounded: bool = True,
             continue
         cell = F.col(c)
         if layout.blank_is_zero:
-            cell = F.when(cell == "", F.lit("0")).otherwise(cell)
+            cell = F.when(F.coalesce(cell, F.lit("")) == "", F.lit("0")).otherwise(cell)
         if c in layout.dash_is_zero:
             cell = C.dash_to_zero(cell)
         number = C.to_number(C.strip_thousands(cell))

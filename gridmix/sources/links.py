@@ -36,14 +36,14 @@ def newest_pages(pages: DataFrame) -> DataFrame:
     return pages.join(winners, "page_id", "left_semi")
 
 
-def file_manifest(pages: DataFrame, landed: DataFrame, sort_links: bool = False) -> DataFrame:
+def file_manifest(pages: DataFrame, landed: DataFrame, sorted: bool = False) -> DataFrame:
     """Ordered report files of each area from its newest index page, marking landed ones.
 
     ``seq`` follows page order, or ascending link text (stable) when
-    ``sort_links``. The window runs over the links of one page per area.
+    ``sorted``. The window runs over the links of one page per area.
     """
     links = extract_file_links(newest_pages(pages))
-    order = [F.col("link").asc(), F.col("position").asc()] if sort_links else [F.col("position").asc()]
+    order = [F.col("link").asc(), F.col("position").asc()] if sorted else [F.col("position").asc()]
     seq = F.row_number().over(Window.partitionBy("utility").orderBy(*order))
     numbered = links.withColumn("seq", seq.cast("int"))
     paths = landed.select(F.col("path").alias("link")).distinct().withColumn("landed", F.lit(True))

@@ -1,5 +1,6 @@
 """Served documents against DuckDB statements, and their record shapes on hand-made profiles."""
 
+import datetime
 import os
 
 import pytest
@@ -20,7 +21,7 @@ CASES = [
     ("average_by_year_month_and_weekday_document", q.average_by_year_month_and_weekday_document,
      documents.AVERAGE_BY_YEAR_MONTH_AND_WEEKDAY_DOCUMENT_SQL),
     ("historic_document", q.historic_document,
-     documents.historic_document_sql(q.HISTORY_START, q.HISTORY_END)),
+     documents.historic_document_sql()),
 ]
 
 
@@ -31,67 +32,39 @@ def test_matches_sql(spark, name, query, sql, which):
     assert_same_rows(spark_rows(query(spark, root)), duck_rows(duck(root), sql))
 
 
-def _profile_df(spark, rows, schema):
-    return spark.createDataFrame(rows, schema)
-
-
-def test_hour_shape(spark):
-    prof = _profile_df(spark, [("a", 2, 550.0), ("a", 1, 500.0)],
-                       "utility string, hour int, carbon_intensity double")
-    doc = documents.hour_document(prof).collect()[0].asDict(recursive=True)
-    assert doc["carbon_intensity_average"] == {
-        "breakdown": "hour",
-        "data": [{"hour": 1, "carbon_intensity": 500.0}, {"hour": 2, "carbon_intensity": 550.0}],
-    }
-
-
-def test_month_shape(spark):
-    prof = _profile_df(spark, [("a", 1, 1, 500.0), ("a", 1, 2, 550.0), ("a", 2, 1, 600.0), ("a", 2, 2, 650.0)],
-                       "utility string, month int, hour int, carbon_intensity double")
-    doc = documents.grouped_document(prof, "month").collect()[0].asDict(recursive=True)
-    assert doc["carbon_intensity_average"]["breakdown"] == "month"
-    assert doc["carbon_intensity_average"]["data"] == [
-        {"month": 1, "data": [{"hour": 1, "carbon_intensity": 500.0}, {"hour": 2, "carbon_intensity": 550.0}]},
-        {"month": 2, "data": [{"hour": 1, "carbon_intensity": 600.0}, {"hour": 2, "carbon_intensity": 650.0}]},
-    ]
-
-
-def test_year_month_weekday_shape(spark):
-    prof = _profile_df(
-        spark,
-        [("a", 2016, 1, 1, 1, 500.0), ("a", 2016, 1, 2, 2, 550.0), ("a", 2017, 2, 1, 3, 600.0),
-         ("a", 2017, 2, 2, 4, 650.0)],
-        "utility string, year int, month int, dayofweek int, hour int, carbon_intensity double",
-    )
-    doc = documents.nested_map_document(prof, ["year", "month", "dayofweek"], "m")
-    assert isinstance(doc.schema["m"].dataType, T.MapType)
-    got = doc.collect()[0]["m"]
-    assert got == {
-        2016: {1: {1: [(1, 500.0)], 2: [(2, 550.0)]}},
-        2017: {2: {1: [(3, 600.0)], 2: [(4, 650.0)]}},
-    }
-
-
-def test_historic_rendering(spark):
-    import datetime as dt
-    supply = spark.createDataFrame(
-        [("a", dt.datetime(2020, 11, 1, h), 100.0, 600.0, 100.0, 10.0, 20.0, 50.0, 20.0, 0.0, 0.0)
-         for h in range(3)],
-        "utility string, datetime timestamp_ntz, nuclear double, fossil double, hydro double, geothermal double, "
-        "biomass double, solar_output double, wind_output double, pumped_storage double, interconnectors double",
-    )
-    areas = spark.createDataFrame(
-        [("a", 1.0, 1.0, 1.0, 80.07, False, 9, "MWh", False)],
-        "utility string, lng_weight double, oil_weight double, coal_weight double, pumped_storage_factor double, "
-        "zero_guard boolean, source_count int, unit string, zoned_clock boolean",
-    )
-    out = documents.historic_document(supply.withColumn("total_supply", supply.nuclear * 0), areas,
-                                      "2020-11-01").collect()[0]["historic"]
-    assert [r["timestamp"] for r in out] == [
-        "2020-11-01 00:00:00+00:00", "2020-11-01 01:00:00+00:00", "2020-11-01 02:00:00+00:00"]
-
-
-@pytest.mark.parametrize("bad", [("fish", None), ("2020-01-02", "2020-01-01"), ("2020-01-01", "fish")])
+def test_average_day_lists_hours_in_order(spark):
+    profile = spark.createDataFrame([("north", 23, 41.5), ("north", 7, None), ("north", 0, 388.25), ("south", 12, 12.0)],
+                                    "utility string, hour int, carbon_intensity double")
+    found = {r["utility"]: r.asDict(recursive=True)["carbon_intensity_average"] for r in documents.hour_document(profile).collect()}
+    assert found["north"]["breakdown"] == "hour"
+    assert [(x["hour"], x["carbon_intensity"]) for x in found["north"]["data"]] == [(0, 388.25), (7, None), (23, 41.5)]
+    assert [x["hour"] for x in found["south"]["data"]] == [12]
+
+
+def test_groups_may_hold_different_hours(spark):
+    profile = spark.createDataFrame([("north", 11, 4, 210.0), ("north", 3, 18, 95.5), ("north", 3, 5, 130.0)],
+                                    "utility string, month int, hour int, carbon_intensity double")
+    data = documents.grouped_document(profile, "month").first().asDict(recursive=True)["carbon_intensity_average"]["data"]
+    assert [(g["month"], [x["hour"] for x in g["data"]]) for g in data] == [(3, [5, 18]), (11, [4])]
+
+
+def test_nested_maps_are_keyed_by_calendar_numbers(spark):
+    profile = spark.createDataFrame([("north", 2019, 12, 7, 22, 77.0), ("north", 2019, 12, 7, 3, 61.0), ("north", 2022, 6, 4, 9, None)],
+                                    "utility string, year int, month int, dayofweek int, hour int, carbon_intensity double")
+    document = documents.nested_map_document(profile, ["year", "month", "dayofweek"], "m")
+    assert isinstance(document.schema["m"].dataType, T.MapType)
+    assert document.first()["m"] == {2019: {12: {7: [(3, 61.0), (22, 77.0)]}}, 2022: {6: {4: [(9, None)]}}}
+
+
+def test_a_start_alone_is_one_day_and_no_dates_are_everything(spark, sf001):
+    day = q.historic_intensity(spark, sf001, "2024-03-12")
+    assert {r[0] for r in day.selectExpr("cast(datetime as date)").distinct().collect()} == {datetime.date(2024, 3, 12)}
+    assert q.historic_intensity(spark, sf001).count() == q.hourly_intensity(spark, sf001).count()
+    stamps = q.historic_document(spark, sf001, "2024-03-12").first()["historic"]
+    assert stamps[0]["timestamp"] == "2024-03-12 00:00:00+00:00"
+
+
+@pytest.mark.parametrize("bad", [("yesterday", None), ("2023-07-09", "2023-07-02"), ("2023-07-09", "soon")])
 def test_rejects_bad_dates(spark, sf001, bad):
     with pytest.raises(ValueError):
         q.historic_document(spark, sf001, *bad)

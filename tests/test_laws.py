@@ -48,7 +48,7 @@ def test_legacy_clock_only_moves_zoned_areas(spark, root):
 
 def test_sorted_manifest_is_a_stable_sort_of_page_order(spark, root):
     by_page = spark_rows(q.file_manifest(spark, root))
-    by_link = spark_rows(q.file_manifest(spark, root, sort_links=True))
+    by_link = spark_rows(q.file_manifest(spark, root, sorted=True))
     for area in {r["utility"] for r in by_page}:
         page = [r["link"] for r in sorted(by_page, key=lambda r: r["seq"]) if r["utility"] == area]
         links = [r["link"] for r in sorted(by_link, key=lambda r: r["seq"]) if r["utility"] == area]

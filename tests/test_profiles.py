@@ -27,7 +27,7 @@ CASES = [
     ("holiday_vs_workday_profile", q.holiday_vs_workday_profile, profiles.HOLIDAY_VS_WORKDAY_PROFILE_SQL),
     ("legacy_clock_average_day", q.legacy_clock_average_day, profiles.LEGACY_CLOCK_AVERAGE_DAY_SQL),
     ("historic_intensity", q.historic_intensity,
-     intensity.historic_intensity_sql(q.HISTORY_START, q.HISTORY_END)),
+     intensity.historic_intensity_sql()),
 ]
 
 

@@ -77,15 +77,15 @@ def test_unit_scaling_and_bounds(spark):
 
 
 def test_unknown_areas_are_dropped(spark):
-    supply = _supply(spark, [BASE + (0.0, 0.0, None)]).withColumn("utility", F.lit("fish"))
+    supply = _supply(spark, [BASE + (0.0, 0.0, None)]).withColumn("utility", F.lit("atlantis"))
     assert intensity.hourly_intensity(supply, _areas(spark)).count() == 0
 
 
 def test_rejected_arguments(spark):
     supply = _supply(spark, [BASE + (0.0, 0.0, None)])
     with pytest.raises(ValueError):
-        profiles.average_day(supply, _areas(spark), "fish")
-    for bad in [("fish", None), ("2020-01-02", "2020-01-01"), ("2020-1-1", None), ("2020-01-01", "fish")]:
+        profiles.average_day(supply, _areas(spark), "minute")
+    for bad in [("yesterday", None), ("2023-07-09", "2023-07-02"), ("2023-7-9", None), ("2023-07-09", "soon")]:
         with pytest.raises(ValueError):
             intensity.historic_intensity(supply, _areas(spark), *bad)
 
@@ -105,9 +105,9 @@ def test_unknown_area_is_an_error(spark, sf001):
     from gridmix.sources.tables import read_forecasts, read_generation
     assert read_generation(spark, sf001, ["kita"]).select("utility").distinct().count() == 1
     with pytest.raises(ValueError):
-        read_generation(spark, sf001, ["kita", "fish"])
+        read_generation(spark, sf001, ["kita", "atlantis"])
     with pytest.raises(ValueError):
-        read_forecasts(spark, sf001, ["fish"])
+        read_forecasts(spark, sf001, ["atlantis"])
 
 
 def test_yearless_dates_with_fiscal_year(spark):
