@@ -27,6 +27,8 @@ OWN_SYMBOLS = 8192
 ENDINGS = 1024
 WINDOW = 32
 PASSES = 3
+# Texts scored side by side: a step costs about the same for one text as for thousands.
+SCORED_BYTES = 4 << 20
 # Words whose counts every task holds; the rarer ones are looked up by a join.
 HELD_WORDS = 1 << 18
 # The first guess comes from so many texts of at most so many characters, chosen by hash.
@@ -210,7 +212,7 @@ def score_texts(docs: DataFrame, model: MarkovModel, counts: DataFrame) -> DataF
         m = shared.value
         for batch in batches:
             ids = batch.column(0)
-            for begin, last, data, offsets in text_chunks(batch.column(1)):
+            for begin, last, data, offsets in text_chunks(batch.column(1), SCORED_BYTES):
                 score = _forward(m, *_symbols(m, data, offsets))
                 hashes, bounds = run_hashes(data, offsets)
                 row = np.repeat(np.arange(last - begin), np.diff(bounds))

@@ -121,7 +121,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             names, scores, close = [], [], []
             letters = batch.column(2).to_numpy(zero_copy_only=False)
-            for first, last, data, offsets in text_chunks(batch.column(1), 1 << 20):
+            for first, last, data, offsets in text_chunks(batch.column(1)):
                 sums, grams = np.zeros((last - first, model.code.shape[1])), np.zeros(last - first)
                 for slots in _features(data) if len(data) > 4 else []:
                     filled = np.flatnonzero(np.diff(offsets))

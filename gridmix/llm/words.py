@@ -15,7 +15,7 @@ import pyarrow as pa
 RUN_PATTERN = r"[^\x20\x09-\x0D]+"
 TERM_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
