@@ -173,7 +173,7 @@ def test_word_counts_and_likelihoods(docs, texts):
 def test_credentials_and_their_parts(spark):
     rows = [
         (1, "é token = \"abc123\" and AKIA" + "Q" * 16 + ' end'),
-        (2, "password: short"), (3, "password: abc"), (4, None), (5, ""),
+        (2, "password: longer"), (3, "password: abc"), (4, None), (5, ""),
         (6, "login: maria"), (7, "login: maria passphrase=hunter2hunter2 ftp://host/x"),
         (8, "login: maria " + "x" * 2000 + " secret=abcdefgh"), (9, "0" * 23 + " " + "a" * 24),
     ]
