@@ -28,6 +28,7 @@ FEATURES = len(GRAMS) << FEATURE_BITS
 # Beyond this many languages the code is drawn at random instead of holding every split.
 EXHAUSTIVE = 6
 RANDOM_BITS = 64
+BLOCK_SLOTS = 1 << 15
 UNKNOWN = "und"
 
 _LETTERS = np.full(256, 32, np.uint8)
@@ -62,6 +63,18 @@ def code_words(languages: int) -> np.ndarray:
             return code
 
 
+def _row_sums(weights: np.ndarray, slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Sum of the slots' weights for every text, taken in blocks so that a long text needs no more memory."""
+    out = np.zeros((len(offsets) - 1, weights.shape[1]))
+    for low in range(0, len(slots), BLOCK_SLOTS):
+        part = slots[low:low + BLOCK_SLOTS]
+        first, last = np.searchsorted(offsets, low, "right") - 1, np.searchsorted(offsets, low + len(part), "left")
+        starts = np.maximum(offsets[first:last] - low, 0)
+        filled = np.flatnonzero(np.diff(np.append(starts, len(part))))
+        out[first + filled] += np.add.reduceat(weights[part], starts[filled], axis=0)
+    return out
+
+
 @dataclass
 class LanguageModel:
     """Languages, their codewords, each bit's n-gram weights and each bit's own weight."""
@@ -125,7 +138,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 sums, grams = np.zeros((last - first, model.code.shape[1])), np.zeros(last - first)
                 for slots in _features(data) if len(data) > 4 else []:
                     filled = np.flatnonzero(np.diff(offsets))
-                    sums[filled] += np.add.reduceat(model.weights[slots], offsets[filled], axis=0)
+                    sums += _row_sums(model.weights, slots, offsets)
                     grams[filled] += np.add.reduceat(slots & ((1 << FEATURE_BITS) - 1) > 0, offsets[filled], dtype=np.int64)
                 bits = sums / np.sqrt(np.maximum(grams, 1))[:, None]
                 loss = np.logaddexp(0, -bits[:, None, :] * model.code[None]) @ (model.bit_weights * model.code.shape[1])
