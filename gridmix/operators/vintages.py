@@ -13,10 +13,10 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmix.functions.timecols import MICROS_PER_HOUR, instant_as_grid_micros, instant_literal, ntz_micros
+from gridmix.functions.timecols import MICROS_PER_HOUR, add_hours, instant_as_grid_micros, instant_literal, ntz_micros
 from gridmix.operators.intensity import INTENSITY_ROWS_SQL, between_days, day_range
 from gridmix.operators.supply import hourly_means
 from gridmix.schemas import FORECAST_COLUMNS
@@ -46,6 +46,35 @@ def newest_vintage(log: DataFrame) -> DataFrame:
     )
 
 
+def lowest_carbon_window(log: DataFrame, duration_hours: int = 4) -> DataFrame:
+    """When to run a flexible load: each area's and day's cleanest block of consecutive hours.
+
+    Taken from the newest forecast (tied runs averaged). A block belongs to the day of
+    its first hour and may run past midnight; ``average_intensity`` is what a random
+    start on that day would give. Each day is worked on alone, with the hours after
+    midnight that its last blocks need.
+    """
+    length = int(duration_hours)
+    if length < 1:
+        raise ValueError(f"duration_hours must be at least 1, got {duration_hours}")
+    hourly = newest_rows(log).groupBy("utility", "forecast_timestamp").agg(F.avg("forecast_value").alias("value"))
+    hour = F.col("forecast_timestamp")
+    days = F.sequence(F.to_date(add_hours(hour, 1 - length)), F.to_date(hour))
+    near = hourly.filter("value is not null").withColumn("date", F.explode(days))
+    block = Window.partitionBy("utility", "date").orderBy("hour_no").rangeBetween(0, length - 1)
+    blocks = (
+        near.withColumn("hour_no", F.floor(ntz_micros(hour) / MICROS_PER_HOUR))
+        .select("utility", "date", "forecast_timestamp", F.count("value").over(block).alias("hours"),
+                F.avg("value").over(block).alias("value"))
+        .filter((F.col("hours") == length) & (F.to_date(hour) == F.col("date")))
+    )
+    best = F.min(F.struct("value", "forecast_timestamp"))
+    return blocks.groupBy("utility", "date").agg(best.alias("best"), F.avg("value").alias("average_intensity")).select(
+        "utility", "date", F.col("best.forecast_timestamp").alias("start_hour"),
+        F.col("best.value").alias("carbon_intensity"), "average_intensity",
+    )
+
+
 def forecast_runs(log: DataFrame) -> DataFrame:
     """Size and covered hours of every run; unstamped rows form one group per area."""
     runs = log.groupBy("utility", "date_created").agg(
@@ -181,3 +210,19 @@ SELECT utility, count(*) AS n,
                         AND actual <= prediction_interval_upper_bound) / count(*) AS coverage
 FROM ({_MATCHED_SQL}) m GROUP BY utility
 """
+
+
+def lowest_carbon_window_sql(duration_hours: int = 4) -> str:
+    """DuckDB statement of the cleanest block of hours per area and day (self-join of the hours)."""
+    n = int(duration_hours)
+    return f"""
+WITH f AS (SELECT utility, forecast_timestamp AS t, avg(forecast_value) AS v
+           FROM (SELECT *, rank() OVER (PARTITION BY utility, forecast_timestamp ORDER BY date_created DESC) AS k
+                 FROM forecast_log WHERE date_created IS NOT NULL) x WHERE k = 1 GROUP BY ALL),
+b AS (SELECT a.utility, a.t, avg(o.v) AS v FROM f a JOIN f o
+        ON o.utility = a.utility AND o.t >= a.t AND o.t < a.t + INTERVAL {n} HOUR
+      WHERE o.v IS NOT NULL GROUP BY ALL HAVING count(*) = {n})
+SELECT utility, CAST(t AS DATE) AS date, arg_min(t, (round(v, 9), t)) AS start_hour, min(v) AS carbon_intensity,
+       avg(v) AS average_intensity
+FROM b GROUP BY ALL
+"""

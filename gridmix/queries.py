@@ -41,6 +41,7 @@ GRID_YEAR = 2030
 AS_OF = "2024-03-01 00:00:00"
 GREENEST_K = 3
 IMPORT_WINDOW_HOURS = 24
+LOAD_HOURS = 4
 RUN_TIME = "2024-07-02 00:00:00"
 RUN_DATE = "2024-07-02"
 FORECAST_RUN_TIME = "2024-04-01 00:00:00"
@@ -278,6 +279,17 @@ def import_factor_from_neighbours(spark: SparkSession, root: str,
     return _analytics.import_factor_from_neighbours(*_supply_and_areas(spark, root), window_hours=window_hours)
 
 
+def intensity_with_live_imports(spark: SparkSession, root: str,
+                                window_hours: int = IMPORT_WINDOW_HOURS) -> DataFrame:
+    """Hourly intensity with imports rated by the other areas' recent intensity, next to the constant rating."""
+    return _analytics.intensity_with_live_imports(*_supply_and_areas(spark, root), window_hours=window_hours)
+
+
+def marginal_intensity(spark: SparkSession, root: str) -> DataFrame:
+    """Carbon emitted per extra unit of electricity, per area and hour of day."""
+    return _analytics.marginal_intensity(*_supply_and_areas(spark, root))
+
+
 def emission_factor_sensitivity(spark: SparkSession, root: str) -> DataFrame:
     """Mean intensity per area under each stored factor document versus the national factors."""
     return _analytics.emission_factor_sensitivity(*_supply_and_areas(spark, root), _t(spark, root, "factor_docs"))
@@ -311,6 +323,11 @@ def newest_vintage(spark: SparkSession, root: str) -> DataFrame:
     return _vintages.newest_vintage(_t(spark, root, "forecast_log"))
 
 
+def lowest_carbon_window(spark: SparkSession, root: str, duration_hours: int = LOAD_HOURS) -> DataFrame:
+    """Cleanest block of consecutive hours per area and day in the newest forecast."""
+    return _vintages.lowest_carbon_window(_t(spark, root, "forecast_log"), duration_hours)
+
+
 def forecast_runs(spark: SparkSession, root: str) -> DataFrame:
     """Inventory of forecast runs."""
     return _vintages.forecast_runs(_t(spark, root, "forecast_log"))
@@ -363,6 +380,12 @@ def file_manifest(spark: SparkSession, root: str, sorted: bool = False) -> DataF
     return _links.file_manifest(_t(spark, root, "index_pages"), _t(spark, root, "landed_files"), sorted)
 
 
+def report_download_list(spark: SparkSession, root: str, fixed_files: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Report files to fetch per area: links of its newest index page, then its fixed files."""
+    return _links.report_download_list(_t(spark, root, "index_pages"), _t(spark, root, "grid_areas"),
+                                       _t(spark, root, "landed_files"), fixed_files)
+
+
 def _load(spark: SparkSession, root: str, layout: str) -> DataFrame:
     return load_area_reports(_t(spark, root, "landed_files"), _t(spark, root, "grid_areas"), layout)
 

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # Links ending in .csv or .xlsx inside an href attribute.
 DEFAULT_LINK_PATTERN = r'(?<=href=")[^"]+\.(?:csv|xlsx)(?=")'
 
+# The current year's file of areas with ``twocol_ascii`` reports, which no index page links to.
+ROLLING_FILE = "eria_jyukyu.csv"
+
 
 def extract_file_links(pages: DataFrame, pattern: str = DEFAULT_LINK_PATTERN) -> DataFrame:
     """Every match of ``pattern`` in each page, in page order, duplicates kept.
@@ -51,6 +54,33 @@ def file_manifest(pages: DataFrame, landed: DataFrame, sorted: bool = False) ->
     return out.select("utility", "seq", "link", F.coalesce(F.col("landed"), F.lit(False)).alias("landed"))
 
 
+def report_download_list(pages: DataFrame, grid_areas: DataFrame, landed: DataFrame,
+                         fixed_files: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Every report file a refresh must fetch: links of each area's newest page, then its fixed files.
+
+    ``fixed_files`` are pairs of area and URL in the wanted order, for files that no page
+    links to, such as the rolling file of the current year. By default each
+    ``twocol_ascii`` area has one beside its index page. A link that is also a fixed file is
+    listed once, as fixed. ``fetches`` and ``last_fetched_at`` tell what has landed.
+    """
+    areas = grid_areas.select("utility").distinct()
+    if fixed_files is None:
+        fixed = grid_areas.filter("layout = 'twocol_ascii'").select(
+            "utility", F.concat("index_url", F.lit(ROLLING_FILE)).alias("link"), F.lit(0).alias("place"))
+    else:
+        rows = [(utility, url, place) for place, (utility, url) in enumerate(fixed_files)]
+        fixed = grid_areas.sparkSession.createDataFrame(rows, "utility string, link string, place int").join(areas, "utility", "left_semi")
+    found = extract_file_links(newest_pages(pages)).select("utility", "link").distinct().join(areas, "utility", "left_semi")
+    found = found.join(fixed, ["utility", "link"], "left_anti").withColumn("place", F.lit(-1))
+    order = Window.partitionBy("utility").orderBy("place", "link")
+    fetched = landed.groupBy(F.col("path").alias("link")).agg(
+        F.count(F.lit(1)).alias("fetches"), F.max("fetched_at").alias("last_fetched_at"))
+    listed = found.unionByName(fixed).withColumn("seq", F.row_number().over(order))
+    return listed.join(fetched, "link", "left").select(
+        "utility", "seq", "link", (F.col("place") >= 0).alias("is_fixed"),
+        F.coalesce("fetches", F.lit(0)).alias("fetches"), "last_fetched_at")
+
+
 def extract_file_links_sql(pattern: str = DEFAULT_LINK_PATTERN) -> str:
     """A statement of the link extraction without regular-expression lookaround.
 

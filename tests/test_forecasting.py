@@ -45,7 +45,7 @@ def _direct_kpss(x):
     n = len(x)
     e = x - x.mean()
     s = np.cumsum(e)
-    lags = min(forecasting.KPSS_MAX_LAG, int(12 * (n / 100) ** 0.25))
+    lags = int(12 * (n / 100) ** 0.25)
     lrv = e @ e / n
     for k in range(1, lags + 1):
         lrv += 2 * (1 - k / (lags + 1)) * (e[k:] @ e[:-k]) / n
@@ -69,6 +69,12 @@ def test_kpss_matches_direct_computation(spark):
         assert got[k] == pytest.approx(want[k], rel=1e-9)
 
 
+def test_kpss_bandwidth_grows_with_long_histories(spark):
+    x = np.cumsum(np.random.default_rng(4).normal(size=70_000)) * 0.01
+    got = forecasting.kpss_statistic(_series(spark, x)).first()["kpss"]
+    assert got == pytest.approx(_direct_kpss(x), rel=1e-6)
+
+
 def test_recovers_ar_coefficients(spark):
     x = _ar_process(4000, 0.7, 5.0, seed=1)
     lagged = forecasting.with_lags(_series(spark, x), "r", forecasting.MAX_LAG)
