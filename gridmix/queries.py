@@ -525,6 +525,14 @@ def refresh_forecasts(spark: SparkSession, root: str, run_time: str = FORECAST_R
     )
 
 
+def model_orders(spark: SparkSession, root: str, run_time: str = FORECAST_RUN_TIME) -> DataFrame:
+    """Order, AIC and KPSS statistic of every area's model, as stored by a forecast refresh."""
+    folder = job_folder(spark, "model_orders")
+    supply, areas = _supply_and_areas(spark, root)
+    _forecast_jobs.refresh_forecasts(supply, areas, _t(spark, root, "holidays"), f"{folder}/log", run_time, f"{folder}/models")
+    return _forecast_jobs.model_orders(spark, f"{folder}/models")
+
+
 def refresh_all_areas(spark: SparkSession, root: str, run_time: str = RUN_TIME) -> DataFrame:
     """Full refresh of every area on copies of the stored history and forecast log."""
     folder = job_folder(spark, "refresh_all_areas")

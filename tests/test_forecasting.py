@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gridmix.plans.forecasts import model_orders
 from gridmix.operators import forecasting
 from gridmix.operators.supply import fill_gaps
 from tests.compare import spark_rows
@@ -191,3 +192,11 @@ def test_next_present_crosses_empty_buckets(spark):
         want = None if nxt is None else start + dt.timedelta(hours=nxt)
         assert got[float(h)]["_next"] == want
         assert got[float(h)]["_b"] == (None if nxt is None else float(nxt))
+
+
+def test_stored_orders_are_read_back_without_short_fits(spark, tmp_path):
+    models = [("long", 1, 2, 1, -12.5, 0.9), ("short", 0, 0, 0, None, 0.1), ("flat", 0, 0, 0, None, None)]
+    schema = "utility string, d int, p int, q int, aic double, kpss double"
+    spark.createDataFrame(models, schema).write.partitionBy("utility").parquet(f"{tmp_path}/models")
+    got = {row.utility: tuple(row)[1:] for row in model_orders(spark, f"{tmp_path}/models").collect()}
+    assert got == {"long": (2, 1, 1, -12.5, 0.9), "short": (None, 0, None, None, 0.1), "flat": (None, 0, None, None, None)}
