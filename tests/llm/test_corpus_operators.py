@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gridmix.llm import languages
 from gridmix.llm.boosting import fit_trees
 from gridmix.llm.components import connected_components
 from gridmix.llm.credentials import credential_report
@@ -224,3 +225,11 @@ def test_main_text_of_an_unseen_layout(spark):
     got = {r.page_id: (r.text, r.n_chars) for r in extract_main_text(pages, train_main_text(pages)).collect()}
     want = f"A & B\n{body[0]}\n{body[1]} {body[2]}"
     assert got[1] == (want, len(want)) and got[2] == got[3] == ("", 0)
+
+
+def test_weights_of_long_and_empty_texts_add_up_over_blocks():
+    draw, block = np.random.default_rng(1), languages.BLOCK_SLOTS
+    offsets = np.array([0, 0, 7, block, block, 3 * block + 5, 3 * block + 9, 3 * block + 9])
+    weights, slots = draw.random((50, 3)).astype(np.float32), draw.integers(0, 50, offsets[-1])
+    want = [weights[slots[a:b]].astype(float).sum(axis=0) for a, b in zip(offsets, offsets[1:])]
+    assert np.allclose(languages._row_sums(weights, slots, offsets), want, rtol=1e-4)
