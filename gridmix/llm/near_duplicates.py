@@ -7,8 +7,10 @@ of each (its prefix) shares a shingle.
 
 Large groups of copies do not turn into all pairs. Texts that share a prefix shingle
 are first compared with one of them, the pivot; what links joins that component.
-Only pairs whose components still differ are then compared one by one, after a
-length filter and a suffix filter. No bucket is capped.
+Only pairs whose components still differ are then compared one by one, after
+length, positional and suffix filters. The suffix filter is a parity sketch: every
+shingle flips one bit, so two sketches differ in at most as many bits as the sets
+differ in shingles. No bucket is capped.
 """
 
 from __future__ import annotations
@@ -33,8 +35,8 @@ SIMILAR, OF = 75, 100
 FREQUENT_SHARE = 0.001
 # Documents of one frequent shingle that are compared with the same pivot.
 PIVOT_GROUP = 5000
-# Shingles for each part of the hash range whose counts the suffix filter compares.
-PART_SHINGLES = 4
+# Bytes of the parity sketch that is compared while pairs are joined; it bounds sets of up to about 900 shingles.
+SHORT_SKETCH = 64
 # Up to so many ids of documents (16 MB) are sent to every task to pick texts; more are joined by shuffle.
 ID_LIMIT = 2_000_000
 
@@ -47,47 +49,51 @@ def _sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
             yield first + i, np.unique(shingle_hashes(hashes[bounds[i]:bounds[i + 1]], words))
 
 
-def _part_counts(own: np.ndarray) -> bytes:
-    """Shingles in each of equal parts of the hash range, at most 255 each; more parts for larger sets."""
-    bits = (len(own) // PART_SHINGLES).bit_length()
-    counts = np.bincount((own >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits) if bits else np.array([len(own)])
-    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+def _sketch(own: np.ndarray) -> np.ndarray:
+    """Parity sketch of a set: two to four bits for each shingle, and at least ``SHORT_SKETCH`` bytes."""
+    size = max(SHORT_SKETCH, 1 << (len(own) // 4).bit_length())
+    flips = np.bincount((own & np.uint64(8 * size - 1)).astype(np.int64), minlength=8 * size) & 1
+    return np.packbits(flips.astype(np.uint8), bitorder="little")
+
+
+def _folded(sketch: np.ndarray, size: int) -> np.ndarray:
+    """The same set's sketch in fewer bytes."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, size), axis=0)
 
 
 def _apart(a: bytes, b: bytes) -> int:
     """A lower bound for the number of shingles that only one of two sets has."""
-    x, y = np.frombuffer(a, np.uint8).astype(np.int64), np.frombuffer(b, np.uint8).astype(np.int64)
-    if len(x) != len(y):
-        x, y = (z.reshape(min(len(x), len(y)), -1).sum(axis=1) for z in (x, y))
-        if max(x.max(), y.max()) >= 255:
-            return 0
-    return int(np.abs(x - y).sum())
+    size = min(len(a), len(b))
+    return int(np.bitwise_count(_folded(np.frombuffer(a, np.uint8), size) ^ _folded(np.frombuffer(b, np.uint8), size)).sum())
 
 
 def _profile(frame: DataFrame, words: int, share: float) -> DataFrame:
-    """Rows of two kinds: a document's set (id, size, identity, part counts), and shingles frequent in a batch."""
+    """Rows of two kinds: a document's set (id, size, identity, sketches), and shingles frequent in a batch."""
+    names = ["id", "size", "key", "sketch", "short"]
 
     def run(batches):
         for batch in batches:
-            ids, sizes, keys, parts, sets = batch.column(0), [], [], [], []
+            ids, sizes, keys, sketches, short, sets = batch.column(0), [], [], [], [], []
             for _, own in _sets(batch.column(1), words):
                 sizes.append(len(own))
                 keys.append(int(set_hash(own)) if len(own) else 0)
-                parts.append(_part_counts(own))
+                sketch = _sketch(own)
+                sketches.append(sketch.tobytes())
+                short.append(_folded(sketch, SHORT_SKETCH).view(np.int64))
                 sets.append(own)
             n = len(sizes)
             if not n:
                 continue
-            yield pa.record_batch([ids, pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(parts, pa.binary())],
-                                  ["id", "size", "key", "parts"])
+            yield pa.record_batch([ids, pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(sketches, pa.binary()),
+                                   pa.array(short, pa.list_(pa.int64()))], names)
             shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
             often = counts >= max(2, share * n)
             if often.any():
-                yield pa.record_batch([pa.nulls(int(often.sum()), pa.int64()), pa.array(counts[often].astype(np.int64)),
-                                       pa.array(shingles[often].view(np.int64)), pa.nulls(int(often.sum()), pa.binary())],
-                                      ["id", "size", "key", "parts"])
+                n = int(often.sum())
+                yield pa.record_batch([pa.nulls(n, pa.int64()), pa.array(counts[often].astype(np.int64)), pa.array(shingles[often].view(np.int64)),
+                                       pa.nulls(n, pa.binary()), pa.nulls(n, pa.list_(pa.int64()))], names)
 
-    return frame.mapInArrow(run, "id long, size long, key long, parts binary")
+    return frame.mapInArrow(run, "id long, size long, key long, sketch binary, short array<long>")
 
 
 def _postings(frame: DataFrame, words: int, frequent: np.ndarray, counts: np.ndarray, similar: int, of: int) -> DataFrame:
@@ -127,8 +133,14 @@ def _may_match(a: str, b: str, similar: int, of: int) -> Column:
     return (of * F.least(size_a, size_b) >= similar * F.greatest(size_a, size_b)) & ((of + similar) * common >= similar * (size_a + size_b))
 
 
+def _may_be_near(a: str, b: str, size_a: str, size_b: str, similar: int, of: int) -> Column:
+    """The suffix filter on short sketches, for use in a join."""
+    apart = sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SHORT_SKETCH // 8)), F.lit(0))
+    return apart * (of + similar) <= (of - similar) * (F.col(size_a) + F.col(size_b))
+
+
 def _suffix_filter(pairs: DataFrame, sets: DataFrame, similar: int, of: int) -> DataFrame:
-    """Drop pairs whose shingle counts over the parts of the hash range differ too much."""
+    """Drop pairs whose sketches differ in more bits than similar sets can differ in shingles."""
 
     def run(batches):
         for batch in batches:
@@ -137,8 +149,8 @@ def _suffix_filter(pairs: DataFrame, sets: DataFrame, similar: int, of: int) ->
             yield pa.record_batch([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     for x in "ab":
-        pairs = pairs.join(sets.select(F.col("node").alias(x), F.col("size").alias(f"size_{x}"), F.col("parts").alias(f"parts_{x}")), x)
-    return pairs.select("a", "b", "size_a", "parts_a", "size_b", "parts_b").mapInArrow(run, "a long, b long")
+        pairs = pairs.join(sets.select(F.col("node").alias(x), F.col("size").alias(f"size_{x}"), F.col("sketch").alias(f"sketch_{x}")), x)
+    return pairs.select("a", "b", "size_a", "sketch_a", "size_b", "sketch_b").mapInArrow(run, "a long, b long")
 
 
 def _verified(pairs: DataFrame, frame: DataFrame, words: int, similar: int, of: int) -> DataFrame:
@@ -173,10 +185,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     frame = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     profile = stored(_profile(frame, words, FREQUENT_SHARE), "shingle-sets")
-    every = profile.where("parts is not null")
+    every = profile.where("sketch is not null")
 
     least = FREQUENT_SHARE * every.count()
-    often = (profile.where("parts is null").groupBy("key").agg(F.sum("size").alias("n")).where(F.col("n") >= least)
+    often = (profile.where("sketch is null").groupBy("key").agg(F.sum("size").alias("n")).where(F.col("n") >= least)
              .toPandas())
     order = np.argsort(often["key"].to_numpy(np.int64).view(np.uint64))
     frequent, counts = often["key"].to_numpy(np.int64).view(np.uint64)[order], often["n"].to_numpy(np.int64)[order]
@@ -184,7 +196,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # Texts with the same set are one node: the smallest of their ids.
     sets = every.where("size > 0 and id is not null").select("id", "key", "size")
     nodes = stored(sets.join(sets.groupBy("key", "size").agg(F.min("id").alias("node")), ["key", "size"]).select("id", "node"), "set-nodes")
-    about = every.select(F.col("id").alias("node"), "size", "parts").dropDuplicates(["node"])
+    about = every.select(F.col("id").alias("node"), "size", "sketch").dropDuplicates(["node"])
 
     bucket = Window.partitionBy("shingle", "salt").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     shared = (_postings(frame.where("id is not null"), words, frequent, counts, similar, of)
@@ -206,11 +218,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     found = connected_components(links)
     apart = members.select("shingle", "a", "at").distinct().join(found.withColumnRenamed("node", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
     split = apart.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    apart = stored(apart.join(split, "shingle", "left_semi"), "split-shingles")
-    rest = (apart.select("shingle", "a", F.col("at").alias("x"), F.col("component").alias("group_a"))
-            .join(apart.select("shingle", F.col("a").alias("b"), F.col("at").alias("y"), F.col("component").alias("group_b")), "shingle")
-            .where("a > b and group_a <> group_b").where(_may_match("x", "y", similar, of)).select("a", "b").distinct()
-            .join(star, ["a", "b"], "left_anti"))
+    short = every.select(F.col("id").alias("a"), "size", "short").dropDuplicates(["a"])
+    apart = stored(apart.join(split, "shingle", "left_semi").join(short, "a"), "split-shingles")
+    x, y = (apart.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("a", "at", "component", "size", "short"))) for side in "xy")
+    rest = (x.join(y, "shingle").where("a_x > a_y and component_x <> component_y")
+            .where(_may_match("at_x", "at_y", similar, of) & _may_be_near("short_x", "short_y", "size_x", "size_y", similar, of))
+            .select(F.col("a_x").alias("a"), F.col("a_y").alias("b")).distinct().join(star, ["a", "b"], "left_anti"))
     rest = stored(_suffix_filter(rest, about, similar, of), "single-pairs")
     links = links.union(_verified(rest, frame, words, similar, of))
 

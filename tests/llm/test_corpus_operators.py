@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import itertools
 import json
 import math
 import os
@@ -24,7 +25,7 @@ from gridmix.llm.languages import code_words, predict_languages, train_languages
 from gridmix.llm.licences import licence_labels
 from gridmix.llm.main_text import extract_main_text, train_main_text
 from gridmix.llm.mixing import mix_sources, mixed_documents
-from gridmix.llm.near_duplicates import near_duplicate_groups
+from gridmix.llm.near_duplicates import _apart, _sketch, near_duplicate_groups
 from gridmix.llm.token_files import TokenFile, read_token_files, write_token_files
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, id long, n long, key string"
@@ -78,6 +79,35 @@ def test_near_duplicate_groups_equal_all_pairs(docs, texts):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_heavily_edited_copies_keep_their_links(spark):
+    """Made-up copies of one text, each with its own edits: many link only with some of the others."""
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(120)]
+    rows = []
+    for i in range(150):
+        words = list(base)
+        for at in rng.sample(range(120), rng.randint(0, 7)):
+            words[at] = f"x{rng.randint(0, 40)}"
+        rows.append((i, " ".join(words)))
+    found = {r["id"]: r["component_id"] for r in near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(116)} for _, t in rows]
+    group = list(range(150))
+    for a, b in itertools.combinations(range(150), 2):
+        if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    assert found == dict(enumerate(group))
+    assert len(set(group)) > 1
+
+
+def test_sketches_never_overstate_a_difference():
+    rng = np.random.default_rng(3)
+    for n, m in ((0, 3), (40, 45), (900, 1000), (3000, 700)):
+        a, b = (np.unique(rng.integers(0, 4000, k).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) for k in (n, m))
+        assert 0 < _apart(_sketch(a).tobytes(), _sketch(b).tobytes()) <= len(np.setxor1d(a, b))
+        assert _apart(_sketch(a).tobytes(), _sketch(a).tobytes()) == 0
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
