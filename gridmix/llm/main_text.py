@@ -12,6 +12,7 @@ from __future__ import annotations
 import html as markup
 import random
 import re
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import numpy as np
@@ -37,6 +38,7 @@ HINTS = {
     "article": "article main content post entry story body text page",
 }
 HINT_OF = {word: i for i, words in enumerate(HINTS.values()) for word in words.split()}
+GROUP_CHARS = 500_000
 PRACTICE_PAGES, SAMPLE_PAGES, SAMPLE_CHARS = 500, 300, 60_000
 
 
@@ -135,16 +137,14 @@ def block_features(tree: PageTree) -> tuple[np.ndarray, np.ndarray]:
         chars / (chars[np.maximum(parent, 0)] + 1), paras / blocks, lis / blocks, paragraphs, heading, np.array(tree.hints), around]), own
 
 
-def kept_blocks(tree: PageTree, model: BoostedTrees) -> np.ndarray:
+def kept_blocks(parent: list[int], own: np.ndarray, log_odds: np.ndarray) -> list[bool]:
     """Which block elements belong to the article, decided for whole subtrees from the top."""
-    features, own = block_features(tree)
-    gain = np.clip(model.log_odds(features), -4, 4) * (0.2 + np.log1p(own))
-    n, parent = len(gain), tree.parents
-    whole, split = gain.copy(), np.abs(gain) * (own > 0) - 0.5
+    gains = np.clip(log_odds, -4, 4) * (0.2 + np.log1p(own))
+    gain, whole, split, n = gains.tolist(), gains.tolist(), (np.abs(gains) * (own > 0) - 0.5).tolist(), len(gains)
     for i in range(n - 1, 0, -1):
         whole[parent[i]] += whole[i]
         split[parent[i]] += max(abs(whole[i]), split[i])
-    kept, decided = np.zeros(n, bool), np.zeros(n, bool)
+    kept, decided = [False] * n, [False] * n
     for i in range(n):
         if i and decided[parent[i]]:
             kept[i], decided[i] = kept[parent[i]], True
@@ -154,16 +154,35 @@ def kept_blocks(tree: PageTree, model: BoostedTrees) -> np.ndarray:
     return kept
 
 
-def main_text(page: str, model: BoostedTrees) -> str:
+def _article(tree: PageTree, kept: list[bool]) -> str:
     """Text of the kept blocks in page order, one line for each, white space reduced to single spaces."""
-    tree = PageTree(page)
-    kept, lines = kept_blocks(tree, model), {}
+    lines = {}
     for at, block, text in tree.texts:
         if kept[at]:
             lines.setdefault(block, []).append(text)
     return "\n".join(line for line in (" ".join("".join(x).split()) for x in lines.values()) if line)
 
 
+def main_texts(pages: Iterable[str | None], model: BoostedTrees) -> Iterator[str]:
+    """Main text of each page. The trees judge the blocks of about ``GROUP_CHARS`` of pages at once."""
+    group, chars = [], 0
+    for page in pages:
+        group.append(PageTree(page or ""))
+        chars += len(page or "")
+        if chars >= GROUP_CHARS:
+            yield from _judged(group, model)
+            group, chars = [], 0
+    if group:
+        yield from _judged(group, model)
+
+
+def _judged(trees: list[PageTree], model: BoostedTrees) -> Iterator[str]:
+    features, own = zip(*map(block_features, trees))
+    log_odds = np.split(model.log_odds(np.concatenate(features)), np.cumsum([len(x) for x in own])[:-1])
+    for tree, chars, odds in zip(trees, own, log_odds):
+        yield _article(tree, kept_blocks(tree.parents, chars, odds))
+
+
 def _practice_page(draw: random.Random, long: list[str], short: list[str]) -> str:
     """A page of known make-up from given pieces of text, in one of many layouts."""
     def piece(words, n):
@@ -222,7 +241,7 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            texts = [main_text(page.as_py() or "", model) for page in batch.column(2)]
+            texts = list(main_texts((page.as_py() for page in batch.column(2)), model))
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
     return pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html").mapInArrow(run, "page_id long, url string, text string, n_chars long")
