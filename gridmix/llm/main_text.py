@@ -223,8 +223,14 @@ def train_main_text(pages: DataFrame) -> BoostedTrees:
 
     The sample has at most ``SAMPLE_PAGES`` pages of at most ``SAMPLE_CHARS`` characters,
     chosen by hash. Its pieces of text are set into layouts whose parts are known.
+    Only pages in the lowest part of the hash range, a few times the sample, are sorted,
+    so what tasks send for it does not grow with the table.
     """
-    sample = pages.where(F.length("html") <= SAMPLE_CHARS).select("html").orderBy(F.xxhash64("html")).limit(SAMPLE_PAGES).collect()
+    chance = F.xxhash64("page_id", "html")
+    # The factor is just under 2**64, so that the bound fits a long.
+    lowest = min(1.0, 4 * SAMPLE_PAGES / max(1, pages.count()))
+    sample = (pages.where(F.length("html") <= SAMPLE_CHARS).where(chance <= int((lowest - 0.5) * (2**64 - 2048)))
+              .select("html").orderBy(chance).limit(SAMPLE_PAGES).collect())
     pieces = sorted({" ".join(text.split()) for row in sample for _, _, text in PageTree(row.html).texts} - {""})
     long, short = [x for x in pieces if len(x) > 80] or ["A sentence, long enough to stand for a paragraph of running text in an article, with stops."], [x for x in pieces if len(x) <= 80] or ["Home"]
     draw, rows, labels = random.Random(5), [], []
