@@ -544,30 +544,31 @@ def refresh_all_areas(spark: SparkSession, root: str, run_time: str = RUN_TIME)
 
 
 # ---- streaming ---------------------------------------------------------------
+# ``job`` is the folder of an earlier run to continue from; without it a run starts anew in its own folder.
 
-def stream_hourly_intensity(spark: SparkSession, root: str) -> DataFrame:
+def stream_hourly_intensity(spark: SparkSession, root: str, job: str | None = None) -> DataFrame:
     """Current intensity per area and hour, maintained by a stream over the supply table."""
     return _stream_supply.stream_hourly_intensity(
-        spark, root, "supply_hourly.parquet", _t(spark, root, "grid_areas"), job_folder(spark, "stream_intensity")
+        spark, root, "supply_hourly.parquet", _t(spark, root, "grid_areas"), job or job_folder(spark, "stream_intensity")
     )
 
 
-def stream_average_day(spark: SparkSession, root: str) -> DataFrame:
+def stream_average_day(spark: SparkSession, root: str, job: str | None = None) -> DataFrame:
     """Average day per area, maintained by a stream over the supply table."""
     return _stream_supply.stream_average_day(
-        spark, root, "supply_hourly.parquet", _t(spark, root, "grid_areas"), job_folder(spark, "stream_average_day")
+        spark, root, "supply_hourly.parquet", _t(spark, root, "grid_areas"), job or job_folder(spark, "stream_average_day")
     )
 
 
-def stream_latest_forecast(spark: SparkSession, root: str) -> DataFrame:
+def stream_latest_forecast(spark: SparkSession, root: str, job: str | None = None) -> DataFrame:
     """Newest forecast per area and hour, maintained by a stream over the forecast log."""
     return _stream_forecasts.stream_latest_forecast(
-        spark, root, "forecast_log.parquet", job_folder(spark, "stream_latest_forecast")
+        spark, root, "forecast_log.parquet", job or job_folder(spark, "stream_latest_forecast")
     )
 
 
-def stream_file_ingest(spark: SparkSession, root: str) -> DataFrame:
+def stream_file_ingest(spark: SparkSession, root: str, job: str | None = None) -> DataFrame:
     """Loaded rows of each path's newest fetch, maintained by a stream over landed files."""
     return _stream_files.stream_file_ingest(
-        spark, root, "landed_files.parquet", _t(spark, root, "grid_areas"), job_folder(spark, "stream_file_ingest")
+        spark, root, "landed_files.parquet", _t(spark, root, "grid_areas"), job or job_folder(spark, "stream_file_ingest")
     )

@@ -4,14 +4,16 @@ Each streaming job keeps its state in the query checkpoint and, in
 ``foreachBatch``, writes the keys the micro-batch changed — with their new
 cumulative values — to ``changes/batch_id=N``. Rewriting a batch's partition
 is idempotent, so a batch replayed after a stop leaves the same files; the
-current table is the latest change of every key and is materialised into
-``current`` after a run. Nothing is ever rewritten in place.
+current table is the latest change of every key and is written to a new
+folder below ``current`` after each run, so readers of an earlier one keep it.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -71,15 +73,16 @@ def latest_changes(spark: SparkSession, paths: StreamPaths, keys: list[str], sch
     with_batch = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
     try:
         changes = spark.read.schema(with_batch).parquet(paths.changes)
-    except Exception as exc:  # no batch has written yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)  # no batch has written yet
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return changes.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r", "batch_id")
 
 
 def materialise(df: DataFrame, paths: StreamPaths) -> DataFrame:
-    """Writes the resolved table to ``current`` and reads it back."""
-    df.write.mode("overwrite").parquet(paths.current)
-    return df.sparkSession.read.parquet(paths.current)
+    """Writes the resolved table to a new folder below ``current`` and reads it back."""
+    path = f"{paths.current}/{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -22,7 +22,7 @@ from gridmix.functions.joins import small_dimension
 from gridmix.schemas import SUPPLY_VALUES
 from gridmix.sources.landed import csv_lines, workbook_rows
 from gridmix.sources.layouts import LAYOUTS, attach_column_maps, load_layout, strict_violations
-from gridmix.streaming.common import StreamPaths, file_stream
+from gridmix.streaming.common import StreamPaths, file_stream, materialise
 
 LANDED_SCHEMA = StructType([
     StructField("file_id", LongType()), StructField("utility", StringType()), StructField("path", StringType()),
@@ -101,6 +101,4 @@ def stream_file_ingest(spark: SparkSession, source_dir: str, pattern: str, grid_
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    result = resolve_rows(spark, paths)
-    result.write.mode("overwrite").parquet(paths.current)
-    return spark.read.parquet(paths.current)
+    return materialise(resolve_rows(spark, paths), paths)

@@ -100,3 +100,12 @@ def test_file_ingest_newer_fetch_replaces_older(spark, scratch, sf001):
         if r["path"] not in newest or k > newest[r["path"]][0]:
             newest[r["path"]] = (k, r["file_id"])
     assert all(r["file_id"] == newest[r["path"]][1] for r in got)
+
+
+def test_a_query_continues_in_its_job_folder(spark, scratch):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    first = q.stream_average_day(spark, root, f"{scratch}/job")
+    rows, batches = spark_rows(first), sorted(os.listdir(f"{scratch}/job/changes"))
+    again = q.stream_average_day(spark, root, f"{scratch}/job")
+    assert sorted(os.listdir(f"{scratch}/job/changes")) == batches
+    assert sorted(map(str, spark_rows(again))) == sorted(map(str, rows)) == sorted(map(str, spark_rows(first)))
