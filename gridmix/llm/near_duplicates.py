@@ -100,13 +100,15 @@ def _postings(frame: DataFrame, words: int, frequent: np.ndarray, counts: np.nda
     """One row for each shingle of each document's prefix, frequent shingles last in order.
 
     ``at`` holds the number of shingles before it in the document's order (upper half)
-    and after it (lower half).
+    and after it (lower half). The documents of a very frequent shingle are dealt over
+    ``salt`` 1, 2 and so on; every other shingle has salt 0 alone.
     """
-    salts = np.maximum(1, counts // PIVOT_GROUP)
+    salts = np.maximum(1, counts // PIVOT_GROUP).astype(np.uint64)
 
     def run(batches):
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
+            chance = ids.astype(np.int64).view(np.uint64) * np.uint64(2654435761) >> np.uint64(7)
             out = []
             for row, own in _sets(batch.column(1), words):
                 if not len(own):
@@ -115,7 +117,8 @@ def _postings(frame: DataFrame, words: int, frequent: np.ndarray, counts: np.nda
                 known = frequent[at] == own if len(frequent) else np.zeros(len(own), bool)
                 rank = np.where(known, counts[at] if len(frequent) else 0, 0)
                 keep = np.argsort(rank, kind="stable")[:len(own) - -(-similar * len(own) // of) + 1]
-                salt = np.where(known[keep], (int(ids[row]) * 2654435761 >> 7) % salts[at[keep]] if len(frequent) else 0, 0)
+                groups = np.where(known[keep], salts[at[keep]] if len(frequent) else 1, 1).astype(np.uint64)
+                salt = np.where(groups > 1, chance[row] % groups + np.uint64(1), 0)
                 place = np.arange(len(keep))
                 out.append((own[keep].view(np.int64), np.full(len(keep), ids[row]), salt, place << 32 | len(own) - 1 - place))
             if out:
@@ -198,6 +201,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     nodes = stored(sets.join(sets.groupBy("key", "size").agg(F.min("id").alias("node")), ["key", "size"]).select("id", "node"), "set-nodes")
     about = every.select(F.col("id").alias("node"), "size", "sketch").dropDuplicates(["node"])
 
+    # A document alone with a shingle has no partner; one alone in its salt may have some in the others.
     bucket = Window.partitionBy("shingle", "salt").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     shared = (_postings(frame.where("id is not null"), words, frequent, counts, similar, of)
               .select("shingle", "id", "salt", "at", F.first("id").over(bucket).alias("pivot"), F.first("at").over(bucket).alias("pivot_at"),

@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridmix.llm import languages
+from gridmix.llm import languages, near_duplicates
 from gridmix.llm.boosting import fit_trees
 from gridmix.llm.components import connected_components
 from gridmix.llm.credentials import credential_report
@@ -100,6 +100,23 @@ def test_heavily_edited_copies_keep_their_links(spark):
     assert len(set(group)) > 1
 
 
+def test_pages_alone_in_their_part_of_a_frequent_shingle_keep_their_links(spark, monkeypatch):
+    """Made-up notices, each on two short pages with different dates and within longer pages that resemble none."""
+    monkeypatch.setattr(near_duplicates, "PIVOT_GROUP", 4)
+    draw, rows, want, first = random.Random(8), [], {}, 1 << 60
+    for _ in range(12):
+        notice = " ".join(f"n{draw.randrange(10**9)}" for _ in range(40))
+        short = draw.sample(range(first, first + 1000), 2)
+        rows += [(i, f"{notice} {i}") for i in short]
+        want |= dict.fromkeys(short, min(short))
+        for i in range(first + 1000, first + 1008):
+            rows.append((i, notice + "".join(f" l{draw.randrange(10**9)}" for _ in range(300))))
+            want[i] = i
+        first += 2000
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["id"]: r["component_id"] for r in found} == want
+
+
 def test_sketches_never_overstate_a_difference():
     rng = np.random.default_rng(3)
     for n, m in ((0, 3), (40, 45), (900, 1000), (3000, 700)):
