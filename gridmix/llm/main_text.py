@@ -24,7 +24,8 @@ from gridmix.llm.boosting import BoostedTrees, fit_trees
 
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-SILENT = frozenset("head script style template noscript svg iframe object select textarea button".split())
+SILENT = frozenset("head title script style template noscript svg iframe object select textarea button".split())
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 CLOSED_BY_SAME = frozenset("p li dt dd tr td th option".split())
 # Words in tags, classes, ids and roles that tell what a block is for.
 HINTS = {
@@ -46,7 +47,8 @@ class PageTree(HTMLParser):
     """Block elements of a page in order, with the text that stands directly in each.
 
     ``texts`` holds (element, block number, text); a new number starts wherever a block
-    element opens or closes. Unclosed tags end with their parent.
+    element opens or closes. Unclosed tags end with their parent, an unclosed head where
+    something begins that cannot stand in it.
     """
 
     def __init__(self, page: str):
@@ -58,6 +60,12 @@ class PageTree(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag, attrs):
+        if tag == "body":
+            for name in ("title", "head"):
+                if any(name == t for t, _ in self.open):
+                    self._close(name)
+        elif self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self._close("head")
         if tag in CLOSED_BY_SAME or tag not in INLINE:
             self._end_implied(tag)
         if tag in INLINE:
@@ -104,6 +112,8 @@ class PageTree(HTMLParser):
             self._close(tag)
 
     def handle_data(self, data):
+        if self.open[-1][0] == "head" and data.strip():
+            self._close("head")
         if not self.silent:
             at = self.open[-1][1]
             self.texts.append((at, self.block, data))

@@ -280,3 +280,16 @@ def test_weights_of_long_and_empty_texts_add_up_over_blocks():
     weights, slots = draw.random((50, 3)).astype(np.float32), draw.integers(0, 50, offsets[-1])
     want = [weights[slots[a:b]].astype(float).sum(axis=0) for a, b in zip(offsets, offsets[1:])]
     assert np.allclose(languages._row_sums(weights, slots, offsets), want, rtol=1e-4)
+
+
+def test_main_text_of_pages_that_leave_out_the_end_of_the_head(spark):
+    draw = random.Random(6)
+    body = "".join(f"<p>{_text(draw, 30)}.</p>" for _ in range(3))
+    head, article = '<html><head><meta charset="utf-8"><title>A title</title><style>p {}</style>', f'<div class="post-content">{body}</div>'
+    rows = [f"{head}</head><body>{article}", f"{head}<body>{article}", f"{head}</head>{article}", f"{head}{article}",
+            f"{head}</head>Some words<title>Late</title>{article}", f"{head}Some words<title>Late</title>{article}"]
+    pages = spark.createDataFrame([(i, "u", page) for i, page in enumerate(rows)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in extract_main_text(pages, train_main_text(pages)).collect()}
+    want = "\n".join(re.findall("<p>(.*?)</p>", body))
+    assert got[0] == got[1] == got[2] == got[3] == want
+    assert got[4] == got[5] and want in got[5] and "Late" not in got[5]
