@@ -4,11 +4,14 @@ Hashes of all word pairs of a text are joined with those of known notices. A mat
 text position p and notice position q votes for diagonal p - q: a notice that stands
 in the text word for word puts all its votes on one diagonal, one with a word added
 or left out on neighbouring diagonals, which are merged. Spans with enough votes are
-compared with the notice's words.
+compared with the notice's words. The words that tell a licence from its relatives,
+such as its version, must stand there exactly.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,27 +25,38 @@ PHRASES = {
     "gpl": "general public license",
     "reserved": "all rights reserved",
 }
-# Usual notices, with the words that may differ between copies.
+# Usual notices. Copies may differ in some words, but not in those in square brackets.
 NOTICES = [
     ("mit", "released under the MIT License"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("gpl-3.0", "licensed under the GNU General Public License, version 3"),
-    ("lgpl", "under the terms of the GNU Lesser General Public License"),
-    ("mpl-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
+    *((f"apache-{v}", f"Licensed under the [Apache License], [Version {v}]") for v in ("1.0", "1.1", "2.0")),
+    *((f"gpl-{v}.0", f"licensed under the [GNU General Public License], [version {v}]") for v in (1, 2, 3)),
+    ("agpl-3.0", "licensed under the [GNU Affero General Public License], [version 3]"),
+    ("agpl", "under the terms of the [GNU Affero General Public License]"),
+    ("lgpl-2.1", "licensed under the [GNU Lesser General Public License], [version 2.1]"),
+    ("lgpl-3.0", "licensed under the [GNU Lesser General Public License], [version 3]"),
+    ("lgpl", "under the terms of the [GNU Lesser General Public License]"),
+    ("lgpl", "under the terms of the [GNU Library General Public License]"),
+    *((f"mpl-{v}", f"subject to the terms of the [Mozilla Public License], v. [{v}]") for v in ("1.0", "1.1", "2.0")),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-sa-4.0", "Licensed under CC BY-SA 4.0"),
-    ("cc0", "dedicated to the public domain under CC0 1.0 Universal"),
+    *((f"cc-{kind.lower()}-{v}", f"Licensed under [CC {kind} {v}]")
+      for kind in ("BY", "BY-NC", "BY-SA", "BY-ND", "BY-NC-SA", "BY-NC-ND") for v in ("1.0", "2.0", "2.5", "3.0", "4.0")),
+    ("cc0", "dedicated to the public domain under [CC0 1.0] Universal"),
 ]
 MERGE_WORDS = 2
 LEAST_SHARE = 0.88
 
 
+def _line(words):
+    """Words as one string with a space around each, to find phrases in."""
+    return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+
+
 def _templates(spark: SparkSession) -> DataFrame:
-    rows = [(i, label, text, exact) for i, (label, text, exact) in enumerate(
+    rows = [(i, label, text, exact, re.findall(r"\[(.+?)\]", text)) for i, (label, text, exact) in enumerate(
         [(k, v, True) for k, v in PHRASES.items()] + [(k, v, False) for k, v in NOTICES])]
-    return spark.createDataFrame(rows, "template int, label string, text string, exact boolean").withColumn("words", terms(F.col("text"))).drop("text")
+    known = spark.createDataFrame(rows, "template int, label string, text string, exact boolean, fixed array<string>")
+    return known.withColumn("words", terms(F.col("text"))).withColumn("fixed", F.transform("fixed", lambda x: _line(terms(x)))).drop("text")
 
 
 def _pairs(words):
@@ -76,7 +90,8 @@ def licence_spans(docs: DataFrame) -> DataFrame:
     share = F.size(F.array_intersect("words", "span")) / F.size(F.array_distinct("words"))
     return (likely.join(texts, "doc_id").join(F.broadcast(templates), "template").withColumn("span", span)
             .withColumn("share", F.when(F.col("exact"), (F.col("span") == F.col("words")).cast("double")).otherwise(share))
-            .where(F.col("share") >= LEAST_SHARE).select("doc_id", "label", "exact", "start", "share"))
+            .where(F.col("share") >= LEAST_SHARE).withColumn("line", _line(F.col("span"))).where(F.forall("fixed", lambda x: F.col("line").contains(x)))
+            .select("doc_id", "label", "exact", "start", "share"))
 
 
 def licence_labels(docs: DataFrame) -> DataFrame:

@@ -293,3 +293,22 @@ def test_main_text_of_pages_that_leave_out_the_end_of_the_head(spark):
     want = "\n".join(re.findall("<p>(.*?)</p>", body))
     assert got[0] == got[1] == got[2] == got[3] == want
     assert got[4] == got[5] and want in got[5] and "Late" not in got[5]
+
+
+def test_related_licences_are_told_apart(spark):
+    notices = {
+        "licensed under the GNU General Public License, version 2": "gpl,gpl-2.0",
+        "is licensed under the GNU General Public License (GPL), version 3.": "gpl,gpl-3.0",
+        "licensed under the GNU General Public License, version 9": "gpl",
+        "licensed under the GNU Affero General Public License, version 3": "agpl-3.0,gpl",
+        "licensed under the GNU Lesser General Public License, version 2.1": "gpl,lgpl-2.1",
+        "under the terms of the GNU General Public License": "gpl",
+        "under the terms of the GNU Lesser General Public License": "gpl,lgpl",
+        "Licensed under the Apache License, Version 1.1": "apache-1.1",
+        "Licensed under CC BY-NC 4.0": "cc-by,cc-by-nc-4.0",
+        "Licensed under CC BY-NC-SA 4.0": "cc-by,cc-by-nc-sa-4.0",
+        "Licensed under CC BY-SA 3.0": "cc-by,cc-by-sa-3.0",
+        "subject to the terms of the Mozilla Public License, v. 1.1": "mpl-1.1",
+    }
+    found = licence_labels(spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.labels for r in found} == dict(enumerate(notices.values()))
