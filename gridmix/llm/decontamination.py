@@ -1,16 +1,19 @@
 """Benchmark decontamination with a positional inverted index.
 
-The corpus is indexed by the terms that identify benchmark passages: the rarest term
-of each window of consecutive benchmark words. A posting holds a term's document and
-position with the words around it, so the lists of the window's other terms, shifted
-by their offsets, are intersected at the posting itself. Everything is SQL
+The corpus is indexed by the terms that identify benchmark passages: the rarest terms
+of each window of consecutive benchmark words, one more than a near match may lack. A
+posting holds a term's document and position with the words around it, so the window's
+other terms are looked for at the posting itself. Everything is SQL
 expressions; the corpus is read, split into words and joined with the small
 benchmark side in one stage without a shuffle of texts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmix.functions.joins import small_dimension
@@ -30,15 +33,33 @@ def benchmark_windows(items: DataFrame, window: int = WINDOW_WORDS, id_col: str
             .select("item_id", F.slice("all", F.col("start"), window).alias("words")).distinct())
 
 
-def _anchored(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """Each window with its rarest term in the corpus and that term's offset in the window."""
+def _sketch(words: str, places: Iterable[int | Column]) -> Column:
+    """The words at some places of an array as a sketch: each sets one of 64 bits."""
+    found = (F.get(words, F.lit(place) if isinstance(place, int) else place) for place in places)
+    return reduce(Column.bitwiseOR, (
+        F.when(word.isNotNull(), F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(word).bitwiseAND(63).cast("int")))
+        .otherwise(F.lit(0).cast("long")) for word in found))
+
+
+def _anchored(docs: DataFrame, windows: DataFrame, window: int, near_share: float) -> DataFrame:
+    """Each window with its rarest terms in the corpus (``rank`` from 0) and their offsets in the window.
+
+    A near match may lack ``spare`` of the window's terms. One term more than that is
+    ranked, so at least one of them stands in every near match. Terms that the corpus
+    lacks are the rarest and use up ranks, but have no row.
+    """
     vocabulary = small_dimension(windows.select(F.explode("words").alias("term")).distinct())
     counts = (docs.select(F.explode_outer(terms(F.col("text"))).alias("term")).join(vocabulary, "term")
               .groupBy("term").agg(F.count("*").alias("n")))
-    placed = windows.select("item_id", "words", F.posexplode("words").alias("offset", "term"))
-    rarest = (placed.join(counts, "term", "left")
-              .groupBy("item_id", "words").agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "offset", "term")).alias("rarest")))
-    return rarest.where("rarest.n > 0").select("item_id", "words", "rarest.offset", "rarest.term")
+    placed = windows.select("item_id", "words", F.explode(F.array_distinct("words")).alias("term"))
+    offset = (F.array_position("words", F.col("term")) - 1).cast("int")
+    ranked = (placed.join(counts, "term", "left").groupBy("item_id", "words")
+              .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), offset.alias("offset"), "term"))).alias("ranked")))
+    spare = F.greatest(F.size("ranked") - F.ceil(near_share * F.size("ranked")), F.lit(0)).cast("int")
+    ranked = ranked.select("item_id", "words", "ranked", spare.alias("spare"), _sketch("words", range(window)).alias("sketch"),
+                           F.monotonically_increasing_id().alias("window"))
+    return (ranked.select("item_id", "words", "spare", "sketch", "window", F.posexplode(F.slice("ranked", F.lit(1), F.col("spare") + 1)).alias("rank", "anchor"))
+            .where("anchor.n > 0").select("item_id", "words", "spare", "sketch", "window", "rank", "anchor.offset", "anchor.term"))
 
 
 def passage_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, near_share: float = NEAR_SHARE) -> DataFrame:
@@ -46,23 +67,30 @@ def passage_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORD
 
     Returns ``doc_id``, ``item_id``, ``start`` (word position from 0), ``length`` and
     ``exact``: true for the phrase itself, false for a place with at least
-    ``near_share`` of its words around the rarest one in any order. Texts or items
-    that are NULL or have no words match nothing.
+    ``near_share`` of its words around one of the rarest in any order. A place found
+    from several of them counts once. Texts or items that are NULL or have no words
+    match nothing.
     """
-    anchored = stored(_anchored(docs, benchmark_windows(items, window)), "benchmark-anchors")
+    anchored = stored(_anchored(docs, benchmark_windows(items, window), window, near_share), "benchmark-anchors")
     wanted = small_dimension(anchored.select("term").distinct())
     split = docs.select("doc_id", terms(F.col("text")).alias("all"))
     first = F.greatest(F.col("pos") - window + 2, F.lit(1))
-    postings = stored(split.select("doc_id", "all", F.posexplode_outer("all").alias("pos", "term")).join(wanted, "term")
-                      .select("term", "doc_id", "pos", (F.col("pos") + 1 - first).alias("left"),
-                              F.slice("all", first, 2 * window - 1).alias("around")), "term-postings")
+    postings = (split.select("doc_id", "all", F.posexplode_outer("all").alias("pos", "term")).join(wanted, "term")
+                .select("term", "doc_id", "pos", (F.col("pos") + 1 - first).alias("left"),
+                        F.slice("all", first, 2 * window - 1).alias("around"),
+                        _sketch("all", (F.col("pos") + i for i in range(1 - window, window))).alias("sketch_around")))
     found = postings.join(small_dimension(anchored), "term")
     length = F.size("words")
-    phrase = (F.col("left") >= F.col("offset")) & (
+    # Every bit that only the window's sketch has stands for a missing term.
+    likely = F.bit_count(F.col("sketch").bitwiseAND(F.bitwise_not("sketch_around"))) <= F.col("spare")
+    phrase = (F.col("rank") == 0) & (F.col("left") >= F.col("offset")) & (
         F.slice("around", F.greatest(F.col("left") - F.col("offset") + 1, F.lit(1)), length) == F.col("words"))
     near = F.size(F.array_intersect("words", "around")) >= near_share * F.size(F.array_distinct("words"))
-    return (found.where(phrase | near)
-            .select("doc_id", "item_id", (F.col("pos") - F.col("offset")).alias("start"), length.alias("length"), phrase.alias("exact")))
+    places = found.where(likely & (phrase | near)).select(
+        "doc_id", "item_id", "window", "rank", (F.col("pos") - F.col("offset")).alias("start"), length.alias("length"), phrase.alias("exact"))
+    # Words added or left out between two anchors shift the start that each of them gives.
+    same = Window.partitionBy("doc_id", "window").orderBy("start").rangeBetween(-(window // 2), window // 2)
+    return places.withColumn("first", F.min("rank").over(same)).where("rank = first").select("doc_id", "item_id", "start", "length", "exact")
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:

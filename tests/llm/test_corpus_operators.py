@@ -312,3 +312,17 @@ def test_related_licences_are_told_apart(spark):
     }
     found = licence_labels(spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")).collect()
     assert {r.doc_id: r.labels for r in found} == dict(enumerate(notices.values()))
+
+
+def test_near_passages_may_lack_any_of_their_words(spark):
+    passage = [f"p{i}" for i in range(10)]
+
+    def lacking(places):
+        return " ".join(["before"] * 12 + [f"other{i}" if i in places else w for i, w in enumerate(passage)] + ["after"] * 12)
+
+    cases = [((), 10, 0), *((x, 0, 1) for n in (1, 2) for x in itertools.combinations(range(10), n)), *((x, 0, 0) for x in itertools.combinations(range(10), 3))]
+    rows = [(i, lacking(places)) for i, (places, _, _) in enumerate(cases)]
+    rows += [(900, " ".join([*passage[:5], "added", "words", *passage[5:]])), (901, "q0 q1 q2 q3 q4 other q6 q7 q8 q9")]
+    items = [(1, " ".join(passage)), (2, "q0 q1 q2 q3 q4 unseen q6 q7 q8 q9")]
+    found = contamination(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {r.doc_id: (r.n_hit, r.n_near) for r in found} == {i: (hit, near) for i, (_, hit, near) in enumerate(cases)} | {900: (0, 1), 901: (0, 1)}
