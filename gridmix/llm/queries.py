@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridmix.llm.credentials import credential_report
 from gridmix.llm.decontamination import contamination
+from gridmix.llm.filter_audit import failure_counts, filter_audit, text_checks
 from gridmix.llm.fingerprints import edited_fingerprints
 from gridmix.llm.hidden_markov import count_words, score_texts, train_markov
 from gridmix.llm.languages import predict_languages, train_languages
@@ -17,7 +18,9 @@ from gridmix.llm.main_text import extract_main_text, train_main_text
 from gridmix.llm.mixing import mix_sources
 from gridmix.llm.near_duplicates import near_duplicate_groups
 from gridmix.llm.stored import stored
+from gridmix.llm.token_alignment import align_tokenizers
 from gridmix.llm.token_files import read_token_files, write_token_files
+from gridmix.llm.top_products import top_products
 from gridmix.session import job_folder
 
 
@@ -94,3 +97,21 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     pages = _table(spark, folder, "pages")
     return extract_main_text(pages, train_main_text(pages))
+
+
+def nearest_vectors(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The ``k`` largest inner products of every fiftieth vector with all others."""
+    return top_products(_table(spark, folder, "embeddings"), F.col("id") % 50 == 0, k)
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary correspond in every document."""
+    home = tokenizers or os.environ["TOKENIZER_DIR"]
+    return align_tokenizers(_table(spark, folder, "documents"), os.path.join(home, "byte_bpe_50k.json"),
+                            os.path.join(home, "piece_bpe_32k.model"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes from every language, in all orders of the filters."""
+    docs, checks = text_checks(_table(spark, folder, "documents"))
+    return filter_audit(failure_counts(docs, _table(spark, folder, "labels"), checks), "ABCDE")
