@@ -499,14 +499,26 @@ def prediction_document(spark: SparkSession, root: str, year: int = PREDICTION_Y
     return _documents.prediction_document(year_prediction(spark, root, year, current_year), year)
 
 
+def _stored_models(spark: SparkSession, root: str) -> DataFrame:
+    models = _forecasting.fit_forecaster(*_supply_and_areas(spark, root), _t(spark, root, "holidays"))
+    folder = f"{job_folder(spark, 'forecaster')}/models"
+    _store.replace_models(models, folder)
+    return _store.read_models(spark, folder)
+
+
 def fit_forecaster(spark: SparkSession, root: str) -> DataFrame:
-    """One hourly ARIMA model per area (order chosen automatically), stored and read back."""
-    supply, areas = _supply_and_areas(spark, root)
-    folder = job_folder(spark, "forecaster")
-    lagged, _ = _forecasting.residual_series(supply, areas, _t(spark, root, "holidays"))
-    models = _forecasting.fit_residual_model(lagged.checkpoint(eager=True))
-    models.write.parquet(f"{folder}/models")
-    return spark.read.parquet(f"{folder}/models")
+    """One complete ARIMA model per area (order chosen automatically), stored and read back."""
+    return _stored_models(spark, root)
+
+
+def stored_model_forecast(spark: SparkSession, root: str, horizon: int = _forecasting.HORIZON,
+                          confidence_level: float = _forecasting.CONFIDENCE_LEVEL, models: str | None = None) -> DataFrame:
+    """Forecast of every area from its stored model, without refitting.
+
+    ``models`` is the folder of models that an earlier fit or refresh has stored; without it they are fitted first.
+    """
+    stored = _store.read_models(spark, models) if models else _stored_models(spark, root)
+    return _forecasting.forecast(stored, _t(spark, root, "holidays"), horizon, confidence_level)
 
 
 def forecast_backtest(spark: SparkSession, root: str, holdout_hours: int = 336) -> DataFrame:

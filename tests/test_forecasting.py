@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridmix.plans.forecasts import model_orders
-from gridmix.operators import forecasting
+from gridmix.operators import arima, forecasting
 from gridmix.operators.supply import fill_gaps
 from tests.compare import spark_rows
 
@@ -63,7 +63,7 @@ def test_kpss_matches_direct_computation(spark):
     df = frames[0]
     for f in frames[1:]:
         df = df.unionByName(f)
-    lagged = forecasting.with_lags(df, "r", forecasting.MAX_LAG)
+    lagged = forecasting.with_lags(df, "r", 3)
     got = {r["utility"]: r["kpss"] for r in forecasting.kpss_statistic(lagged).collect()}
     assert got.keys() == want.keys()
     for k in want:
@@ -76,29 +76,98 @@ def test_kpss_bandwidth_grows_with_long_histories(spark):
     assert got == pytest.approx(_direct_kpss(x), rel=1e-6)
 
 
-def test_recovers_ar_coefficients(spark):
-    x = _ar_process(4000, 0.7, 5.0, seed=1)
-    lagged = forecasting.with_lags(_series(spark, x), "r", forecasting.MAX_LAG)
-    model = forecasting.fit_residual_model(lagged, d=0).collect()[0]
-    assert model.d == 0
+def test_recovers_coefficients_with_missing_hours(spark):
+    x = _ar_process(3000, 0.7, 5.0, seed=1)
+    kept = np.random.default_rng(6).random(3000) >= 0.2
+    # Missing hours carry a value that would spoil the fit if it counted.
+    series = _series(spark, np.where(kept, x, 1000.0)).withColumn("filled", F.col("r") == 1000)
+    model = forecasting.fit_residual_model(series, d=0).first()
+    assert (model.d, model.n) == (0, kept.sum())
     assert model.sigma2 == pytest.approx(25.0, rel=0.1)
-    # Whatever order wins, its first psi-weights are those of the true AR(1).
-    psi = forecasting._psi(np.array(model.ar), np.array(model.ma), 0, 4)
-    assert np.allclose(psi, [1, 0.7, 0.49, 0.343], atol=0.08)
+    # Whatever order wins, it answers a shock as the true AR(1) does.
+    assert np.allclose(_answers(model.ar, model.ma, 4), [1, 0.7, 0.49, 0.343], atol=0.08)
+
+
+def _answers(ar, ma, n):
+    """Effect of one innovation on the next n values of an ARMA process."""
+    out = [1.0]
+    for j in range(1, n):
+        out.append((ma[j - 1] if j <= len(ma) else 0.0) + sum(a * out[j - i - 1] for i, a in enumerate(ar) if i < j))
+    return np.array(out)
+
+
+@pytest.mark.parametrize("ar,ma", [([1.2, -0.5], [0.4]), ([], [0.8, 0.3]), ([0.9], []), ([], [])])
+def test_filter_gives_the_exact_likelihood(ar, ma):
+    draw = np.random.default_rng(9)
+    values = draw.normal(size=400)
+    values[draw.random(400) < 0.1] = np.nan
+    values[120:150] = np.nan
+    values[200:330] = draw.normal(size=130)
+    v, f, _, _ = arima.StateSpace(np.array(ar), np.array(ma), 0).filter(values)
+    weights = _answers(ar, ma, 2000)
+    covariance = np.array([weights[:2000 - k] @ weights[k:] for k in range(400)])[np.abs(np.subtract.outer(np.arange(400), np.arange(400)))]
+    seen = ~np.isnan(values)
+    covariance, x = covariance[np.ix_(seen, seen)], values[seen]
+    assert len(v) == seen.sum()
+    assert np.log(f).sum() + (v * v / f).sum() == pytest.approx(np.linalg.slogdet(covariance)[1] + x @ np.linalg.solve(covariance, x), rel=1e-5)
+
+
+def test_differences_as_often_as_needed(spark):
+    rng = np.random.default_rng(3)
+    noise = rng.normal(0, 1, 2000)
+    series = _series(spark, noise, "none").union(_series(spark, np.cumsum(noise), "one")).union(_series(spark, np.cumsum(np.cumsum(noise)), "two"))
+    got = {r.utility: (r.d, r.kpss) for r in forecasting.differences_needed(series).collect()}
+    assert {u: d for u, (d, _) in got.items()} == {"none": 0, "one": 1, "two": 2}
+    assert got["two"][1] == pytest.approx(_direct_kpss(np.cumsum(np.cumsum(noise))), rel=1e-6)
 
 
-def test_random_walk_is_differenced(spark):
-    rng = np.random.default_rng(3)
-    x = np.cumsum(rng.normal(0, 1, 2000))
-    lagged = forecasting.with_lags(_series(spark, x), "r", forecasting.MAX_LAG)
-    model = forecasting.fit_residual_model(lagged).collect()[0]
-    assert model.d == 1
+def test_short_and_constant_series_have_no_order(spark):
+    series = _series(spark, [3.0], "single").union(_series(spark, [2.0] * 50, "constant")).union(_series(spark, _ar_process(60, 0.6, 2.0, 4), "short"))
+    got = {r.utility: r for r in forecasting.fit_residual_model(series).collect()}
+    assert got["short"].aic is not None and got["short"].n == 60
+    assert got["single"].aic is None and got["single"].p == got["single"].q == 0
+    assert got["constant"].kpss is None and got["constant"].d == 0
 
 
-def test_psi_weights_of_ar1():
-    psi = forecasting._psi(np.array([0.5]), np.array([]), 0, 4)
-    assert np.allclose(psi, [1, 0.5, 0.25, 0.125])
-    assert np.allclose(forecasting._psi(np.array([]), np.array([]), 1, 3), [1, 1, 1])
+def test_stored_models_forecast_without_supply(spark, sf001, tmp_path):
+    from gridmix import queries as q
+    from gridmix.plans import store
+    from gridmix.sources.tables import read_table
+    supply, areas, holidays = (read_table(spark, sf001, t) for t in ("supply_hourly", "grid_areas", "holidays"))
+    few = supply.where("utility in ('kita', 'umi')")
+    store.replace_models(forecasting.fit_forecaster(few, areas, holidays), f"{tmp_path}/models")
+    long = q.stored_model_forecast(spark, sf001, models=f"{tmp_path}/models")
+    assert "supply_hourly" not in long._jdf.queryExecution().toString()
+    rows = {(r["utility"], r["forecast_timestamp"]): r for r in spark_rows(long)}
+    assert len(rows) == 2 * 2500
+    short = spark_rows(q.stored_model_forecast(spark, sf001, horizon=30, confidence_level=0.5, models=f"{tmp_path}/models"))
+    assert len(short) == 60
+    for r in short:
+        same = rows[r["utility"], r["forecast_timestamp"]]
+        assert (r["forecast_value"], r["standard_error"]) == (same["forecast_value"], same["standard_error"])
+        assert r["prediction_interval_upper_bound"] <= same["prediction_interval_upper_bound"]
+    for area in ("kita", "umi"):
+        errors = [r["standard_error"] for _, r in sorted(rows.items()) if r["utility"] == area]
+        assert errors == sorted(errors) and errors[0] > 0
+
+
+def test_residuals_come_from_the_interpolated_intensity(spark, sf001):
+    from gridmix import queries as q
+    from gridmix.sources.tables import read_table
+    got, _ = forecasting.residual_series(*(read_table(spark, sf001, t) for t in ("supply_hourly", "grid_areas", "holidays")))
+    effects = {}
+    for r in q.seasonal_effects(spark, sf001).collect():
+        effects[r.utility, r.kind, r.slot] = r.effect
+    free = {r.holiday_date for r in read_table(spark, sf001, "holidays").collect()}
+    want = {}
+    for r in q.complete_hourly_series(spark, sf001).collect():
+        t = r.datetime
+        slot = (t.isoweekday() % 7) * 24 + t.hour
+        e = [effects.get((r.utility, *k), 0.0) for k in (("mean", 0), ("month", t.month), ("hour_of_week", slot))]
+        want[r.utility, t] = r.carbon_intensity - sum(e) - (effects.get((r.utility, "holiday", 0), 0.0) if t.date() in free else 0.0)
+    rows = {(r.utility, r.datetime): r.r for r in got.collect()}
+    assert rows.keys() == want.keys()
+    assert all(rows[k] == pytest.approx(v, abs=1e-8) for k, v in want.items())
 
 
 def test_forecast_beats_seasonal_naive_on_held_out_week(spark):
@@ -147,7 +216,7 @@ def test_forecast_run_on_tables(spark, sf001):
     s, a, h = (read_table(spark, sf001, t) for t in ("supply_hourly", "grid_areas", "holidays"))
     models, fc = forecasting.forecast_run(s, a, h, horizon=48)
     m = spark_rows(models)
-    assert len(m) == 10 and all(r["d"] in (0, 1) and r["p"] <= 3 and r["q"] <= 2 for r in m)
+    assert len(m) == 10 and all(r["p"] + r["q"] <= arima.MAX_ORDER and len(r["effects"]) > 100 for r in m)
     rows = spark_rows(fc)
     assert len(rows) == 10 * 48
     assert all(r["prediction_interval_lower_bound"] <= r["forecast_value"] <= r["prediction_interval_upper_bound"]
