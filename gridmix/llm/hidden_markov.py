@@ -165,13 +165,14 @@ def train_markov(texts: DataFrame, counts: DataFrame, states: int = STATES, pass
 
     context = texts.sparkSession.sparkContext
     for _ in range(passes):
-        shared = context.broadcast(model)
+        # Plain arrays: a class would be sent by name, and workers may lack this package.
+        shared = context.broadcast(vars(model))
 
         def run(batches):
-            sums = None
+            sums, known = None, MarkovModel(**shared.value)
             for batch in batches:
                 for _, _, data, offsets in text_chunks(batch.column(0)):
-                    found = _expected(shared.value, *_symbols(shared.value, data, offsets))
+                    found = _expected(known, *_symbols(known, data, offsets))
                     sums = found if sums is None else tuple(a + b for a, b in zip(sums, found))
             if sums is not None:
                 flat = np.concatenate([x.ravel() for x in sums])
@@ -206,10 +207,10 @@ def score_texts(docs: DataFrame, model: MarkovModel, counts: DataFrame) -> DataF
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``. A text's end is
     a token; NULL and empty texts consist of it alone. ``doc_id`` must be unique.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def run(batches):
-        m = shared.value
+        m = MarkovModel(**shared.value)
         for batch in batches:
             ids = batch.column(0)
             for begin, last, data, offsets in text_chunks(batch.column(1), SCORED_BYTES):

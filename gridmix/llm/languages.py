@@ -37,8 +37,8 @@ _LETTERS[128:] = np.arange(128, 256)
 
 
 def _features(data: np.ndarray) -> list[np.ndarray]:
-    """Hashed n-gram at each byte, one array for each gram length; 0 where it is blank."""
-    letters = _LETTERS[data].astype(np.uint64)
+    """Hashed n-gram from each byte on, one array for each gram length; 0 where it is blank."""
+    letters = np.append(_LETTERS[data], np.full(max(GRAMS) - 1, 32, np.uint8)).astype(np.uint64)
     out, code = [], letters
     for n in range(2, max(GRAMS) + 1):
         code = (code[:-1] << np.uint64(8)) | letters[n - 1:]
@@ -47,7 +47,17 @@ def _features(data: np.ndarray) -> list[np.ndarray]:
             slot = (code * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - FEATURE_BITS)
             slot = np.maximum(slot, np.uint64(1)).astype(np.int32)
             slot[(code & np.uint64(0xFFFF)) == blank] = 0
-            out.append(np.append(slot, np.zeros(n - 1, np.int32)) + (GRAMS.index(n) << FEATURE_BITS))
+            out.append(slot[:len(data)] + (GRAMS.index(n) << FEATURE_BITS))
+    return out
+
+
+def _own_features(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    """:func:`_features`, blank where an n-gram would reach into the next text."""
+    out = _features(data)
+    for k, slots in enumerate(out):
+        for back in range(1, GRAMS[k]):
+            at = offsets[1:] - back
+            slots[at[at >= offsets[:-1]]] = k << FEATURE_BITS
     return out
 
 
@@ -93,11 +103,11 @@ def train_languages(docs: DataFrame) -> LanguageModel:
         for batch in batches:
             names = batch.column(1).to_pylist()
             for first, last, data, offsets in text_chunks(batch.column(0)):
-                grams = _features(data) if len(data) > 4 else []
+                grams = _own_features(data, offsets)
                 for i in range(first, last):
                     total = sums.setdefault(names[i], np.zeros(FEATURES, np.int64))
                     for k, slots in enumerate(grams):
-                        own = slots[offsets[i - first]:max(offsets[i - first], offsets[i - first + 1] - GRAMS[k] + 1)]
+                        own = slots[offsets[i - first]:offsets[i - first + 1]]
                         base = k << FEATURE_BITS
                         total[base:base + (1 << FEATURE_BITS)] += np.bincount(own - base, minlength=1 << FEATURE_BITS)
         for name, total in sums.items():
@@ -136,7 +146,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             letters = batch.column(2).to_numpy(zero_copy_only=False)
             for first, last, data, offsets in text_chunks(batch.column(1)):
                 sums, grams = np.zeros((last - first, model.code.shape[1])), np.zeros(last - first)
-                for slots in _features(data) if len(data) > 4 else []:
+                for slots in _own_features(data, offsets):
                     filled = np.flatnonzero(np.diff(offsets))
                     sums += _row_sums(model.weights, slots, offsets)
                     grams[filled] += np.add.reduceat(slots & ((1 << FEATURE_BITS) - 1) > 0, offsets[filled], dtype=np.int64)

@@ -22,7 +22,10 @@ from pyspark.sql import functions as F
 
 from gridmix.llm.boosting import BoostedTrees, fit_trees
 
-INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+# Elements that start a line of their own; all others, unknown ones too, stand within a line.
+BLOCKS = frozenset("""html head title body address article aside blockquote caption center col colgroup dd details dialog dir div dl dt fieldset
+    figcaption figure footer form frameset h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav noframes ol optgroup option p pre
+    search section summary table tbody td tfoot th thead tr ul""".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 SILENT = frozenset("head title script style template noscript svg iframe object select textarea button".split())
 IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
@@ -66,9 +69,10 @@ class PageTree(HTMLParser):
                     self._close(name)
         elif self.open[-1][0] == "head" and tag not in IN_HEAD:
             self._close("head")
-        if tag in CLOSED_BY_SAME or tag not in INLINE:
+        inline = tag not in BLOCKS or self.silent > 0
+        if not inline:
             self._end_implied(tag)
-        if tag in INLINE:
+        if inline:
             self.link += tag == "a"
             if tag == "br":
                 self.handle_data(" ")
@@ -76,8 +80,9 @@ class PageTree(HTMLParser):
             self.block += 1
         if tag in VOID:
             return
-        if tag in INLINE:
+        if inline:
             self.open.append((tag, self.open[-1][1]))
+            self.silent += tag in SILENT
             return
         named = dict(attrs)
         words = re.findall(r"[a-z]+", " ".join([tag, *(str(named.get(k) or "") for k in ("class", "id", "role"))]).lower())
@@ -90,7 +95,7 @@ class PageTree(HTMLParser):
 
     def _end_implied(self, tag):
         names = [t for t, _ in self.open]
-        if "p" in names and tag not in INLINE:
+        if "p" in names:
             self._close("p")
         elif tag in CLOSED_BY_SAME and tag in names:
             since = names[len(names) - 1 - names[::-1].index(tag):]
@@ -106,7 +111,7 @@ class PageTree(HTMLParser):
                 break
 
     def handle_endtag(self, tag):
-        if tag not in INLINE:
+        if tag in BLOCKS and not self.silent:
             self.block += 1
         if any(name == tag for name, _ in self.open):
             self._close(tag)

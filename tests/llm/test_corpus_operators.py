@@ -23,7 +23,7 @@ from gridmix.llm.fingerprints import edited_fingerprints
 from gridmix.llm.hidden_markov import count_words, score_texts, train_markov
 from gridmix.llm.languages import code_words, predict_languages, train_languages
 from gridmix.llm.licences import licence_labels
-from gridmix.llm.main_text import extract_main_text, train_main_text
+from gridmix.llm.main_text import PageTree, extract_main_text, train_main_text
 from gridmix.llm.mixing import mix_sources, mixed_documents
 from gridmix.llm.near_duplicates import _apart, _sketch, near_duplicate_groups
 from gridmix.llm.token_files import TokenFile, read_token_files, write_token_files
@@ -262,6 +262,35 @@ def test_trees_learn_a_corner():
     assert ((fit_trees(x, y).log_odds(x) > 0) == y).mean() > 0.97
 
 
+def test_a_texts_language_does_not_depend_on_its_neighbours(spark):
+    draw = random.Random(17)
+    teach = spark.createDataFrame([(_text(draw, 40, lang), lang) for lang in ["aa", "bb"] * 20], "text string, lang string")
+    model = train_languages(teach)
+    texts = ["a d", "b", "kri", "ba", "", "ma tru", "é"] + [_text(draw, 3, lang) for lang in ["aa", "bb"] * 5]
+
+    def scores(order, parts):
+        docs = spark.createDataFrame([(i, texts[i]) for i in order], "doc_id long, text string").coalesce(parts)
+        return {r.doc_id: (r.lang_pred, round(r.score, 9)) for r in predict_languages(docs, model).collect()}
+
+    order = list(range(len(texts)))
+    alone = {i: scores([i], 1)[i] for i in order[:4]}
+    assert scores(order, 1) == scores(order[::-1], 1) == scores(order, 8)
+    assert alone == {i: scores(order, 1)[i] for i in alone}
+
+
+INLINE = ["<svg viewBox='0 0 1 1'><title>x</title><path d='M0'/></svg>", "<input name='x'>", "<button>x</button>", "<script>x</script>",
+          "<noscript>x</noscript>", "<picture><source srcset='x'><img src='x'></picture>", "<math></math>", "<nobr></nobr>", "<ruby></ruby>", "<own-tag></own-tag>"]
+
+
+@pytest.mark.parametrize("element", INLINE)
+def test_inline_elements_do_not_split_a_paragraph(element):
+    tree = PageTree(f"<body><p>one {element} two</p><div>three {element} four</div><p>five")
+    lines = collections.defaultdict(str)
+    for _, block, text in tree.texts:
+        lines[block] += text
+    assert [" ".join(t.split()) for t in lines.values()] == ["one two", "three four", "five"]
+
+
 def test_main_text_of_an_unseen_layout(spark):
     draw = random.Random(4)
     body = [_text(draw, 30) + "." for _ in range(3)]
