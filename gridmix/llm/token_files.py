@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridmix.llm.stored import stored
+from gridmix.llm.token_alignment import byte_characters
 
 SEQUENCE_TOKENS = 2048
 BATCH_SEQUENCES = 256
@@ -43,18 +45,29 @@ class TextEncoder:
         self.by_word = by_word
         self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.characters = {byte: c for c, byte in byte_characters().items()}
         self.known: dict[str, bytes] = {"": b""}
 
     def _packed(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.dtype).tobytes()
+        return array(self.dtype.char, ids).tobytes()
 
     def _word(self, word: str) -> bytes:
-        """Ids of one word; plain ASCII words skip the normaliser, which leaves them lower-cased."""
+        """Ids of one word.
+
+        Words of Latin letters, marks at their end apart, skip the tokenizer's normaliser and
+        splitter, which would only lower-case them and write their bytes as characters.
+        """
         body = word.rstrip(".,;:!?")
-        if body.isascii() and body.isalpha():
-            model = self.tokenizer.model
-            return self._packed([t.id for part in (body.lower(), word[len(body):]) if part for t in model.tokenize(part)])
-        return self._packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        low = body.lower()
+        if not (low.isalpha() and max(body) < "\u0180"):
+            return self._packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        parts = []
+        for part in (low, word[len(body):]):
+            if part not in self.known:
+                spelt = part if part.isascii() else "".join(map(self.characters.__getitem__, part.encode()))
+                self.known[part] = self._packed([t.id for t in self.tokenizer.model.tokenize(spelt)])
+            parts.append(self.known[part])
+        return b"".join(parts)
 
     def encode(self, text: str) -> np.ndarray:
         if not self.by_word or any(s in text for s in self.special):
