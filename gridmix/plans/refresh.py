@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gridmix.functions.timecols import instant_literal
 from gridmix.plans import store
-from gridmix.sources.layouts import LAYOUTS, layout_lines, load_layout
+from gridmix.sources.layouts import LAYOUTS, layout_lines, load_area_reports, load_layout
 from gridmix.sources.quarantine import quarantine_from_lines
 
 
@@ -30,6 +30,36 @@ def loaded_rows(landed: DataFrame, grid_areas: DataFrame) -> tuple[DataFrame, Da
     return rows, quarantine_from_lines(lines, bounded)
 
 
+class NothingLoaded(RuntimeError):
+    """An area's reports gave no rows, because it has none or its load failed."""
+
+
+def stored_rows(loaded: DataFrame, loaded_at: _dt.datetime | str) -> DataFrame:
+    """Loaded rows as the stored history holds them: with their report path and load time."""
+    return loaded.select(
+        *[c for c in store.SUPPLY_COLUMNS if c not in ("source_file", "loaded_at")],
+        F.col("path").alias("source_file"), instant_literal(loaded_at).alias("loaded_at"),
+    )
+
+
+def refresh_area_history(landed: DataFrame, grid_areas: DataFrame, area: str, store_root: str, snapshot_root: str,
+                         stamp: _dt.datetime) -> DataFrame:
+    """Load one area's reports, snapshot them and replace its stored history; returns its new history.
+
+    Reads only the area's files and writes only its partitions, so areas can be refreshed in
+    any order. Raises :class:`NothingLoaded` before anything is written if no rows load.
+    """
+    own = grid_areas.where(F.col("utility") == area)
+    layout = own.select("layout").first()[0]
+    rows = load_area_reports(landed.where(F.col("utility") == area), own, layout).checkpoint(eager=True)
+    if rows.isEmpty():
+        raise NothingLoaded(area)
+    store.write_snapshot(rows, snapshot_root, stamp.date())
+    fresh = stored_rows(rows, stamp)
+    store.replace_generation(fresh, store_root)
+    return fresh
+
+
 def merge_loaded(supply: DataFrame, loaded: DataFrame, run_time: _dt.datetime | str) -> DataFrame:
     """Stored rows of hours without loaded rows, plus every loaded row stamped with ``run_time``.
 
@@ -39,11 +69,7 @@ def merge_loaded(supply: DataFrame, loaded: DataFrame, run_time: _dt.datetime |
     """
     keys = loaded.select("utility", "datetime").distinct()
     kept = supply.join(keys, ["utility", "datetime"], "left_anti")
-    fresh = loaded.select(
-        *[c for c in store.SUPPLY_COLUMNS if c not in ("source_file", "loaded_at")],
-        F.col("path").alias("source_file"),
-        instant_literal(run_time).alias("loaded_at"),
-    )
+    fresh = stored_rows(loaded, run_time)
     return kept.select(*store.SUPPLY_COLUMNS).unionByName(fresh.select(*store.SUPPLY_COLUMNS))
 
 
@@ -93,10 +119,5 @@ def refresh_supply_history(landed: DataFrame, grid_areas: DataFrame, store_root:
     rows = rows.checkpoint(eager=True)
     rejects.write.mode("overwrite").parquet(rejects_root)
     store.write_snapshot(rows, snapshot_root, day)
-    fresh = rows.select(
-        *[c for c in store.SUPPLY_COLUMNS if c not in ("source_file", "loaded_at")],
-        F.col("path").alias("source_file"),
-        instant_literal(stamp).alias("loaded_at"),
-    )
-    store.replace_generation(fresh, store_root)
+    store.replace_generation(stored_rows(rows, stamp), store_root)
     return LoadResult(load_summary(rows), spark.read.parquet(rejects_root))

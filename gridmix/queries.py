@@ -545,6 +545,16 @@ def model_orders(spark: SparkSession, root: str, run_time: str = FORECAST_RUN_TI
     return _forecast_jobs.model_orders(spark, f"{folder}/models")
 
 
+def refresh_one_area(spark: SparkSession, root: str, utility: str | None = None, created_at: str = RUN_TIME) -> DataFrame:
+    """Refreshes one area, or each by itself, on copies of the stored history and forecast log."""
+    folder = job_folder(spark, "refresh_one_area")
+    _store.init_store(_t(spark, root, "supply_hourly"), f"{folder}/store")
+    _store.init_forecast_log(_t(spark, root, "forecast_log"), f"{folder}/log")
+    return _forecast_jobs.refresh_areas(
+        _t(spark, root, "landed_files"), _t(spark, root, "grid_areas"), _t(spark, root, "holidays"), folder, created_at, utility
+    )
+
+
 def refresh_all_areas(spark: SparkSession, root: str, run_time: str = RUN_TIME) -> DataFrame:
     """Full refresh of every area on copies of the stored history and forecast log."""
     folder = job_folder(spark, "refresh_all_areas")
