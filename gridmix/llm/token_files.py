@@ -11,6 +11,7 @@ reader maps the file and takes sequence ``i`` without copying or decoding.
 from __future__ import annotations
 
 import json
+import string
 import zlib
 from array import array
 
@@ -28,6 +29,8 @@ SEQUENCE_TOKENS = 2048
 BATCH_SEQUENCES = 256
 # Encodings of words that a task keeps; the store starts anew beyond this many.
 KNOWN_WORDS = 400_000
+# Marks that form one piece when they follow a word; an apostrophe may start a piece of its own.
+MARKS = string.punctuation.replace("'", "")
 
 
 class TextEncoder:
@@ -42,6 +45,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.by_word = by_word
         self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
@@ -57,17 +61,22 @@ class TextEncoder:
         Words of Latin letters, marks at their end apart, skip the tokenizer's normaliser and
         splitter, which would only lower-case them and write their bytes as characters.
         """
-        body = word.rstrip(".,;:!?")
+        body = word.rstrip(MARKS)
         low = body.lower()
-        if not (low.isalpha() and max(body) < "\u0180"):
+        if not low.isalpha() or not (low.isascii() or max(body) < "\u0180"):
             return self._packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
-        parts = []
-        for part in (low, word[len(body):]):
-            if part not in self.known:
-                spelt = part if part.isascii() else "".join(map(self.characters.__getitem__, part.encode()))
-                self.known[part] = self._packed([t.id for t in self.tokenizer.model.tokenize(spelt)])
-            parts.append(self.known[part])
-        return b"".join(parts)
+        known = self.known
+        if low not in known:
+            known[low] = self._spelt(low if low.isascii() else "".join(map(self.characters.__getitem__, low.encode())))
+        if len(body) == len(word):
+            return known[low]
+        marks = word[len(body):]
+        if marks not in known:
+            known[marks] = self._spelt(marks)
+        return known[low] + known[marks]
+
+    def _spelt(self, characters: str) -> bytes:
+        return self._packed([t.id for t in self.model.tokenize(characters)])
 
     def encode(self, text: str) -> np.ndarray:
         if not self.by_word or any(s in text for s in self.special):
