@@ -22,8 +22,11 @@ from gridmix.operators import storage as _storage
 from gridmix.operators import supply as _supply
 from gridmix.operators import vintages as _vintages
 from gridmix.plans import forecasts as _forecast_jobs
+from gridmix.plans import monthly as _monthly
 from gridmix.plans import refresh as _refresh
+from gridmix.plans import snapshots as _snapshots
 from gridmix.plans import store as _store
+from gridmix.schemas import SUPPLY_VALUES
 from gridmix.session import job_folder
 from gridmix.sources import landed as _landed
 from gridmix.sources import links as _links
@@ -44,6 +47,7 @@ IMPORT_WINDOW_HOURS = 24
 LOAD_HOURS = 4
 RUN_TIME = "2024-07-02 00:00:00"
 RUN_DATE = "2024-07-02"
+RESTORE_DATE = "2024-07-01"
 FORECAST_RUN_TIME = "2024-04-01 00:00:00"
 
 
@@ -465,6 +469,38 @@ def refresh_supply_history(spark: SparkSession, root: str, run_date: str = RUN_D
     return result.summary
 
 
+def _snapshot_history(spark: SparkSession, root: str, folder: str) -> str:
+    _snapshots.write_snapshot_history(_t(spark, root, "landed_files"), _t(spark, root, "grid_areas"), f"{folder}/snapshots")
+    return f"{folder}/snapshots"
+
+
+def load_summary_history(spark: SparkSession, root: str, job: str | None = None) -> DataFrame:
+    """Rows loaded and hours covered per area and run date, from the snapshots of every past load.
+
+    ``job`` is the folder of an earlier run, whose snapshots are then replaced.
+    """
+    return _snapshots.load_summary_history(spark, _snapshot_history(spark, root, job or job_folder(spark, "load_summary_history")))
+
+
+def restore_supply_history(spark: SparkSession, root: str, restore_date: str = RESTORE_DATE) -> DataFrame:
+    """A copy of the stored history put back to each area's newest snapshot of a date or earlier."""
+    folder = job_folder(spark, "restore_supply_history")
+    _store.init_store(_t(spark, root, "supply_hourly"), f"{folder}/store")
+    return _snapshots.restore_history(spark, f"{folder}/store", _snapshot_history(spark, root, folder), restore_date).select(
+        "utility", "datetime", *SUPPLY_VALUES, "source_file", "restored_from")
+
+
+def refresh_history_by_month(spark: SparkSession, root: str, run_time: str = RUN_TIME, history: str | None = None) -> DataFrame:
+    """Loads current reports into a history stored by area and month; returns what happened to each month.
+
+    ``history`` is the folder of such a history; without it a copy of the stored rows is made first.
+    """
+    if history is None:
+        history = job_folder(spark, "history_by_month")
+        _monthly.write_load(_t(spark, root, "supply_hourly"), history)
+    return _monthly.refresh_history(_t(spark, root, "landed_files"), _t(spark, root, "grid_areas"), history, run_time)
+
+
 # ---- models ----------------------------------------------------------------
 
 def seasonal_effects(spark: SparkSession, root: str) -> DataFrame:

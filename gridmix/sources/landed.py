@@ -52,12 +52,6 @@ def newest_fetch_ids(landed: DataFrame) -> tuple[DataFrame, bool]:
     return checked, checked is not winners
 
 
-def newest_fetches(landed: DataFrame) -> DataFrame:
-    """The current fetch of every path: latest ``fetched_at``, then highest ``file_id``."""
-    ids, _ = newest_fetch_ids(landed)
-    return landed.join(ids, "file_id", "left_semi")
-
-
 def split_cells(line: str) -> list[str]:
     """Cells of one physical CSV line: commas inside double quotes do not split,
     surrounding quotes are removed and a doubled quote stands for one quote."""

@@ -436,23 +436,15 @@ def load_area_reports(landed: DataFrame, grid_areas: DataFrame, layout: Layout |
     return load_layout(decode_checkpointed(files, (lay.kind,), bounded, (lay,)), lay, bounded)
 
 
-def layout_lines(landed: DataFrame, grid_areas: DataFrame) -> tuple[DataFrame, bool]:
+def layout_lines(landed: DataFrame, grid_areas: DataFrame,
+                 fetches: tuple[DataFrame, bool] | None = None) -> tuple[DataFrame, bool]:
     """Decoded lines of the newest fetch of every report, tagged with the area's layout.
 
     Decoded once for all layouts and checkpointed; also returns whether the file
-    count allows broadcasting per-file tables.
+    count allows broadcasting per-file tables. ``fetches`` names other fetches to
+    decode: their ``file_id`` and whether their number passed the size check.
     """
     areas = grid_areas.select("utility", "layout")
-    ids, bounded = newest_fetch_ids(landed)
+    ids, bounded = newest_fetch_ids(landed) if fetches is None else fetches
     files = landed.join(ids, "file_id", "left_semi").join(areas, "utility")
     return decode_checkpointed(files, files_bounded=bounded), bounded
-
-
-def load_all_reports(landed: DataFrame, grid_areas: DataFrame) -> DataFrame:
-    """Union of every layout's loaded rows, over the newest fetch of every path."""
-    lines, bounded = layout_lines(landed, grid_areas)
-    out = None
-    for lay in LAYOUTS.values():
-        rows = load_layout(lines.filter(F.col("layout") == lay.name), lay, bounded)
-        out = rows if out is None else out.unionByName(rows)
-    return out
