@@ -5,13 +5,14 @@ most frequent words is a symbol of its own; the others share symbols by their la
 letters and follow their counts within the symbol. So the tables that tasks need have
 a fixed size, while the counts of all words stay distributed.
 
-Training cuts texts into short windows; every task adds up expected transitions and
-emissions and Spark sums them. Scoring runs the scaled forward recursion over each
-whole text, which gives its exact probability.
+Training reads all texts whole. They are stored as symbols once; in every pass, each task
+adds up expected starts, transitions and emissions over its texts and Spark sums them. Scoring
+runs the scaled forward recursion over each whole text, which gives its exact probability.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -25,14 +26,13 @@ from gridmix.llm.words import mixed, run_bounds, run_hashes, text_chunks
 STATES = 6
 OWN_SYMBOLS = 8192
 ENDINGS = 1024
-WINDOW = 32
-PASSES = 3
+PASSES = 4
 # Texts scored side by side: a step costs about the same for one text as for thousands.
 SCORED_BYTES = 4 << 20
 # Words whose counts every task holds; the rarer ones are looked up by a join.
 HELD_WORDS = 1 << 18
-# The first guess comes from so many texts of at most so many characters, chosen by hash.
-GUESS_TEXTS, GUESS_CHARS, GUESS_PASSES = 600, 5000, 20
+# Symbols that a training step works on at once; a longer text is a step of its own.
+TRAINED_SYMBOLS = 1 << 20
 
 
 @dataclass
@@ -90,37 +90,73 @@ def _symbols(model: MarkovModel, data: np.ndarray, offsets: np.ndarray) -> tuple
     return np.insert(symbols, bounds[1:], 0), bounds + np.arange(len(bounds))
 
 
-def _expected(model: MarkovModel, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected starts, moves and emissions over windows of the texts (forward and backward pass)."""
+def _coded(texts: DataFrame, model: MarkovModel) -> DataFrame:
+    """The symbols of every text, its end included, as 16-bit numbers in one binary value."""
+    shared = texts.sparkSession.sparkContext.broadcast(vars(model))
+
+    def run(batches):
+        known = MarkovModel(**shared.value)
+        for batch in batches:
+            for first, last, data, offsets in text_chunks(batch.column(0)):
+                symbols, bounds = _symbols(known, data, offsets)
+                buffers = [None, pa.py_buffer((2 * bounds).astype(np.int32)), pa.py_buffer(symbols.astype("<u2"))]
+                yield pa.record_batch([pa.Array.from_buffers(pa.binary(), last - first, buffers)], ["symbols"])
+
+    return texts.select("text").mapInArrow(run, "symbols binary")
+
+
+def _symbol_chunks(coded: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Symbols of about ``TRAINED_SYMBOLS`` at a time, whole texts each, and the texts' offsets into them."""
+    coded = coded.cast(pa.large_binary())
+    offsets = np.frombuffer(coded.buffers()[1], np.int64)[coded.offset:coded.offset + len(coded) + 1] // 2
+    symbols, first = np.frombuffer(coded.buffers()[2] or b"", "<u2"), 0
+    while first < len(coded):
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + TRAINED_SYMBOLS, "right")) - 1)
+        yield symbols[offsets[first]:offsets[last]].astype(np.int64), offsets[first:last + 1] - offsets[first]
+        first = last
+
+
+def _side_by_side(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order all texts' symbols by their place in the text, within a place the longest text first.
+
+    Returns the symbols' indexes in that order and where each place begins.
+    """
     sizes = np.diff(bounds)
-    per_text = -(-sizes // WINDOW)
-    first = np.repeat(bounds[:-1], per_text) + WINDOW * (np.arange(per_text.sum()) - np.repeat(np.cumsum(per_text) - per_text, per_text))
-    places = first[:, None] + np.arange(WINDOW)
-    real = places < np.repeat(bounds[1:], per_text)[:, None]
-    shown = np.where(real, symbols[np.minimum(places, len(symbols) - 1)], model.emits.shape[0])
-    table = np.vstack([model.emits, np.ones(len(model.start))]).astype(np.float32)
+    texts = np.argsort(-sizes, kind="stable")
+    active = len(sizes) - np.searchsorted(np.sort(sizes), np.arange(sizes.max(initial=0)), "right")
+    steps = np.concatenate([[0], np.cumsum(active)])
+    place = np.repeat(np.arange(len(active)), active)
+    return bounds[:-1][texts][np.arange(steps[-1]) - steps[place]] + place, steps
+
+
+def _expected(model: MarkovModel, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Expected starts, moves and emissions over whole texts (scaled forward and backward pass)."""
+    at, steps = _side_by_side(bounds)
+    shown = symbols[at]
+    seen = model.emits.astype(np.float32)[shown]
     moves = model.moves.astype(np.float32)
-    seen = table[shown]
-    ahead = np.empty_like(seen)
-    now = model.start.astype(np.float32) * seen[:, 0]
-    for t in range(WINDOW):
-        if t:
-            now = (ahead[:, t - 1] @ moves) * seen[:, t]
-        ahead[:, t] = now / now.sum(axis=1, keepdims=True)
-    back, emitted, moved = np.ones_like(now), np.empty_like(seen), np.zeros_like(model.moves)
-    for t in range(WINDOW - 1, -1, -1):
-        both = ahead[:, t] * back
-        emitted[:, t] = both / both.sum(axis=1, keepdims=True)
-        if t:
-            later = seen[:, t] * back
-            pair = ahead[:, t - 1] @ moves
-            scale = real[:, t] / np.maximum((pair * later).sum(axis=1), 1e-30)
-            moved += moves * (ahead[:, t - 1].T @ (later * scale[:, None]))
-            back = later @ moves.T
-            back /= back.sum(axis=1, keepdims=True)
-    flat, use = shown.ravel(), real.ravel()
-    emits = np.stack([np.bincount(flat[use], emitted[..., k].ravel()[use], len(model.emits)) for k in range(len(model.start))], axis=1)
-    return emitted[:, 0].sum(axis=0), moved, emits
+    ahead, scale = np.empty_like(seen), np.empty((len(seen), 1), np.float32)
+    now = np.tile(model.start.astype(np.float32), (len(bounds) - 1, 1))
+    ones = np.ones((len(moves), 1), np.float32)
+    for t in range(len(steps) - 1):
+        here = slice(steps[t], steps[t + 1])
+        now = (now[:steps[t + 1] - steps[t]] @ moves if t else now) * seen[here]
+        np.matmul(now, ones, out=scale[here])
+        now /= scale[here]
+        ahead[here] = now
+    # From here on ``seen`` holds what each symbol and all later ones say about its state.
+    seen /= scale
+    back = np.ones_like(seen)
+    for t in range(len(steps) - 2, 0, -1):
+        here = slice(steps[t], steps[t + 1])
+        seen[here] *= back[here]
+        np.matmul(seen[here], moves.T, out=back[steps[t - 1]:steps[t - 1] + steps[t + 1] - steps[t]])
+    later = np.arange(steps[1] if len(steps) > 1 else 0, len(seen))
+    place = np.repeat(np.arange(len(steps) - 1), np.diff(steps))[len(seen) - len(later):]
+    moved = moves * (ahead[later - steps[place] + steps[place - 1]].T @ seen[later])
+    ahead *= back
+    emits = np.stack([np.bincount(shown, ahead[:, k], len(model.emits)) for k in range(len(moves))], axis=1)
+    return ahead[:len(bounds) - 1].sum(axis=0), moved.astype(np.float64), emits
 
 
 def _updated(model: MarkovModel, start: np.ndarray, moves: np.ndarray, emits: np.ndarray, usual: np.ndarray) -> MarkovModel:
@@ -157,29 +193,24 @@ def train_markov(texts: DataFrame, counts: DataFrame, states: int = STATES, pass
     model = MarkovModel(held["key"].to_numpy(np.uint64), held["n"].to_numpy(np.int64), held["own"].to_numpy(np.int64), n_texts, int(total[0]) + n_texts,
                         total[1] + (n_texts > 0), spread, np.full(states, 1 / states), np.full((states, states), 0.1 / states) + 0.9 * np.eye(states), emits / emits.sum(axis=0))
 
-    some = texts.where(F.length("text") <= GUESS_CHARS).orderBy(F.xxhash64("text")).limit(GUESS_TEXTS).toArrow()["text"]
-    for _, _, data, offsets in text_chunks(some, 1 << 30):
-        symbols, bounds = _symbols(model, data, offsets)
-        for _ in range(GUESS_PASSES):
-            model = _updated(model, *_expected(model, symbols, bounds), usual)
-
+    coded = stored(_coded(texts, model), "text-symbols")
     context = texts.sparkSession.sparkContext
     for _ in range(passes):
         # Plain arrays: a class would be sent by name, and workers may lack this package.
-        shared = context.broadcast(vars(model))
+        shared = context.broadcast(vars(replace(model, words=None, counts=None, symbols=None)))
 
         def run(batches):
             sums, known = None, MarkovModel(**shared.value)
             for batch in batches:
-                for _, _, data, offsets in text_chunks(batch.column(0)):
-                    found = _expected(known, *_symbols(known, data, offsets))
+                for symbols, bounds in _symbol_chunks(batch.column(0)):
+                    found = _expected(known, symbols, bounds)
                     sums = found if sums is None else tuple(a + b for a, b in zip(sums, found))
             if sums is not None:
                 flat = np.concatenate([x.ravel() for x in sums])
                 at = np.flatnonzero(flat > 1e-9)
                 yield pa.record_batch([pa.array(at), pa.array(flat[at].astype(np.float64))], ["cell", "n"])
 
-        cells = texts.select("text").mapInArrow(run, "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+        cells = coded.mapInArrow(run, "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
         flat = np.zeros(states + states * states + size * states)
         flat[cells["cell"]] = cells["n"]
         start, moves, emits = np.split(flat, [states, states + states * states])
