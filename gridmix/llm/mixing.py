@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 from gridmix.llm.stored import stored
 from gridmix.llm.words import RUN_PATTERN
 
-# Ranges of the random key per source. Prefix sums run within a range and over the
-# sums of the ranges, so no task orders a whole source.
-KEY_RANGES = 4096
+# The first bits of the random key give its range. Prefix sums run within a range and over
+# the sums of the ranges, so no task orders a whole source.
+RANGE_BITS = 12
 MAX_EPOCHS = 3
 
 
+def _size() -> Column:
+    """Number of white-space-separated words of ``text``."""
+    return F.coalesce(F.regexp_count("text", F.lit(RUN_PATTERN)), F.lit(0)).cast("long")
+
+
 def weighted_targets(sizes: DataFrame, weight: Column, total: Column | None = None, max_epochs: int = MAX_EPOCHS) -> DataFrame:
     """Share out words over sources by weight, none above ``max_epochs`` times its size.
 
@@ -51,10 +56,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), m
     counts repeats; the document at which a budget ends is taken in part. The same
     input and seed give the same mix, however the rows are stored.
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(RUN_PATTERN)), F.lit(0)).cast("long")
     key = F.xxhash64(F.lit(seed), F.col("doc_id"))
-    rows = stored(docs.select("doc_id", "source", size.alias("size"), key.alias("key"),
-                              F.shiftrightunsigned(key, 52).alias("range")), "document-sizes")
+    rows = stored(docs.select("doc_id", "source", _size().alias("size"), key.alias("key"),
+                              F.shiftrightunsigned(key, 64 - RANGE_BITS).alias("range")), "document-sizes")
 
     ranges = rows.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
     sizes = ranges.groupBy("source").agg(F.sum("range_size").alias("source_size"))
@@ -82,15 +86,19 @@ def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The documents of a mix, one row for each time a document is taken.
 
     The last copy of a document that a budget cuts holds its first words only.
-    Documents that the mix doesn't take are left out. Columns stay as in ``docs``;
-    ``n_chars``, if present, is counted anew for cut texts.
+    Documents that the mix doesn't take are left out. Columns stay as in ``docs``, whatever
+    their names; ``n_chars``, if present, is counted anew for cut texts. Documents of one source and
+    size that share an id, or have none, get equal parts of what the mix takes of them.
     """
-    taken = mix.where("taken > 0").select("doc_id", "size", "taken")
-    copies = docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
+    part = F.expr("sum(taken) div count(*)").alias("taken")
+    shares = mix.groupBy("doc_id", "source", "size").agg(part).where("taken > 0")
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), _size().alias("words"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & F.col("doc.source").eqNullSafe(F.col("source")) & (F.col("words") == F.col("size"))
+    copies = whole.join(shares, same).withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
     left = F.least(F.col("taken") - (F.col("copy") - 1) * F.col("size"), F.col("size"))
-    pieces = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    text = F.when(left < F.col("size"), F.array_join(F.slice(pieces, F.lit(1), left.cast("int")), "")).otherwise(F.col("text"))
+    pieces = F.regexp_extract_all("doc.text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
+    text = F.when(left < F.col("size"), F.array_join(F.slice(pieces, F.lit(1), left.cast("int")), "")).otherwise(F.col("doc.text"))
     out = copies.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(left < F.col("size"), F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return out.select(docs.columns)
+    changed = {"text": F.col("text"), "n_chars": F.when(left < F.col("size"), F.length("text").cast("long")).otherwise(F.col("doc").getField("n_chars"))
+               if "n_chars" in docs.columns else None}
+    return out.select(*[changed.get(c, F.col("doc").getField(c)).alias(c) for c in docs.columns])
