@@ -54,6 +54,28 @@ def current_supply(supply: DataFrame) -> DataFrame:
     )
 
 
+def intensity_revisions(supply: DataFrame, grid_areas: DataFrame) -> DataFrame:
+    """Every carbon intensity an hour has had, and from when to when it was the current one.
+
+    Each load of an hour replaces the load before, repeated rows averaged. A load that leaves total
+    generation and intensity as they were (to a relative 1e-9) is no revision. ``valid_to`` is NULL for
+    the current one, so the values known at a moment are those with ``valid_from <= t`` and a later or no ``valid_to``.
+    """
+    loads = supply.groupBy("utility", "datetime", "loaded_at").agg(*[F.avg(c).alias(c) for c in SUPPLY_VALUES])
+    hour = Window.partitionBy("utility", "datetime").orderBy("loaded_at")
+    values = ["total_generation", "carbon_intensity"]
+    states = intensity_rows(loads, grid_areas).select("utility", "datetime", "loaded_at", *values,
+                                                      F.lag("loaded_at").over(hour).isNull().alias("changed"),
+                                                      *[F.lag(c).over(hour).alias(f"old_{c}") for c in values])
+    changed = F.col("changed")
+    for c in values:
+        new, old = F.col(c), F.col(f"old_{c}")
+        apart = F.abs(new - old) > 1e-9 * F.greatest(F.abs(new), F.abs(old))
+        changed = changed | F.coalesce(apart, new.isNull() != old.isNull())
+    return states.filter(changed).select("utility", "datetime", F.row_number().over(hour).alias("revision"), F.col("loaded_at").alias("valid_from"),
+                                         F.lead("loaded_at").over(hour).alias("valid_to"), *values)
+
+
 def hourly_means(supply: DataFrame, grid_areas: DataFrame) -> DataFrame:
     """y per area and hour: the mean of the hour's non-NULL intensities (hours without one dropped)."""
     rows = intensity_rows(supply, grid_areas)
@@ -297,6 +319,21 @@ WHERE s.loaded_at = m.latest
 GROUP BY s.utility, s.datetime, m.latest, m.versions, m.sources
 """.format(means=", ".join(f"avg(s.{c}) AS {c}" for c in SUPPLY_VALUES))
 
+# At each load of an hour, the intensity of the rows loaded last; kept where it differs from the load before.
+INTENSITY_REVISIONS_SQL = """
+WITH loads AS (SELECT utility, datetime, loaded_at, {means} FROM supply_hourly GROUP BY ALL),
+states AS (SELECT *, row_number() OVER h AS load_no, lag(total_generation) OVER h AS old_total, lag(carbon_intensity) OVER h AS old_intensity
+           FROM ({intensity}) i WINDOW h AS (PARTITION BY utility, datetime ORDER BY loaded_at)),
+kept AS (SELECT * FROM states WHERE load_no = 1 OR (total_generation IS NULL) <> (old_total IS NULL)
+           OR (carbon_intensity IS NULL) <> (old_intensity IS NULL)
+           OR abs(total_generation - old_total) > 1e-9 * greatest(abs(total_generation), abs(old_total))
+           OR abs(carbon_intensity - old_intensity) > 1e-9 * greatest(abs(carbon_intensity), abs(old_intensity)))
+SELECT utility, datetime, CAST(row_number() OVER h AS INT) AS revision, loaded_at AS valid_from, lead(loaded_at) OVER h AS valid_to,
+       total_generation, carbon_intensity
+FROM kept WINDOW h AS (PARTITION BY utility, datetime ORDER BY loaded_at)
+""".format(means=", ".join(f"avg({c}) AS {c}" for c in SUPPLY_VALUES),
+           intensity=INTENSITY_ROWS_SQL.replace("FROM supply_hourly s", "FROM loads s"))
+
 HOURLY_GAP_REPORT_SQL = """
 WITH p AS (SELECT DISTINCT utility, datetime FROM supply_hourly),
 n AS (SELECT utility, datetime, lead(datetime) OVER (PARTITION BY utility ORDER BY datetime) AS nx FROM p)

@@ -227,6 +227,11 @@ def supply_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return _supply.supply_quality_report(_t(spark, root, "supply_hourly"))
 
 
+def intensity_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Every carbon intensity an hour has had, with the period in which it was current."""
+    return _supply.intensity_revisions(*_supply_and_areas(spark, root))
+
+
 def late_correction_report(spark: SparkSession, root: str) -> DataFrame:
     """Late re-reports per area and month."""
     return _supply.late_correction_report(_t(spark, root, "supply_hourly"))
