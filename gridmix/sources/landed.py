@@ -30,6 +30,7 @@ LINES_SCHEMA = (
 _LINE_COLUMNS = ["file_id", "utility", "path", "layout", "line_no", "last_line_no", "cells", "error"]
 
 REPORT_ENCODING = "cp932"
+UNSUPPORTED = "unsupported file type"
 _LINE_END = re.compile(r"\r?\n")
 # Output rows per Arrow batch when a file is split into lines.
 _BATCH_ROWS = 20_000
@@ -144,7 +145,7 @@ def unsupported_files(files: DataFrame) -> DataFrame:
     none = {"line_no": "int", "last_line_no": "int", "cells": "array<string>"}
     return files.filter(~F.col("path").endswith(".csv") & ~F.col("path").endswith(".xlsx")).select(
         "file_id", "utility", "path", layout.alias("layout"), *[F.lit(None).cast(t).alias(c) for c, t in none.items()],
-        F.lit("unsupported file type").alias("error"))
+        F.lit(UNSUPPORTED).alias("error"))
 
 
 def decode_report_lines(landed: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ A file that cannot be decoded (CSV bytes that are not cp932, a workbook that
 cannot be opened) is skipped so the other files still load. In areas whose
 reports must hold integers, a file with a blank or non-integer reading fails the
 whole area's load. Both are listed here, one row per file, ``undecodable``
-winning when both apply.
+winning when both apply. Files that are neither CSV nor xlsx are listed as an
+``unsupported file type``.
 """
 
 from __future__ import annotations
@@ -12,13 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridmix.sources.landed import UNSUPPORTED
 from gridmix.sources.layouts import LAYOUTS, layout_lines, strict_violations
 
 
 def quarantine_from_lines(lines: DataFrame, files_bounded: bool = True) -> DataFrame:
     """Rejected files from decoded, layout-tagged lines of the current fetches."""
     undecodable = lines.filter(F.col("error").isNotNull()).select(
-        "file_id", "utility", "path", F.lit("undecodable").alias("reason"), F.lit(0).alias("_rank")
+        "file_id", "utility", "path", F.when(F.col("error") == UNSUPPORTED, UNSUPPORTED).otherwise("undecodable").alias("reason"), F.lit(0).alias("_rank")
     )
     out = undecodable
     for lay in LAYOUTS.values():

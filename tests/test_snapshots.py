@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from gridmix import queries as q
 from gridmix.plans import monthly, refresh, snapshots, store
+from gridmix.sources.quarantine import quarantine_bad_files
 from gridmix.sources.tables import read_table
 from tests.compare import assert_same_rows, spark_rows
 
@@ -108,3 +109,11 @@ def test_a_load_that_stopped_is_not_read(spark, sf001, tmp_path):
     supply.limit(5).withColumn("load", F.lit("00000009-stopped")).withColumn("year", F.lit(2024)).withColumn("month", F.lit(1)).write.mode(
         "append").partitionBy("utility", "load", "year", "month").parquet(f"{root}/rows")
     assert monthly.read_history(spark, root).count() == supply.count()
+
+
+def test_rejected_files_carry_their_own_reason(spark):
+    landed, areas = _made_up_reports(spark)
+    at = dt.datetime(2024, 7, 5, tzinfo=dt.timezone.utc)
+    more = [(6, "b", "http://b/2.xls", at, 1, b"x"), (7, "b", "http://b/3.csv", at, 2, b"\x81\x00"), (8, "a", "http://a/2.csv", at, 2, b"\x81\x00")]
+    got = quarantine_bad_files(landed.union(spark.createDataFrame(more, landed.schema)), areas).collect()
+    assert {(r.file_id, r.reason) for r in got} == {(6, "unsupported file type"), (7, "undecodable"), (8, "undecodable")}
