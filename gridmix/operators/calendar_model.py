@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from gridmix.functions.shipping import ship_with_tasks
 from gridmix.operators.intensity import intensity_rows
+from gridmix.operators.profiles import calendar_grid
 
 BASE_YEAR = 2016
 TERMS = (
@@ -70,7 +71,12 @@ def calendar_cells(supply: DataFrame, grid_areas: DataFrame) -> DataFrame:
 
 def fit_calendar_model(supply: DataFrame, grid_areas: DataFrame) -> DataFrame:
     """Coefficients (utility, term, coefficient) of every area's calendar regression."""
-    return calendar_cells(supply, grid_areas).groupBy("utility").applyInPandas(solve_cells, COEFFICIENT_SCHEMA)
+    return fit_cells(calendar_cells(supply, grid_areas))
+
+
+def fit_cells(cells: DataFrame) -> DataFrame:
+    """Coefficients of every area from its :func:`calendar_cells`."""
+    return cells.groupBy("utility").applyInPandas(solve_cells, COEFFICIENT_SCHEMA)
 
 
 def store_coefficients(coefficients: DataFrame, path: str) -> None:
@@ -87,18 +93,17 @@ def check_prediction_year(year: int, current_year: int) -> None:
 
 
 def year_prediction(supply: DataFrame, coefficients: DataFrame, year: int, current_year: int) -> DataFrame:
-    """Predicted intensity of ``year`` for every observed (month, weekday, hour) of each area.
+    """Predicted intensity of ``year`` for every observed (month, weekday, hour) of each area."""
+    check_prediction_year(year, current_year)
+    return predict_grid(calendar_grid(supply, year), coefficients)
+
+
+def predict_grid(grid: DataFrame, coefficients: DataFrame) -> DataFrame:
+    """Predicted intensity of every ``utility, year, month, dayofweek, hour`` in ``grid``.
 
     The coefficients are turned into one map per area (42 entries) and joined to
     the calendar grid; each prediction is a few map lookups.
     """
-    check_prediction_year(year, current_year)
-    grid = supply.select(
-        "utility",
-        F.month("datetime").alias("month"),
-        F.dayofweek("datetime").alias("dayofweek"),
-        F.hour("datetime").alias("hour"),
-    ).distinct()
     model = coefficients.groupBy("utility").agg(
         F.map_from_entries(F.collect_list(F.struct("term", "coefficient"))).alias("_c")
     )
@@ -109,13 +114,13 @@ def year_prediction(supply: DataFrame, coefficients: DataFrame, year: int, curre
 
     pred = (
         term(F.lit("intercept"))
-        + term(F.lit("year")) * F.lit(float(int(year) - BASE_YEAR))
+        + term(F.lit("year")) * (F.col("year") - BASE_YEAR)
         + term(F.concat(F.lit("month_"), F.col("month").cast("string")))
         + term(F.concat(F.lit("dayofweek_"), F.col("dayofweek").cast("string")))
         + term(F.concat(F.lit("hour_"), F.col("hour").cast("string")))
     )
     return grid.join(model, "utility").select(
-        "utility", F.lit(int(year)).alias("year"), "month", "dayofweek", "hour",
+        "utility", "year", "month", "dayofweek", "hour",
         pred.alias("predicted_carbon_intensity"),
     )
 

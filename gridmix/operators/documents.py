@@ -49,20 +49,24 @@ def grouped_document(prof: DataFrame, key: str) -> DataFrame:
     )
 
 
-def nested_map_document(prof: DataFrame, keys: list[str], name: str,
-                        value: str = "carbon_intensity") -> DataFrame:
-    """``name: {k1: {k2: ... [records]}}`` per area, one map level per key."""
-    cur = prof.groupBy("utility", *keys).agg(_records(value, value).alias("v"))
+def nested_map_document(prof: DataFrame, keys: list[str], name: str, value: str = "carbon_intensity",
+                        per: tuple[str, ...] = ("utility",)) -> DataFrame:
+    """``name: {k1: {k2: ... [records]}}`` per area (or other columns ``per``), one map level per key."""
+    cur = prof.groupBy(*per, *keys).agg(_records(value, value).alias("v"))
     for depth in range(len(keys) - 1, -1, -1):
         outer = keys[:depth]
         entries = F.collect_list(F.struct(F.col(keys[depth]).alias("k"), F.col("v").alias("v")))
-        cur = cur.groupBy("utility", *outer).agg(F.map_from_entries(_by_key(entries)).alias("v"))
-    return cur.select("utility", F.col("v").alias(name))
+        cur = cur.groupBy(*per, *outer).agg(F.map_from_entries(_by_key(entries)).alias("v"))
+    return cur.select(*per, F.col("v").alias(name))
 
 
 def average_document(intensity: DataFrame, breakdown: str) -> DataFrame:
     """The served document of an average-day breakdown."""
-    prof = profile(intensity, breakdown)
+    return profile_document(profile(intensity, breakdown), breakdown)
+
+
+def profile_document(prof: DataFrame, breakdown: str) -> DataFrame:
+    """The served document of a computed profile (one row per area, calendar keys and hour)."""
     if breakdown == "hour":
         return hour_document(prof)
     if breakdown in ("year", "month"):
@@ -75,6 +79,23 @@ def average_document(intensity: DataFrame, breakdown: str) -> DataFrame:
     return nested_map_document(prof, BREAKDOWNS[breakdown], names[breakdown])
 
 
+def _historic_records(recs: str) -> Column:
+    """Records of (datetime, carbon_intensity) with their times as text."""
+    return F.transform(recs, lambda r: F.struct(render_timestamp(r["datetime"]).alias("timestamp"),
+                                                r["carbon_intensity"].alias("carbon_intensity"))).alias("historic")
+
+
+def _historic_days(supply: DataFrame, grid_areas: DataFrame) -> DataFrame:
+    """``recs``, the records of each area and day by time, then intensity (NULL first)."""
+    return hourly_intensity(supply, grid_areas).groupBy("utility", F.to_date("datetime").alias("date")).agg(
+        F.sort_array(F.collect_list(F.struct("datetime", "carbon_intensity"))).alias("recs"))
+
+
+def historic_day_documents(supply: DataFrame, grid_areas: DataFrame) -> DataFrame:
+    """The historic document of every stored day of each area."""
+    return _historic_days(supply, grid_areas).select("utility", "date", _historic_records("recs"))
+
+
 def historic_document(supply: DataFrame, grid_areas: DataFrame,
                       start_date: str | None = None, end_date: str | None = None) -> DataFrame:
     """Hourly intensity of a date range as one ordered record list per area.
@@ -83,32 +104,20 @@ def historic_document(supply: DataFrame, grid_areas: DataFrame,
     (area, day) group and then concatenated day by day, so the sort work is spread
     over days. Timestamps render as wall-clock digits with a ``+00:00`` suffix.
     """
-    rows = hourly_intensity(between_days(supply, "datetime", start_date, end_date), grid_areas)
-    days = rows.groupBy("utility", F.to_date("datetime").alias("date")).agg(
-        F.sort_array(F.collect_list(F.struct("datetime", "carbon_intensity"))).alias("recs")
-    )
+    days = _historic_days(between_days(supply, "datetime", start_date, end_date), grid_areas)
     per_area = days.groupBy("utility").agg(
         F.flatten(F.sort_array(F.collect_list(F.struct("date", "recs"))).getField("recs")).alias("recs")
     )
-    return per_area.select(
-        "utility",
-        F.transform(
-            "recs",
-            lambda r: F.struct(
-                render_timestamp(r["datetime"]).alias("timestamp"),
-                r["carbon_intensity"].alias("carbon_intensity"),
-            ),
-        ).alias("historic"),
-    )
+    return per_area.select("utility", _historic_records("recs"))
 
 
-def prediction_document(prediction: DataFrame, year: int) -> DataFrame:
-    """A future year's predicted average day as month -> weekday -> records, with its year."""
+def prediction_documents(prediction: DataFrame) -> DataFrame:
+    """The predicted average day of each area and year as month -> weekday -> records."""
     doc = nested_map_document(
         prediction, ["month", "dayofweek"], "carbon_intensity_by_month_and_weekday",
-        value="predicted_carbon_intensity",
+        value="predicted_carbon_intensity", per=("utility", "year"),
     )
-    return doc.select("utility", F.lit(int(year)).alias("prediction_year"), "carbon_intensity_by_month_and_weekday")
+    return doc.withColumnRenamed("year", "prediction_year")
 
 
 # ---- DuckDB statements of the same documents --------------------------------

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmix.functions.timecols import MICROS_PER_HOUR, add_hours, instant_as_grid_micros, instant_literal, ntz_micros
@@ -46,6 +46,12 @@ def newest_vintage(log: DataFrame) -> DataFrame:
     )
 
 
+def newest_hourly(log: DataFrame) -> DataFrame:
+    """One ``value`` per area and hour: the newest forecast, tied runs averaged; hours without one left out."""
+    hourly = newest_rows(log).groupBy("utility", "forecast_timestamp").agg(F.avg("forecast_value").alias("value"))
+    return hourly.filter("value is not null")
+
+
 def lowest_carbon_window(log: DataFrame, duration_hours: int = 4) -> DataFrame:
     """When to run a flexible load: each area's and day's cleanest block of consecutive hours.
 
@@ -57,10 +63,9 @@ def lowest_carbon_window(log: DataFrame, duration_hours: int = 4) -> DataFrame:
     length = int(duration_hours)
     if length < 1:
         raise ValueError(f"duration_hours must be at least 1, got {duration_hours}")
-    hourly = newest_rows(log).groupBy("utility", "forecast_timestamp").agg(F.avg("forecast_value").alias("value"))
     hour = F.col("forecast_timestamp")
     days = F.sequence(F.to_date(add_hours(hour, 1 - length)), F.to_date(hour))
-    near = hourly.filter("value is not null").withColumn("date", F.explode(days))
+    near = newest_hourly(log).withColumn("date", F.explode(days))
     block = Window.partitionBy("utility", "date").orderBy("hour_no").rangeBetween(0, length - 1)
     blocks = (
         near.withColumn("hour_no", F.floor(ntz_micros(hour) / MICROS_PER_HOUR))
@@ -111,18 +116,17 @@ def matched_forecasts(log: DataFrame, supply: DataFrame, grid_areas: DataFrame)
     return stamped.join(actual, ["utility", "forecast_timestamp"])
 
 
-def forecast_accuracy(log: DataFrame, supply: DataFrame, grid_areas: DataFrame) -> DataFrame:
-    """Mean absolute error and bias of stored forecasts per area and lead day.
+def lead_day() -> Column:
+    """Whole days from a run's creation, read on the grid clock (UTC+9), to the forecast hour."""
+    ahead = ntz_micros(F.col("forecast_timestamp")) - instant_as_grid_micros(F.col("date_created"))
+    return F.floor(ahead / F.lit(MICROS_PER_HOUR) / 24).cast("int")
 
-    Lead time runs from the run's creation, read on the grid clock (UTC+9), to
-    the forecast hour; ``lead_day`` is its whole number of days.
-    """
+
+def forecast_accuracy(log: DataFrame, supply: DataFrame, grid_areas: DataFrame) -> DataFrame:
+    """Mean absolute error and bias of stored forecasts per area and :func:`lead_day`."""
     m = matched_forecasts(log, supply, grid_areas)
-    lead_hours = (ntz_micros(F.col("forecast_timestamp")) - instant_as_grid_micros(F.col("date_created"))) / F.lit(
-        MICROS_PER_HOUR
-    )
     err = F.col("forecast_value") - F.col("actual")
-    return m.groupBy("utility", F.floor(lead_hours / 24).cast("int").alias("lead_day")).agg(
+    return m.groupBy("utility", lead_day().alias("lead_day")).agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.abs(err)).alias("mae"), F.avg(err).alias("bias")
     )
 
@@ -186,7 +190,7 @@ SELECT utility, forecast_timestamp, count(DISTINCT date_created) AS vintages,
 FROM forecast_log WHERE date_created IS NOT NULL GROUP BY ALL
 """
 
-_MATCHED_SQL = f"""
+MATCHED_SQL = f"""
 WITH a AS (SELECT utility, datetime, avg(carbon_intensity) AS actual FROM ({INTENSITY_ROWS_SQL}) hi
            GROUP BY ALL HAVING avg(carbon_intensity) IS NOT NULL)
 SELECT l.*, a.actual FROM forecast_log l
@@ -199,7 +203,7 @@ SELECT utility,
        CAST(floor((epoch_us(forecast_timestamp) - epoch_us(date_created) - 9 * 3600000000) / 3600000000.0 / 24)
             AS INTEGER) AS lead_day,
        count(*) AS n, avg(abs(forecast_value - actual)) AS mae, avg(forecast_value - actual) AS bias
-FROM ({_MATCHED_SQL}) m GROUP BY ALL
+FROM ({MATCHED_SQL}) m GROUP BY ALL
 """
 
 FORECAST_INTERVAL_COVERAGE_SQL = f"""
@@ -208,7 +212,7 @@ SELECT utility, count(*) AS n,
                         AND actual <= prediction_interval_upper_bound) AS covered,
        count(*) FILTER (WHERE prediction_interval_lower_bound <= actual
                         AND actual <= prediction_interval_upper_bound) / count(*) AS coverage
-FROM ({_MATCHED_SQL}) m GROUP BY utility
+FROM ({MATCHED_SQL}) m GROUP BY utility
 """
 
 

@@ -3,7 +3,8 @@
 Each function takes a ``SparkSession`` and the folder holding the tables
 (``grid_areas.parquet``, ``supply_hourly.parquet``, ...) and returns a DataFrame.
 Parameters have defaults that cover the whole stored history, so every query
-runs over the complete tables.
+runs over the complete tables. Queries that serve one area's readers take its ``utility``;
+only that area's rows are then read, and an unknown area is a ``ValueError``.
 """
 
 from __future__ import annotations
@@ -12,17 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridmix.operators import analytics as _analytics
 from gridmix.operators import calendar_model as _calendar
+from gridmix.operators import calibration as _calibration
 from gridmix.operators import documents as _documents
 from gridmix.operators import forecasting as _forecasting
 from gridmix.operators import factors as _factors
 from gridmix.operators import intensity as _intensity
 from gridmix.operators import profiles as _profiles
+from gridmix.operators import schedule as _schedule
 from gridmix.operators import seasonal as _seasonal
 from gridmix.operators import storage as _storage
 from gridmix.operators import supply as _supply
 from gridmix.operators import vintages as _vintages
 from gridmix.plans import forecasts as _forecast_jobs
 from gridmix.plans import monthly as _monthly
+from gridmix.plans import publish as _publish
 from gridmix.plans import refresh as _refresh
 from gridmix.plans import snapshots as _snapshots
 from gridmix.plans import store as _store
@@ -35,11 +39,12 @@ from gridmix.sources.layouts import load_area_reports
 from gridmix.streaming import files as _stream_files
 from gridmix.streaming import forecasts as _stream_forecasts
 from gridmix.streaming import supply as _stream_supply
-from gridmix.sources.tables import read_table
+from gridmix.sources.tables import read_forecasts, read_generation, read_table
 
 # Date ranges have no default ends: a start alone means that day, neither means all stored rows.
 PREDICTION_YEAR = 2030
 CURRENT_YEAR = 2026
+PUBLISHED_FROM = 2024
 GRID_YEAR = 2030
 AS_OF = "2024-03-01 00:00:00"
 GREENEST_K = 3
@@ -55,6 +60,14 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def _only(utility: str | None) -> list[str] | None:
+    return None if utility is None else [utility]
+
+
+def _supply_and_areas(spark: SparkSession, root: str, utility: str | None = None) -> tuple[DataFrame, DataFrame]:
+    return read_generation(spark, root, _only(utility)), _t(spark, root, "grid_areas")
+
+
 # ---- factors and intensity -------------------------------------------------
 
 def emission_factors(spark: SparkSession, root: str) -> DataFrame:
@@ -67,9 +80,9 @@ def factors_from_json(spark: SparkSession, root: str) -> DataFrame:
     return _factors.factors_from_json(_t(spark, root, "factor_docs"), _t(spark, root, "grid_areas"))
 
 
-def hourly_intensity(spark: SparkSession, root: str) -> DataFrame:
+def hourly_intensity(spark: SparkSession, root: str, utility: str | None = None) -> DataFrame:
     """Carbon intensity of every stored supply hour."""
-    return _intensity.hourly_intensity(_t(spark, root, "supply_hourly"), _t(spark, root, "grid_areas"))
+    return _intensity.hourly_intensity(*_supply_and_areas(spark, root, utility))
 
 
 def signed_intensity(spark: SparkSession, root: str) -> DataFrame:
@@ -78,47 +91,45 @@ def signed_intensity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def historic_intensity(spark: SparkSession, root: str, start_date: str | None = None,
-                       end_date: str | None = None) -> DataFrame:
+                       end_date: str | None = None, utility: str | None = None) -> DataFrame:
     """Hourly intensity over an inclusive range of days."""
-    return _intensity.historic_intensity(
-        _t(spark, root, "supply_hourly"), _t(spark, root, "grid_areas"), start_date, end_date
-    )
+    return _intensity.historic_intensity(*_supply_and_areas(spark, root, utility), start_date, end_date)
 
 
 # ---- profiles ---------------------------------------------------------------
 
-def _average(spark: SparkSession, root: str, breakdown: str) -> DataFrame:
-    return _profiles.average_day(_t(spark, root, "supply_hourly"), _t(spark, root, "grid_areas"), breakdown)
+def _average(spark: SparkSession, root: str, breakdown: str, utility: str | None) -> DataFrame:
+    return _profiles.average_day(*_supply_and_areas(spark, root, utility), breakdown)
 
 
-def average_day(spark: SparkSession, root: str) -> DataFrame:
+def average_day(spark: SparkSession, root: str, utility: str | None = None) -> DataFrame:
     """Mean intensity per area and hour of day."""
-    return _average(spark, root, "hour")
+    return _average(spark, root, "hour", utility)
 
 
-def average_day_by_year(spark: SparkSession, root: str) -> DataFrame:
+def average_day_by_year(spark: SparkSession, root: str, utility: str | None = None) -> DataFrame:
     """Average day per calendar year."""
-    return _average(spark, root, "year")
+    return _average(spark, root, "year", utility)
 
 
-def average_day_by_month(spark: SparkSession, root: str) -> DataFrame:
+def average_day_by_month(spark: SparkSession, root: str, utility: str | None = None) -> DataFrame:
     """Average day per calendar month, years pooled."""
-    return _average(spark, root, "month")
+    return _average(spark, root, "month", utility)
 
 
-def average_day_by_month_and_year(spark: SparkSession, root: str) -> DataFrame:
+def average_day_by_month_and_year(spark: SparkSession, root: str, utility: str | None = None) -> DataFrame:
     """Average day per year and month."""
-    return _average(spark, root, "month_and_year")
+    return _average(spark, root, "month_and_year", utility)
 
 
-def average_day_by_month_and_weekday(spark: SparkSession, root: str) -> DataFrame:
+def average_day_by_month_and_weekday(spark: SparkSession, root: str, utility: str | None = None) -> DataFrame:
     """Average day per month and weekday, years pooled."""
-    return _average(spark, root, "month_and_weekday")
+    return _average(spark, root, "month_and_weekday", utility)
 
 
-def average_day_by_year_month_and_weekday(spark: SparkSession, root: str) -> DataFrame:
+def average_day_by_year_month_and_weekday(spark: SparkSession, root: str, utility: str | None = None) -> DataFrame:
     """Average day per year, month and weekday."""
-    return _average(spark, root, "year_month_and_weekday")
+    return _average(spark, root, "year_month_and_weekday", utility)
 
 
 def calendar_grid(spark: SparkSession, root: str, year: int = GRID_YEAR) -> DataFrame:
@@ -155,55 +166,59 @@ def legacy_clock_average_day(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- documents --------------------------------------------------------------
 
-def _document(spark: SparkSession, root: str, breakdown: str) -> DataFrame:
-    rows = _intensity.intensity_rows(_t(spark, root, "supply_hourly"), _t(spark, root, "grid_areas"))
+def _document(spark: SparkSession, root: str, breakdown: str, utility: str | None) -> DataFrame:
+    rows = _intensity.intensity_rows(*_supply_and_areas(spark, root, utility))
     return _documents.average_document(rows, breakdown)
 
 
-def average_day_document(spark: SparkSession, root: str) -> DataFrame:
+def average_day_document(spark: SparkSession, root: str, utility: str | None = None) -> DataFrame:
     """Average day per area as a document of hourly records."""
-    return _document(spark, root, "hour")
+    return _document(spark, root, "hour", utility)
 
 
-def average_by_year_document(spark: SparkSession, root: str) -> DataFrame:
+def average_by_year_document(spark: SparkSession, root: str, utility: str | None = None) -> DataFrame:
     """Average day per year as a document grouped by year."""
-    return _document(spark, root, "year")
+    return _document(spark, root, "year", utility)
 
 
-def average_by_month_document(spark: SparkSession, root: str) -> DataFrame:
+def average_by_month_document(spark: SparkSession, root: str, utility: str | None = None) -> DataFrame:
     """Average day per month as a document grouped by month."""
-    return _document(spark, root, "month")
+    return _document(spark, root, "month", utility)
 
 
-def average_by_month_and_weekday_document(spark: SparkSession, root: str) -> DataFrame:
+def average_by_month_and_weekday_document(spark: SparkSession, root: str, utility: str | None = None) -> DataFrame:
     """Average day as nested maps month -> weekday -> records."""
-    return _document(spark, root, "month_and_weekday")
+    return _document(spark, root, "month_and_weekday", utility)
 
 
-def average_by_month_and_year_document(spark: SparkSession, root: str) -> DataFrame:
+def average_by_month_and_year_document(spark: SparkSession, root: str, utility: str | None = None) -> DataFrame:
     """Average day as nested maps year -> month -> records."""
-    return _document(spark, root, "month_and_year")
+    return _document(spark, root, "month_and_year", utility)
 
 
-def average_by_year_month_and_weekday_document(spark: SparkSession, root: str) -> DataFrame:
+def average_by_year_month_and_weekday_document(spark: SparkSession, root: str, utility: str | None = None) -> DataFrame:
     """Average day as nested maps year -> month -> weekday -> records."""
-    return _document(spark, root, "year_month_and_weekday")
+    return _document(spark, root, "year_month_and_weekday", utility)
 
 
 def historic_document(spark: SparkSession, root: str, start_date: str | None = None,
-                      end_date: str | None = None) -> DataFrame:
+                      end_date: str | None = None, utility: str | None = None) -> DataFrame:
     """Hourly intensity of a date range as one ordered record list per area."""
-    return _documents.historic_document(
-        _t(spark, root, "supply_hourly"), _t(spark, root, "grid_areas"), start_date, end_date
-    )
+    return _documents.historic_document(*_supply_and_areas(spark, root, utility), start_date, end_date)
 
 
-# ---- supply history ----------------------------------------------------------
+def publish_api_documents(spark: SparkSession, root: str, current_year: int = PUBLISHED_FROM, site: str | None = None) -> DataFrame:
+    """Stores every response of the read API for all areas as JSON documents and returns them.
 
-def _supply_and_areas(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    return _t(spark, root, "supply_hourly"), _t(spark, root, "grid_areas")
+    ``site`` is the folder of an earlier run, whose documents are then replaced.
+    """
+    site = site or job_folder(spark, "api_documents")
+    _publish.publish_documents(*_supply_and_areas(spark, root), _t(spark, root, "forecast_log"), site, current_year)
+    return _publish.read_documents(spark, site)
 
 
+# ---- supply history ----------------------------------------------------------
+
 def current_supply(spark: SparkSession, root: str) -> DataFrame:
     """One current row per area and hour, written as a table and read back."""
     resolved = _supply.current_supply(_t(spark, root, "supply_hourly"))
@@ -317,9 +332,9 @@ def intensity_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
 # ---- forecast log ----------------------------------------------------------
 
 def latest_forecast(spark: SparkSession, root: str, start_date: str | None = None,
-                    end_date: str | None = None) -> DataFrame:
+                    end_date: str | None = None, utility: str | None = None) -> DataFrame:
     """Newest stored forecast per area and hour in a day range."""
-    return _vintages.latest_forecast(_t(spark, root, "forecast_log"), start_date, end_date)
+    return _vintages.latest_forecast(read_forecasts(spark, root, _only(utility)), start_date, end_date)
 
 
 def forecast_as_of(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
@@ -337,6 +352,16 @@ def lowest_carbon_window(spark: SparkSession, root: str, duration_hours: int = L
     return _vintages.lowest_carbon_window(_t(spark, root, "forecast_log"), duration_hours)
 
 
+def storage_schedule(spark: SparkSession, root: str, capacity_kwh: int = 4, efficiency: float = 0.8) -> DataFrame:
+    """When to charge and discharge a battery so that it saves the most carbon over the newest forecast."""
+    return _schedule.storage_schedule(_t(spark, root, "forecast_log"), capacity_kwh, efficiency)
+
+
+def calibrated_forecast(spark: SparkSession, root: str, confidence_level: float = 0.95) -> DataFrame:
+    """Newest forecast of the hours to come, corrected by earlier errors at the same lead."""
+    return _calibration.calibrated_forecast(_t(spark, root, "forecast_log"), *_supply_and_areas(spark, root), confidence_level)
+
+
 def forecast_runs(spark: SparkSession, root: str) -> DataFrame:
     """Inventory of forecast runs."""
     return _vintages.forecast_runs(_t(spark, root, "forecast_log"))
@@ -527,17 +552,18 @@ def fit_calendar_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def year_prediction(spark: SparkSession, root: str, year: int = PREDICTION_YEAR,
-                    current_year: int = CURRENT_YEAR) -> DataFrame:
+                    current_year: int = CURRENT_YEAR, utility: str | None = None) -> DataFrame:
     """Predicted average day of a future year for each observed month, weekday and hour."""
     _calendar.check_prediction_year(year, current_year)
-    supply, areas = _supply_and_areas(spark, root)
+    supply, areas = _supply_and_areas(spark, root, utility)
     return _calendar.year_prediction(supply, _calendar.fit_calendar_model(supply, areas), year, current_year)
 
 
 def prediction_document(spark: SparkSession, root: str, year: int = PREDICTION_YEAR,
-                        current_year: int = CURRENT_YEAR) -> DataFrame:
+                        current_year: int = CURRENT_YEAR, utility: str | None = None) -> DataFrame:
     """A future year's predicted average day as month -> weekday -> records per area."""
-    return _documents.prediction_document(year_prediction(spark, root, year, current_year), year)
+    return _documents.prediction_documents(year_prediction(spark, root, year, current_year, utility)).select(
+        "utility", "prediction_year", "carbon_intensity_by_month_and_weekday")
 
 
 def _stored_models(spark: SparkSession, root: str) -> DataFrame:

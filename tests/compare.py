@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("grid_areas", "supply_hourly", "forecast_log", "landed_files",
-          "index_pages", "holidays", "factor_docs")
+          "index_pages", "holidays", "factor_docs", "events")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
