@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gridmix.functions.timecols import instant_literal
 from gridmix.plans import store
-from gridmix.sources.layouts import LAYOUTS, layout_lines, load_area_reports, load_layout
+from gridmix.sources.layouts import LAYOUTS, area_report_lines, layout_lines, load_area_reports, load_layout
 from gridmix.sources.quarantine import quarantine_from_lines
 
 
@@ -30,6 +30,17 @@ def loaded_rows(landed: DataFrame, grid_areas: DataFrame) -> tuple[DataFrame, Da
     return rows, quarantine_from_lines(lines, bounded)
 
 
+def load_reports(landed: DataFrame, grid_areas: DataFrame, layout: str) -> tuple[DataFrame, DataFrame]:
+    """(rows, rejects) of the areas that use one layout.
+
+    A file that can't be read is skipped, a reading that must be an integer and isn't fails
+    its area. ``rejects`` lists these files: ``file_id, utility, path, reason``.
+    """
+    lay = LAYOUTS[layout]
+    lines, bounded = area_report_lines(landed, grid_areas, lay)
+    return load_layout(lines, lay, bounded), quarantine_from_lines(lines, bounded, (lay,))
+
+
 class NothingLoaded(RuntimeError):
     """An area's reports gave no rows, because it has none or its load failed."""
 

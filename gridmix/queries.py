@@ -35,7 +35,6 @@ from gridmix.session import job_folder
 from gridmix.sources import landed as _landed
 from gridmix.sources import links as _links
 from gridmix.sources import quarantine as _quarantine
-from gridmix.sources.layouts import load_area_reports
 from gridmix.streaming import files as _stream_files
 from gridmix.streaming import forecasts as _stream_forecasts
 from gridmix.streaming import supply as _stream_supply
@@ -384,9 +383,9 @@ def forecast_interval_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- landed files and loaders ------------------------------------------------
 
-def decode_report_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every line of every landed CSV fetch, split into cells."""
-    return _landed.decode_report_lines(_t(spark, root, "landed_files"))
+def decode_report_lines(spark: SparkSession, root: str, job: str | None = None) -> DataFrame:
+    """Every line of every landed CSV fetch, split into cells; ``rejects`` in the job's folder lists undecodable files."""
+    return _landed.decode_report_lines(_t(spark, root, "landed_files"), job or job_folder(spark, "decode_report_lines"))
 
 
 def read_workbook_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -420,58 +419,62 @@ def report_download_list(spark: SparkSession, root: str, fixed_files: list[tuple
                                        _t(spark, root, "landed_files"), fixed_files)
 
 
-def _load(spark: SparkSession, root: str, layout: str) -> DataFrame:
-    return load_area_reports(_t(spark, root, "landed_files"), _t(spark, root, "grid_areas"), layout)
+# ``job`` is a new folder for what a load reports: its ``rejects`` lists skipped files and those that failed their area.
 
+def _load(spark: SparkSession, root: str, layout: str, job: str | None) -> DataFrame:
+    rows, rejects = _refresh.load_reports(_t(spark, root, "landed_files"), _t(spark, root, "grid_areas"), layout)
+    rejects.write.parquet(f"{job or job_folder(spark, f'load_{layout}')}/rejects")
+    return rows
 
-def load_twocol_ascii(spark: SparkSession, root: str) -> DataFrame:
+
+def load_twocol_ascii(spark: SparkSession, root: str, job: str | None = None) -> DataFrame:
     """Supply rows from twocol_ascii reports."""
-    return _load(spark, root, "twocol_ascii")
+    return _load(spark, root, "twocol_ascii", job)
 
 
-def load_twocol_strict(spark: SparkSession, root: str) -> DataFrame:
+def load_twocol_strict(spark: SparkSession, root: str, job: str | None = None) -> DataFrame:
     """Supply rows from twocol_strict reports (areas with a non-integer cell fail)."""
-    return _load(spark, root, "twocol_strict")
+    return _load(spark, root, "twocol_strict", job)
 
 
-def load_dayfill_total(spark: SparkSession, root: str) -> DataFrame:
+def load_dayfill_total(spark: SparkSession, root: str, job: str | None = None) -> DataFrame:
     """Supply rows from dayfill_total reports."""
-    return _load(spark, root, "dayfill_total")
+    return _load(spark, root, "dayfill_total", job)
 
 
-def load_onecol_zoned(spark: SparkSession, root: str) -> DataFrame:
+def load_onecol_zoned(spark: SparkSession, root: str, job: str | None = None) -> DataFrame:
     """Supply rows from onecol_zoned reports."""
-    return _load(spark, root, "onecol_zoned")
+    return _load(spark, root, "onecol_zoned", job)
 
 
-def load_positional_wide(spark: SparkSession, root: str) -> DataFrame:
+def load_positional_wide(spark: SparkSession, root: str, job: str | None = None) -> DataFrame:
     """Supply rows from positional_wide reports."""
-    return _load(spark, root, "positional_wide")
+    return _load(spark, root, "positional_wide", job)
 
 
-def load_yearless(spark: SparkSession, root: str) -> DataFrame:
+def load_yearless(spark: SparkSession, root: str, job: str | None = None) -> DataFrame:
     """Supply rows from yearless reports."""
-    return _load(spark, root, "yearless")
+    return _load(spark, root, "yearless", job)
 
 
-def load_positional_sparse(spark: SparkSession, root: str) -> DataFrame:
+def load_positional_sparse(spark: SparkSession, root: str, job: str | None = None) -> DataFrame:
     """Supply rows from positional_sparse reports."""
-    return _load(spark, root, "positional_sparse")
+    return _load(spark, root, "positional_sparse", job)
 
 
-def load_blankhead_da(spark: SparkSession, root: str) -> DataFrame:
+def load_blankhead_da(spark: SparkSession, root: str, job: str | None = None) -> DataFrame:
     """Supply rows from blankhead_da reports."""
-    return _load(spark, root, "blankhead_da")
+    return _load(spark, root, "blankhead_da", job)
 
 
-def load_onecol_reordered(spark: SparkSession, root: str) -> DataFrame:
+def load_onecol_reordered(spark: SparkSession, root: str, job: str | None = None) -> DataFrame:
     """Supply rows from onecol_reordered reports."""
-    return _load(spark, root, "onecol_reordered")
+    return _load(spark, root, "onecol_reordered", job)
 
 
-def load_workbook_da(spark: SparkSession, root: str) -> DataFrame:
+def load_workbook_da(spark: SparkSession, root: str, job: str | None = None) -> DataFrame:
     """Supply rows from workbook_da reports."""
-    return _load(spark, root, "workbook_da")
+    return _load(spark, root, "workbook_da", job)
 
 
 def landed_vs_stored_hours(spark: SparkSession, root: str) -> DataFrame:
@@ -622,11 +625,13 @@ def refresh_one_area(spark: SparkSession, root: str, utility: str | None = None,
     )
 
 
-def refresh_all_areas(spark: SparkSession, root: str, run_time: str = RUN_TIME) -> DataFrame:
-    """Full refresh of every area on copies of the stored history and forecast log."""
-    folder = job_folder(spark, "refresh_all_areas")
-    _store.init_store(_t(spark, root, "supply_hourly"), f"{folder}/store")
-    _store.init_forecast_log(_t(spark, root, "forecast_log"), f"{folder}/log")
+def refresh_all_areas(spark: SparkSession, root: str, run_time: str = RUN_TIME, job: str | None = None) -> DataFrame:
+    """Full refresh of every area on copies of the stored history and forecast log.
+
+    ``job`` is the folder of a run that stopped; its finished steps aren't repeated.
+    """
+    folder = job or job_folder(spark, "refresh_all_areas")
+    _forecast_jobs.start_job(_t(spark, root, "supply_hourly"), _t(spark, root, "forecast_log"), folder)
     return _forecast_jobs.refresh_all_areas(
         _t(spark, root, "landed_files"), _t(spark, root, "grid_areas"), _t(spark, root, "holidays"), folder, run_time
     )

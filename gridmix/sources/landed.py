@@ -148,15 +148,16 @@ def unsupported_files(files: DataFrame) -> DataFrame:
         F.lit(UNSUPPORTED).alias("error"))
 
 
-def decode_report_lines(landed: DataFrame) -> DataFrame:
-    """Every line of every landed CSV fetch as cells; undecodable files give no rows."""
-    lines = csv_lines(landed)
-    return lines.filter(F.col("error").isNull()).select("file_id", "path", "line_no", "cells")
-
+def decode_report_lines(landed: DataFrame, root: str) -> DataFrame:
+    """Every line of every landed CSV fetch as cells.
 
-def undecodable_files(landed: DataFrame) -> DataFrame:
-    """Landed CSV fetches that fail to decode, with the reason."""
-    return csv_lines(landed).filter(F.col("error").isNotNull()).select("file_id", "utility", "path", "error")
+    Files are decoded once, into ``lines`` below ``root``. Those that fail give no lines
+    and are listed in ``rejects`` there, with the reason.
+    """
+    csv_lines(landed).write.parquet(f"{root}/lines")
+    lines = landed.sparkSession.read.schema(LINES_SCHEMA).parquet(f"{root}/lines")
+    lines.filter(F.col("error").isNotNull()).select("file_id", "utility", "path", "error").write.parquet(f"{root}/rejects")
+    return lines.filter(F.col("error").isNull()).select("file_id", "path", "line_no", "cells")
 
 
 def read_workbook_rows(landed: DataFrame) -> DataFrame:

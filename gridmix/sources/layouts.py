@@ -244,12 +244,11 @@ def decode_checkpointed(files: DataFrame, kinds: tuple[str, ...] = ("csv", "xlsx
     executor re-reads the checkpoint instead of re-decoding.
     """
     checkpoint_root(files.sparkSession)
-    parts = []
+    lines = unsupported_files(files)
     if "csv" in kinds:
-        parts.append(csv_lines(files))
+        lines = lines.unionByName(csv_lines(files))
     if "xlsx" in kinds:
-        parts.append(workbook_rows(files))
-    lines = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]).unionByName(unsupported_files(files))
+        lines = lines.unionByName(workbook_rows(files))
     # Persisting first lets the checkpoint write reuse the decoded rows instead of
     # decoding a second time; the cache is dropped once the checkpoint exists.
     lines = lines.persist()
@@ -432,8 +431,14 @@ def load_layout(lines: DataFrame, layout: Layout, files_bounded: bool = True,
 def load_area_reports(landed: DataFrame, grid_areas: DataFrame, layout: Layout | str) -> DataFrame:
     """Load the newest fetch of every report of the areas using ``layout``."""
     lay = LAYOUTS[layout] if isinstance(layout, str) else layout
-    files, bounded = layout_files(landed, grid_areas, lay)
-    return load_layout(decode_checkpointed(files, (lay.kind,), bounded, (lay,)), lay, bounded)
+    lines, bounded = area_report_lines(landed, grid_areas, lay)
+    return load_layout(lines, lay, bounded)
+
+
+def area_report_lines(landed: DataFrame, grid_areas: DataFrame, layout: Layout) -> tuple[DataFrame, bool]:
+    """Decoded lines of the newest fetch of every report of one layout, as :func:`layout_lines` gives them for all."""
+    files, bounded = layout_files(landed, grid_areas, layout)
+    return decode_checkpointed(files, (layout.kind,), bounded, (layout,)), bounded
 
 
 def layout_lines(landed: DataFrame, grid_areas: DataFrame,

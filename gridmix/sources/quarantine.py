@@ -14,16 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmix.sources.landed import UNSUPPORTED
-from gridmix.sources.layouts import LAYOUTS, layout_lines, strict_violations
+from gridmix.sources.layouts import LAYOUTS, Layout, layout_lines, strict_violations
 
 
-def quarantine_from_lines(lines: DataFrame, files_bounded: bool = True) -> DataFrame:
-    """Rejected files from decoded, layout-tagged lines of the current fetches."""
+def quarantine_from_lines(lines: DataFrame, files_bounded: bool = True, layouts: tuple[Layout, ...] | None = None) -> DataFrame:
+    """Rejected files from decoded, layout-tagged lines of the current fetches (``layouts`` names those among them)."""
     undecodable = lines.filter(F.col("error").isNotNull()).select(
         "file_id", "utility", "path", F.when(F.col("error") == UNSUPPORTED, UNSUPPORTED).otherwise("undecodable").alias("reason"), F.lit(0).alias("_rank")
     )
     out = undecodable
-    for lay in LAYOUTS.values():
+    for lay in layouts or LAYOUTS.values():
         if not lay.strict_integers:
             continue
         strict = lines.filter(F.col("layout") == lay.name)

@@ -1,10 +1,12 @@
 """Report loaders and landed-file queries against a plain-Python reading of the same files."""
 
+import datetime
 import os
 
 import pytest
 
 from gridmix import queries as q
+from gridmix.plans import refresh
 from gridmix.sources import landed, links
 from gridmix.sources.layouts import LAYOUTS
 from tests import brute_reports
@@ -78,3 +80,23 @@ def test_file_manifest_marks_landed(spark, sf001):
     for area_rows in by_area.values():
         assert sorted(r["seq"] for r in area_rows) == list(range(1, len(area_rows) + 1))
     assert any(r["landed"] for r in rows) and any(not r["landed"] for r in rows)
+
+
+def test_loads_list_the_files_they_reject(spark, tmp_path):
+    """Made-up reports: one that isn't cp932, one of an unsupported type and one with a broken reading."""
+    at = datetime.datetime(2024, 1, 1)
+    head = ",".join(text for text, _, _ in LAYOUTS["twocol_strict"].header)
+    strict = "\n".join([*["x"] * LAYOUTS["twocol_strict"].skip, head, ",".join(["2024/1/1", "0:00", "1.5"])]).encode("cp932")
+    files = [(1, "north", "n/bad.csv", at, 1, b"\x81"), (2, "north", "n/old.xls", at, 1, b"x"), (3, "north", "n/good.csv", at, 1, b"a,b"),
+             (4, "south", "s/junk.csv", at, len(strict), strict)]
+    landed_files = spark.createDataFrame(files, "file_id long, utility string, path string, fetched_at timestamp, length long, content binary")
+    areas = spark.createDataFrame([("north", "twocol_ascii"), ("south", "twocol_strict")], "utility string, layout string")
+
+    def listed(layout):
+        return sorted((r.path, r.reason) for r in refresh.load_reports(landed_files, areas, layout)[1].collect())
+
+    assert listed("twocol_ascii") == [("n/bad.csv", "undecodable"), ("n/old.xls", "unsupported file type")]
+    assert listed("twocol_strict") == [("s/junk.csv", "non_integer")]
+    lines = landed.decode_report_lines(landed_files, str(tmp_path / "decoded"))
+    assert {r.path for r in lines.collect()} == {"n/good.csv", "s/junk.csv"}
+    assert [r.path for r in spark.read.parquet(str(tmp_path / "decoded/rejects")).collect()] == ["n/bad.csv"]
