@@ -40,11 +40,12 @@ class StreamPaths:
 
 def file_stream(spark: SparkSession, source_dir: str, pattern: str, schema: StructType,
                 files_per_batch: int | None = None) -> DataFrame:
-    """A stream over Parquet files of ``source_dir`` whose names match ``pattern``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """A stream over what matches ``pattern`` in ``source_dir``: Parquet files, or folders of them, as Spark writes a table."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
-    return reader.parquet(source_dir)
+    # Braces make a plain name a pattern too; a stream takes a path without one for a folder.
+    return reader.parquet(f"{source_dir}/{{{pattern}}}")
 
 
 def change_writer(paths: StreamPaths):

@@ -109,3 +109,13 @@ def test_a_query_continues_in_its_job_folder(spark, scratch):
     again = q.stream_average_day(spark, root, f"{scratch}/job")
     assert sorted(os.listdir(f"{scratch}/job/changes")) == batches
     assert sorted(map(str, spark_rows(again))) == sorted(map(str, rows)) == sorted(map(str, spark_rows(first)))
+
+
+def test_a_table_stored_as_a_folder_is_streamed_like_one_file(spark, scratch):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    areas = read_table(spark, root, "grid_areas")
+    read_table(spark, root, "landed_files").repartition(3).write.parquet(f"{scratch}/tables/landed_files.parquet")
+    got = stream_files.stream_file_ingest(spark, f"{scratch}/tables", "landed_files.parquet", areas, f"{scratch}/folder")
+    want = stream_files.stream_file_ingest(spark, root, "landed_files.parquet", areas, f"{scratch}/file")
+    assert want.count() > 0
+    assert_same_rows(spark_rows(got), spark_rows(want))
