@@ -343,6 +343,23 @@ def test_related_licences_are_told_apart(spark):
     assert {r.doc_id: r.labels for r in found} == dict(enumerate(notices.values()))
 
 
+def test_copies_of_a_text_are_compared_once(spark, monkeypatch):
+    tables = {}
+
+    store = near_duplicates.stored
+
+    def keep(df, name):
+        tables[name] = store(df, name)
+        return tables[name]
+
+    monkeypatch.setattr(near_duplicates, "stored", keep)
+    first, other = (" ".join(f"{x}{i}" for i in range(40)) for x in "ab")
+    rows = [(i, other if i % 3 == 0 else first) for i in range(1, 61)]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.id, r.component_id) for r in found} == {(i, 3 if i % 3 == 0 else 1) for i in range(1, 61)}
+    assert tables["shared-shingles"].count() == 0
+
+
 def test_near_passages_may_lack_any_of_their_words(spark):
     passage = [f"p{i}" for i in range(10)]
 
