@@ -112,6 +112,39 @@ def test_filter_gives_the_exact_likelihood(ar, ma):
     assert np.log(f).sum() + (v * v / f).sum() == pytest.approx(np.linalg.slogdet(covariance)[1] + x @ np.linalg.solve(covariance, x), rel=1e-5)
 
 
+@pytest.mark.parametrize("d", [0, 1, 2])
+@pytest.mark.parametrize("ar,ma", [([1.2, -0.5], [0.4]), ([0.5], [0.4, 0.3, 0.1]), ([], [-0.98]), ([0.9], []), ([], [])])
+def test_joined_pieces_give_what_the_filter_gives(ar, ma, d):
+    draw = np.random.default_rng(2)
+    values = draw.normal(size=1500)
+    values[draw.random(1500) < 0.03] = np.nan
+    values[:2] = values[-4:] = values[700:710] = np.nan
+    values[2:5] = 1, 2, 1
+    # A gap longer than a piece.
+    values[900:1150] = np.nan
+    model = arima.StateSpace(np.array(ar), np.array(ma), d)
+    v, f, state, covariance = model.filter(values)
+    series = arima.Series(values, d)
+    squares, logs, last, spread = series.likelihood([model, model])
+    assert series.n == len(v)
+    assert squares == pytest.approx(np.full(2, (v * v / f).sum()), rel=1e-6)
+    assert logs == pytest.approx(np.full(2, np.log(f).sum()), abs=1e-3)
+    assert np.allclose(last[1], state, atol=1e-5) and np.allclose(spread[1], covariance, atol=1e-5)
+
+
+def test_orders_are_compared_without_passes_over_the_hours(monkeypatch):
+    x = _ar_process(3000, 0.7, 5.0, seed=2)
+    x[np.random.default_rng(3).random(3000) < 0.05] = np.nan
+
+    def fail(*_):
+        raise AssertionError("one pass over all hours for each model tried is too slow for long histories")
+
+    monkeypatch.setattr(arima.StateSpace, "filter", fail)
+    fit = arima.fit_arima(x, 0)
+    assert fit.n == (~np.isnan(x)).sum() and fit.sigma2 == pytest.approx(25.0, rel=0.1)
+    assert np.allclose(_answers(fit.ar, fit.ma, 4), [1, 0.7, 0.49, 0.343], atol=0.08)
+
+
 def test_differences_as_often_as_needed(spark):
     rng = np.random.default_rng(3)
     noise = rng.normal(0, 1, 2000)
