@@ -145,6 +145,35 @@ def test_orders_are_compared_without_passes_over_the_hours(monkeypatch):
     assert np.allclose(_answers(fit.ar, fit.ma, 4), [1, 0.7, 0.49, 0.343], atol=0.08)
 
 
+def test_a_daily_cycle_takes_few_likelihoods(monkeypatch):
+    draw = np.random.default_rng(5)
+    # A daily cycle that slowly changes, in noise: a long flat valley of the likelihood.
+    turn, cycle = np.exp(2j * np.pi / 24), np.zeros(4000, complex)
+    for t in range(1, 4000):
+        cycle[t] = 0.995 * turn * cycle[t - 1] + draw.normal() + 1j * draw.normal()
+    values = 0.3 * cycle.real + draw.normal(size=4000)
+    values[draw.random(4000) < 0.01] = np.nan
+    tried, likelihood = [], arima.Series.likelihood
+    monkeypatch.setattr(arima.Series, "likelihood", lambda self, models: tried.extend(models) or likelihood(self, models))
+    fit = arima.fit_arima(values, 0)
+    assert len(tried) < 200
+    assert (len(fit.ar), len(fit.ma)) == (2, 2)
+    assert np.abs(np.roots([1, *-fit.ar])) == pytest.approx(0.995, abs=0.01)
+
+
+@pytest.mark.parametrize("d", [0, 1, 2])
+def test_forecast_goes_on_hour_by_hour(d):
+    model = arima.StateSpace(np.array([1.2, -0.5]), np.array([0.4]), d)
+    _, _, state, covariance = model.filter(np.random.default_rng(6).normal(size=50))
+    means, variances = model.forecast(state, covariance, 300)
+    shorter = model.forecast(state, covariance, 77)
+    assert (means[:77] == shorter[0]).all() and (variances[:77] == shorter[1]).all()
+    for mean, variance in zip(means, variances):
+        assert mean == pytest.approx(model.read @ state, rel=1e-8, abs=1e-8)
+        assert variance == pytest.approx(model.read @ covariance @ model.read, rel=1e-8)
+        state, covariance = model.step @ state, model.step @ covariance @ model.step.T + model.noise
+
+
 def test_differences_as_often_as_needed(spark):
     rng = np.random.default_rng(3)
     noise = rng.normal(0, 1, 2000)
