@@ -8,9 +8,11 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -262,6 +264,15 @@ def test_trees_learn_a_corner():
     assert ((fit_trees(x, y).log_odds(x) > 0) == y).mean() > 0.97
 
 
+def test_ngrams_of_many_texts_take_little_memory():
+    texts = pa.array(["the quick brown fox jumps over the lazy dog " * 50] * 1000)
+    tracemalloc.start()
+    rows = sum(last - first for first, last, _, _ in languages._pieces(texts))
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert rows == 1000 and most < 20e6
+
+
 def test_a_texts_language_does_not_depend_on_its_neighbours(spark):
     draw = random.Random(17)
     teach = spark.createDataFrame([(_text(draw, 40, lang), lang) for lang in ["aa", "bb"] * 20], "text string, lang string")
