@@ -24,7 +24,9 @@ from gridmix.schemas import SUPPLY_SCHEMA
 from gridmix.session import checkpoint_root
 
 _VALUES = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SUPPLY_SCHEMA.fields if f.name != "utility")
-_ROWS = f"{_VALUES}, utility STRING, load STRING, year INT, month INT"
+_FOLDERS = "utility STRING, load STRING, year INT, month INT"
+_ROWS = f"{_VALUES}, {_FOLDERS}"
+_FILES = f"path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY, {_FOLDERS}"
 
 
 def _loads(spark: SparkSession, root: str) -> DataFrame:
@@ -38,20 +40,32 @@ def _loads(spark: SparkSession, root: str) -> DataFrame:
     return listed.groupBy("utility").agg(F.max("load").alias("load"))
 
 
+def _written(spark: SparkSession, root: str, label: str, kind: str, schema: str) -> DataFrame:
+    """What one load has written, found without listing the folders of other loads."""
+    try:
+        return spark.read.format(kind).schema(schema).option("basePath", f"{root}/rows").load(f"{root}/rows/*/load={label}")
+    except AnalysisException as missing:  # a load without rows has no folder
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_load(rows: DataFrame, root: str) -> str:
     """Replace the history of every area in ``rows`` and return the load's label.
 
-    Rows are dealt out by area and time, so months become few files and long ones are written by several tasks.
+    Rows are dealt out by area and month, so a month becomes one file and only long ones are written by several
+    tasks. Dealing them out by ranges would work out ``rows`` twice, first to find the ranges.
     """
     spark = rows.sparkSession
     last = _loads(spark, root).agg(F.max("load")).first()[0]
     number = 1 if last is None else int(last.split("-")[0]) + 1
     label = f"{number:08d}-{uuid.uuid4().hex[:8]}"
     out = rows.select(*SUPPLY_COLUMNS, F.lit(label).alias("load"), F.year("datetime").alias("year"), F.month("datetime").alias("month"))
-    out = out.repartitionByRange("utility", "datetime").sortWithinPartitions("utility", "datetime")
+    out = out.hint("rebalance", "utility", "year", "month")
     out.write.mode("append").partitionBy("utility", "load", "year", "month").parquet(f"{root}/rows")
-    written = spark.read.schema(_ROWS).parquet(f"{root}/rows").filter(F.col("load") == label)
-    written.select("utility", "load").distinct().coalesce(1).write.mode("append").partitionBy("load").parquet(f"{root}/loads")
+    # The areas are in the files' paths, so no file is opened.
+    areas = _written(spark, root, label, "binaryFile", _FILES).select("utility", "load").distinct()
+    areas.coalesce(1).write.mode("append").partitionBy("load").parquet(f"{root}/loads")
     return label
 
 
@@ -84,11 +98,15 @@ def refresh_history(landed: DataFrame, grid_areas: DataFrame, root: str, loaded_
     before = read_history(spark, root).groupBy(*months).agg(F.count("*").alias("rows_before")).checkpoint(eager=True)
     rows, _ = loaded_rows(landed, grid_areas)
     label = write_load(stored_rows(rows, loaded_at), root)
-    after = read_history(spark, root).groupBy(*months).agg(F.count("*").alias("rows_after"))
+    # Only loaded areas have changed, so the rest of the history isn't counted again.
+    fresh = _written(spark, root, label, "parquet", _ROWS).filter(F.col("utility").isNotNull()).groupBy(*months).agg(
+        F.count("*").alias("rows_loaded"))
     none = F.lit(0).cast("long")
-    counts = before.withColumn("rows_after", none).unionByName(after.withColumn("rows_before", none)).groupBy(*months).agg(
-        F.sum("rows_before").alias("rows_before"), F.sum("rows_after").alias("rows_after"))
+    counts = before.withColumn("rows_loaded", none).unionByName(fresh.withColumn("rows_before", none)).groupBy(*months).agg(
+        F.sum("rows_before").alias("rows_before"), F.sum("rows_loaded").alias("rows_loaded"))
     loaded = _loads(spark, root).filter(F.col("load") == label)
-    action = (F.when(F.col("load").isNull(), "kept").when(F.col("rows_before") == 0, "added")
-              .when(F.col("rows_after") == 0, "removed").otherwise("replaced"))
-    return counts.join(loaded, "utility", "left").select(*months, "rows_before", "rows_after", action.alias("action"))
+    kept = F.col("load").isNull()
+    action = (F.when(kept, "kept").when(F.col("rows_before") == 0, "added")
+              .when(F.col("rows_loaded") == 0, "removed").otherwise("replaced"))
+    return counts.join(loaded, "utility", "left").select(
+        *months, "rows_before", F.when(kept, F.col("rows_before")).otherwise(F.col("rows_loaded")).alias("rows_after"), action.alias("action"))

@@ -111,6 +111,32 @@ def test_a_load_that_stopped_is_not_read(spark, sf001, tmp_path):
     assert monthly.read_history(spark, root).count() == supply.count()
 
 
+def test_a_load_works_out_its_rows_once(spark, sf001, tmp_path):
+    supply, root, seen = read_table(spark, sf001, "supply_hourly").filter("utility = 'kita'"), str(tmp_path), spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def noted(value):
+        seen.add(1)
+        return value
+
+    monthly.write_load(supply.withColumn("demand", noted("demand")), root)
+    assert seen.value == supply.count()
+    assert_same_rows(spark_rows(monthly.read_history(spark, root).select(*store.SUPPLY_COLUMNS)), spark_rows(supply))
+
+
+def test_a_load_without_rows_changes_nothing(spark, sf001, tmp_path):
+    landed, areas, supply = (read_table(spark, sf001, t) for t in ("landed_files", "grid_areas", "supply_hourly"))
+    root = str(tmp_path)
+    monthly.write_load(supply.limit(0), root)
+    assert monthly.read_history(spark, root).count() == 0
+    # Made-up rows: one hour comes twice, one has no time.
+    kita = supply.filter("utility = 'kita'").orderBy("datetime").limit(1)
+    monthly.write_load(kita.union(kita).union(kita.withColumn("datetime", F.lit(None).cast("timestamp_ntz"))), root)
+    got = monthly.refresh_history(landed.limit(0), areas, root, q.RUN_TIME).collect()
+    assert {(r.utility, r.month is None, r.rows_before, r.rows_after, r.action) for r in got} == {
+        ("kita", False, 2, 2, "kept"), ("kita", True, 1, 1, "kept")}
+
+
 def test_rejected_files_carry_their_own_reason(spark):
     landed, areas = _made_up_reports(spark)
     at = dt.datetime(2024, 7, 5, tzinfo=dt.timezone.utc)
