@@ -277,33 +277,37 @@ def _cell_equals(text: str):
 INDEX_FIELDS = list(TIME_FIELDS) + list(SUPPLY_VALUES)
 
 
-def _header_indexes(layout: Layout) -> list[Column]:
-    """Cell index of every field in a header row ``_header`` of ``layout`` (NULL when unused)."""
+def _header_indexes(layout: Layout) -> dict[str, Column]:
+    """Cell index of every field that a header row ``_header`` of ``layout`` names."""
     cells_idx = F.sequence(F.lit(0), F.greatest(F.size("_header") - 1, F.lit(0)))
     index: dict[str, Column] = {}
     for text, occurrence, column in layout.header:
         index[column] = F.get(F.filter(cells_idx, _cell_equals(text)), occurrence - 1)
     for pos, column in layout.header_positions:
         index[column] = F.lit(pos)
-    return [index.get(f, F.lit(None)).cast("int").alias(f"_i_{f}") for f in INDEX_FIELDS]
+    return index
 
 
 def column_maps(lines: DataFrame, files_bounded: bool, layouts: tuple[Layout, ...] | None = None) -> DataFrame:
     """Per file of every header layout, the cell index of each field, from its header line.
 
     Pure array expressions on the header rows (one per file): the k-th cell equal
-    to a header text gives its column. All layouts share one small table, which is
-    broadcast back to the data lines once, so lines are never shuffled.
+    to a header text gives its column. The header rows of all layouts are found in one
+    pass and share one small table, which is broadcast back to the data lines once, so
+    lines are never shuffled.
     """
-    maps = None
-    for lay in layouts or tuple(LAYOUTS.values()):
-        if not lay.has_header:
-            continue
-        header = lines.filter((F.col("layout") == lay.name) & (F.col("line_no") == _skip(lay) + 1))
-        part = header.select("file_id", F.col("cells").alias("_header")).select("file_id", *_header_indexes(lay))
-        maps = part if maps is None else maps.unionByName(part)
-    if maps is None:
+    with_header = [lay for lay in layouts or tuple(LAYOUTS.values()) if lay.has_header]
+    if not with_header:
         return lines
+    is_header = F.lit(False)
+    index = {f: F.lit(None) for f in INDEX_FIELDS}
+    for lay in with_header:
+        own = F.col("layout") == lay.name
+        is_header = is_header | (own & (F.col("line_no") == _skip(lay) + 1))
+        for field, place in _header_indexes(lay).items():
+            index[field] = F.when(own, place).otherwise(index[field])
+    header = lines.filter(is_header).select("file_id", "layout", F.col("cells").alias("_header"))
+    maps = header.select("file_id", *[place.cast("int").alias(f"_i_{f}") for f, place in index.items()])
     return lines.join(_per_file(maps, files_bounded), "file_id", "left")
 
 

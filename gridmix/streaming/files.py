@@ -36,7 +36,9 @@ OUTPUT_COLUMNS = ["file_id", "utility", "path", "datetime"] + SUPPLY_VALUES
 def _ingest_batch(areas: DataFrame, paths: StreamPaths):
     def ingest(batch: DataFrame, batch_id: int) -> None:
         files = batch.join(areas, "utility")
-        lines = attach_column_maps(csv_lines(files).unionByName(workbook_rows(files)), True).persist()
+        # The header lookup and every layout read the decoded lines, so these are kept, not decoded again.
+        decoded = csv_lines(files).unionByName(workbook_rows(files)).persist()
+        lines = attach_column_maps(decoded, True)
         try:
             status = lines.filter(F.col("error").isNotNull()).select(
                 "file_id", F.lit("undecodable").alias("status")
@@ -57,7 +59,7 @@ def _ingest_batch(areas: DataFrame, paths: StreamPaths):
             ).write.mode("overwrite").parquet(f"{paths.root}/files/batch_id={batch_id}")
             parsed.write.mode("overwrite").parquet(f"{paths.root}/rows/batch_id={batch_id}")
         finally:
-            lines.unpersist()
+            decoded.unpersist()
     return ingest
 
 

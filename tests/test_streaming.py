@@ -6,12 +6,14 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from gridmix import queries as q
 from gridmix.sources.tables import read_table
 from gridmix.streaming import files as stream_files
 from gridmix.streaming import forecasts as stream_forecasts
 from gridmix.streaming import supply as stream_supply
+from gridmix.streaming.common import StreamPaths
 from tests.compare import assert_same_rows, spark_rows
 
 
@@ -102,6 +104,20 @@ def test_file_ingest_newer_fetch_replaces_older(spark, scratch, sf001):
     assert all(r["file_id"] == newest[r["path"]][1] for r in got)
 
 
+def test_a_batch_decodes_each_file_once(spark, scratch):
+    root, seen = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), spark.sparkContext.accumulator(0)
+
+    @F.udf("binary")
+    def noted(content):
+        seen.add(1)
+        return content
+
+    landed, areas = read_table(spark, root, "landed_files"), read_table(spark, root, "grid_areas").select("utility", "layout")
+    batch = landed.withColumn("content", noted("content"))
+    stream_files._ingest_batch(areas, StreamPaths(scratch))(batch, 0)
+    assert seen.value == landed.join(areas, "utility").count() > 0
+
+
 def test_a_query_continues_in_its_job_folder(spark, scratch):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     first = q.stream_average_day(spark, root, f"{scratch}/job")
