@@ -124,6 +124,23 @@ def test_a_load_works_out_its_rows_once(spark, sf001, tmp_path):
     assert_same_rows(spark_rows(monthly.read_history(spark, root).select(*store.SUPPLY_COLUMNS)), spark_rows(supply))
 
 
+def test_stored_histories_and_snapshots_work_out_their_rows_once(spark, sf001, tmp_path):
+    supply, seen = read_table(spark, sf001, "supply_hourly").filter("utility IN ('kita', 'umi')"), spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def noted(value):
+        seen.add(1)
+        return value
+
+    rows, count = supply.withColumn("demand", noted("demand")), supply.count()
+    store.replace_generation(rows, str(tmp_path / "store"))
+    assert seen.value == count
+    store.write_snapshot(rows.withColumnRenamed("source_file", "path"), str(tmp_path / "snaps"), "2024-07-01")
+    assert seen.value == 2 * count
+    assert_same_rows(spark_rows(store.read_store(spark, str(tmp_path / "store"))), spark_rows(supply))
+    assert store.read_snapshot(spark, str(tmp_path / "snaps")).count() == count
+
+
 def test_a_load_without_rows_changes_nothing(spark, sf001, tmp_path):
     landed, areas, supply = (read_table(spark, sf001, t) for t in ("landed_files", "grid_areas", "supply_hourly"))
     root = str(tmp_path)
